@@ -248,3 +248,25 @@ def report_bundle(rooms: DataFrame, students: DataFrame, as_of: AsOf = DEFAULT_A
         part = to_long(name, frame)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def approx_age_quantiles_by_room(
+    rooms: DataFrame, students: DataFrame, as_of: AsOf = DEFAULT_AS_OF, accuracy: int = 1000
+) -> DataFrame:
+    """Approximate age quartiles of every occupied room, from mergeable per-partition sketches.
+
+    The rank error of each quartile is at most n / ``accuracy``; the count is exact.
+    """
+    ages = student_ages(students, as_of)
+    per_room = ages.groupBy("room").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("age", [0.25, 0.5, 0.75], accuracy).alias("q"),
+    )
+    known = _rooms(rooms).select("room_id")
+    return per_room.join(known, F.col("room") == F.col("room_id"), "inner").select(
+        "room_id",
+        F.col("n").cast("long").alias("n"),
+        F.col("q")[0].cast("long").alias("age_p25"),
+        F.col("q")[1].cast("long").alias("age_p50"),
+        F.col("q")[2].cast("long").alias("age_p75"),
+    )
