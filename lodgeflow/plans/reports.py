@@ -270,3 +270,26 @@ def approx_age_quantiles_by_room(
         F.col("q")[1].cast("long").alias("age_p50"),
         F.col("q")[2].cast("long").alias("age_p75"),
     )
+
+
+def report_order(name: str) -> list[Column]:
+    """Row order of a report inside an exported document."""
+    return {
+        "by_students": lambda: [F.col("room_id").asc()],
+        "by_minimal_average_age": lambda: [F.col("average_age").asc(), F.col("room_id").asc()],
+        "by_age_difference": lambda: [F.col("age_difference").desc_nulls_last(), F.col("room_id").asc()],
+        "that_have_both_sex_students": lambda: [F.col("room_id").asc()],
+    }[name]()
+
+# Reports whose size is capped by their definition (a top-k) rank rows with a window;
+# the others use the unique room id as their rank.
+BOUNDED_REPORTS = ("by_minimal_average_age", "by_age_difference")
+
+
+def ranked(name: str, frame: DataFrame) -> DataFrame:
+    """The report's rows with ``rank``: a long that orders them as the report does."""
+    from pyspark.sql import Window
+
+    if name in BOUNDED_REPORTS:
+        return frame.withColumn("rank", F.row_number().over(Window.orderBy(*report_order(name))).cast("long"))
+    return frame.withColumn("rank", F.col("room_id").cast("long"))
