@@ -65,82 +65,120 @@ def run_status(rooms: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
-def _order(prefix: str = "") -> F.Column:
-    return F.struct(F.col(f"{prefix}batch_id").alias("batch_id"), F.col(f"{prefix}seq").alias("seq"))
+def decide_rooms(rooms: DataFrame, stored_rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted rooms and room rejects.
 
-
-def plan_rooms(rooms: DataFrame, runs: DataFrame, stored_rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted rooms and the room rejects for converted room rows of pending runs."""
-    tagged = rooms.join(runs.select("batch_id", "rooms_bad"), "batch_id", "inner")
-    candidates = tagged.where(
-        ~F.col("rooms_bad") & (F.size("invalid") == 0) & is_complete(ROOM_FIELDS)
+    ``rooms`` holds ``row_id, run, order, id, name, invalid, blocked, unit_bad``:
+    ``order`` is a struct giving the visiting order, ``blocked`` a reason that
+    refuses the row before anything else (or NULL), ``unit_bad`` whether the
+    row's rejection unit holds an invalid value.
+    """
+    candidates = rooms.where(
+        F.col("blocked").isNull() & ~F.col("unit_bad") & (F.size("invalid") == 0) & is_complete(ROOM_FIELDS)
     ).withColumn("name_key", name_key(F.col("name")))
     stored_ids = stored_rooms.select("id")
     stored_keys = stored_rooms.select(name_key(F.col("name")).alias("name_key"))
     accepted = first_wins_two_keys(
-        candidates, "seq", ["batch_id", "seq"], "id", "name_key", blocked_a=stored_ids, blocked_b=stored_keys
-    ).select("id", "name", F.col("batch_id").alias("load_batch"), "seq")
+        candidates, "row_id", ["order"], "id", "name_key", blocked_a=stored_ids, blocked_b=stored_keys
+    ).select("row_id", "run", "order", "id", "name")
 
-    taken_before = accepted.select("id", F.struct(F.col("load_batch").alias("batch_id"), "seq").alias("_taken_at"))
+    taken_at = accepted.select("id", F.col("order").alias("_taken_at"))
     stored_flag = stored_ids.distinct().withColumn("_stored", F.lit(True))
     rejected = (
-        tagged.join(accepted.select("seq"), "seq", "left_anti")
+        rooms.join(accepted.select("row_id"), "row_id", "left_anti")
         .join(stored_flag, "id", "left")
-        .join(taken_before, "id", "left")
+        .join(taken_at, "id", "left")
     )
     id_taken = F.coalesce(F.col("_stored"), F.lit(False)) | (
-        F.col("_taken_at").isNotNull() & (F.col("_taken_at") < _order())
+        F.col("_taken_at").isNotNull() & (F.col("_taken_at") < F.col("order"))
     )
     reason = (
-        F.when(F.size("invalid") > 0, "invalid_value")
-        .when(F.col("rooms_bad"), "batch_rejected")
+        F.when(F.col("blocked").isNotNull(), F.col("blocked"))
+        .when(F.size("invalid") > 0, "invalid_value")
+        .when(F.col("unit_bad"), "batch_rejected")
         .when(~is_complete(ROOM_FIELDS), "null_field")
         .when(id_taken, "id_taken")
         .otherwise("name_taken")
     )
-    rejects = rejected.select(F.lit("rooms").alias("source"), "seq", "batch_id", reason.alias("reason"))
-    return accepted, rejects
+    return accepted, rejected.select("row_id", "run", reason.alias("reason"))
 
 
-def plan_students(
-    students: DataFrame, runs: DataFrame, stored_rooms: DataFrame, accepted_rooms: DataFrame, stored_students: DataFrame
+def decide_students(
+    students: DataFrame, stored_rooms: DataFrame, accepted_rooms: DataFrame, stored_students: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Accepted students and the student rejects for converted student rows of pending runs."""
-    available = stored_rooms.select(F.col("id").alias("room"), F.lit(None).cast("long").alias("_from")).unionByName(
-        accepted_rooms.select(F.col("id").alias("room"), F.col("load_batch").alias("_from"))
-    ).withColumn("_known", F.lit(True))
-    tagged = (
-        students.join(runs, "batch_id", "inner")
-        .join(available, "room", "left")
-        .withColumn(
-            "_room_ok",
-            F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col("batch_id"))),
-        )
-        .withColumn("_run_bad", F.col("rooms_bad") | F.col("students_bad"))
+    """Accepted students and student rejects.
+
+    ``students`` holds ``row_id, run, order, id, name, birthday, sex, room,
+    invalid, blocked, unit_bad``. A room is known to a student when it is a
+    stored room or was accepted in the same or an earlier run.
+    """
+    available = (
+        stored_rooms.select(F.col("id").alias("room"), F.lit(None).cast("long").alias("_from"))
+        .unionByName(accepted_rooms.select(F.col("id").alias("room"), F.col("run").cast("long").alias("_from")))
+        .withColumn("_known", F.lit(True))
+    )
+    tagged = students.join(available, "room", "left").withColumn(
+        "_room_ok",
+        F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col("run"))),
     )
     eligible = tagged.where(
-        ~F.col("_run_bad") & (F.size("invalid") == 0) & is_complete(STUDENT_FIELDS) & F.col("_room_ok")
+        F.col("blocked").isNull()
+        & ~F.col("unit_bad")
+        & (F.size("invalid") == 0)
+        & is_complete(STUDENT_FIELDS)
+        & F.col("_room_ok")
     ).join(stored_students.select("id"), "id", "left_anti")
-    accepted = first_per_key(eligible, "id", ["batch_id", "seq"], ["name", "birthday", "sex", "room"]).select(
-        "id", "name", "birthday", "sex", "room", F.col("batch_id").alias("load_batch"), "seq"
+    accepted = first_per_key(eligible, "id", ["order"], ["row_id", "run", "name", "birthday", "sex", "room"]).select(
+        "row_id", "run", "order", "id", "name", "birthday", "sex", "room"
     )
     reason = (
-        F.when(F.size("invalid") > 0, "invalid_value")
-        .when(F.col("_run_bad"), "batch_rejected")
+        F.when(F.col("blocked").isNotNull(), F.col("blocked"))
+        .when(F.size("invalid") > 0, "invalid_value")
+        .when(F.col("unit_bad"), "batch_rejected")
         .when(~is_complete(STUDENT_FIELDS), "null_field")
         .when(~F.col("_room_ok"), "unknown_room")
         .otherwise("id_taken")
     )
-    rejects = tagged.join(accepted.select("seq"), "seq", "left_anti").select(
-        F.lit("students").alias("source"), "seq", "batch_id", reason.alias("reason")
+    rejects = tagged.join(accepted.select("row_id"), "row_id", "left_anti").select(
+        "row_id", "run", reason.alias("reason")
     )
     return accepted, rejects
 
 
+def feed_rows(rooms: DataFrame, students: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Converted feed rows in the shape the deciding steps take (a run is a batch)."""
+    order = F.struct(F.col("batch_id"), F.col("seq"))
+    status = runs.select("batch_id", "rooms_bad", "students_bad")
+    room_rows = rooms.join(status, "batch_id", "inner").select(
+        F.col("seq").alias("row_id"),
+        F.col("batch_id").alias("run"),
+        order.alias("order"),
+        "id",
+        "name",
+        "invalid",
+        F.lit(None).cast("string").alias("blocked"),
+        F.col("rooms_bad").alias("unit_bad"),
+    )
+    student_rows = students.join(status, "batch_id", "inner").select(
+        F.col("seq").alias("row_id"),
+        F.col("batch_id").alias("run"),
+        order.alias("order"),
+        "id",
+        "name",
+        "birthday",
+        "sex",
+        "room",
+        "invalid",
+        F.lit(None).cast("string").alias("blocked"),
+        (F.col("rooms_bad") | F.col("students_bad")).alias("unit_bad"),
+    )
+    return room_rows, student_rows
+
+
 def run_log(runs: DataFrame, accepted_rooms: DataFrame, accepted_students: DataFrame) -> DataFrame:
     """Per run: commit status of rooms and students and the rows each added."""
-    rooms_added = accepted_rooms.groupBy(F.col("load_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("rooms_added"))
-    students_added = accepted_students.groupBy(F.col("load_batch").alias("batch_id")).agg(
+    rooms_added = accepted_rooms.groupBy(F.col("run").alias("batch_id")).agg(F.count(F.lit(1)).alias("rooms_added"))
+    students_added = accepted_students.groupBy(F.col("run").alias("batch_id")).agg(
         F.count(F.lit(1)).alias("students_added")
     )
     return (
@@ -164,14 +202,20 @@ def plan_load(
 ) -> LoadPlan:
     """Decide every row of the converted feeds against the stored tables."""
     runs = run_status(rooms, students).checkpoint(eager=True)
-    accepted_rooms, room_rejects = plan_rooms(rooms, runs, stored_rooms)
+    room_rows, student_rows = feed_rows(rooms, students, runs)
+    accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
     accepted_rooms = accepted_rooms.checkpoint(eager=True)
-    accepted_students, student_rejects = plan_students(students, runs, stored_rooms, accepted_rooms, stored_students)
+    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, accepted_rooms, stored_students)
     accepted_students = accepted_students.checkpoint(eager=True)
+    rejects = room_rejects.select(F.lit("rooms").alias("source"), "row_id", "run", "reason").unionByName(
+        student_rejects.select(F.lit("students").alias("source"), "row_id", "run", "reason")
+    )
     return LoadPlan(
-        accepted_rooms,
-        accepted_students,
-        room_rejects.unionByName(student_rejects),
+        accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), F.col("row_id").alias("seq")),
+        accepted_students.select(
+            "id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch"), F.col("row_id").alias("seq")
+        ),
+        rejects.select("source", F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "reason"),
         run_log(runs, accepted_rooms, accepted_students),
     )
 
