@@ -6,6 +6,7 @@ Layout under the store folder::
     students/commit=N/     stored students added by commit N
     load_log/commit=N/     one row per feed run that commit N applied
     rejects/commit=N/      feed rows commit N did not store, with the reason
+    upload_log/, upload_rejects/   the same for loads of uploaded files
     commits/commit=N/      written last: commit N is visible only once this exists
 
 Readers only see rows of listed commits, so a load stopped half-way leaves
@@ -54,6 +55,22 @@ LOG_ROWS = T.StructType(
         T.StructField("students_added", T.LongType()),
     ]
 )
+UPLOAD_REJECT_ROWS = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+UPLOAD_LOG_ROWS = T.StructType(
+    [
+        T.StructField("upload_run", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rooms_added", T.LongType()),
+        T.StructField("students_added", T.LongType()),
+    ]
+)
 COMMIT_ROWS = T.StructType([T.StructField("kind", T.StringType()), T.StructField("runs", T.LongType())])
 
 TABLES = {
@@ -61,6 +78,8 @@ TABLES = {
     "students": STUDENT_ROWS,
     "rejects": REJECT_ROWS,
     "load_log": LOG_ROWS,
+    "upload_rejects": UPLOAD_REJECT_ROWS,
+    "upload_log": UPLOAD_LOG_ROWS,
 }
 
 
@@ -111,19 +130,15 @@ class Store:
         """Create the store holding ``rooms`` and ``students`` unless it exists; keep existing rows."""
         if self.exists():
             return False
-        empty_log = self.spark.createDataFrame([], LOG_ROWS)
-        empty_rejects = self.spark.createDataFrame([], REJECT_ROWS)
-        self.commit(
-            "create",
-            {
-                "rooms": rooms.select("id", "name", F.lit(None).cast("long").alias("load_batch")),
-                "students": students.select(
-                    "id", "name", "birthday", "sex", "room", F.lit(None).cast("long").alias("load_batch")
-                ),
-                "rejects": empty_rejects,
-                "load_log": empty_log,
-            },
-        )
+        frames = {
+            "rooms": rooms.select("id", "name", F.lit(None).cast("long").alias("load_batch")),
+            "students": students.select(
+                "id", "name", "birthday", "sex", "room", F.lit(None).cast("long").alias("load_batch")
+            ),
+        }
+        for name, schema in self.tables.items():
+            frames.setdefault(name, self.spark.createDataFrame([], schema))
+        self.commit("create", frames)
         return True
 
     def rooms(self) -> DataFrame:

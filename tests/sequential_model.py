@@ -155,3 +155,102 @@ def unique_keys_first_wins(room_rows):
         keys.add(k)
         out.append((r["seq"], r["id"], r["name"]))
     return out
+
+
+def _text(value):
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return str(value)
+
+
+def parse_body(body):
+    """(problem, elements) with element values as text; numbers keep their JSON text."""
+    import json
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        value = json.loads(body, parse_int=str, parse_float=str, parse_constant=no_constants)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(value, list):
+        return "not_array", None
+    problem = None if all(isinstance(v, dict) for v in value) else "non_object_element"
+    return problem, value
+
+
+def sequential_upload(kept_rooms, kept_students, files):
+    """Returns (rooms, students, rejects {(file_id, pos): reason}, log {run: (status, rooms, students)})."""
+    rooms = {int(r["id"]): r["name"] for r in kept_rooms}
+    keys = {fold(r["name"]) for r in kept_rooms}
+    students = {int(s["id"]): dict(s) for s in kept_students}
+    rejects, log = {}, {}
+    for run in sorted({f["upload_run"] for f in files}):
+        fs = sorted((f for f in files if f["upload_run"] == run), key=lambda f: f["file_id"])
+        parsed = {f["file_id"]: parse_body(f["body"]) for f in fs}
+        if any(parsed[f["file_id"]][0] in ("not_json", "not_array") for f in fs):
+            for f in fs:
+                problem, els = parsed[f["file_id"]]
+                if els is None:
+                    rejects[(f["file_id"], None)] = "run_unparsable"
+                else:
+                    for pos in range(len(els)):
+                        rejects[(f["file_id"], pos)] = "run_unparsable"
+            log[run] = ("unparsable", 0, 0)
+            continue
+
+        def converted(f, coerce):
+            out = []
+            for pos, el in enumerate(parsed[f["file_id"]][1]):
+                if not isinstance(el, dict):
+                    out.append((pos, None, ["element"]))
+                    continue
+                row = coerce({"seq": pos, "batch_id": run, **{k: _text(el.get(k)) for k in ("id", "name", "birthday", "sex", "room")}})
+                out.append((pos, row, row["invalid"]))
+            return out
+
+        room_els = [(f, *e) for f in fs if f["kind"] == "rooms" for e in converted(f, coerce_room)]
+        rooms_bad = any(inv for _, _, _, inv in room_els)
+        added_r = added_s = 0
+        for f, pos, r, inv in room_els:
+            key = (f["file_id"], pos)
+            if inv:
+                rejects[key] = "invalid_value"
+            elif rooms_bad:
+                rejects[key] = "batch_rejected"
+            elif r["id"] is None or r["name"] is None:
+                rejects[key] = "null_field"
+            elif r["id"] in rooms:
+                rejects[key] = "id_taken"
+            elif fold(r["name"]) in keys:
+                rejects[key] = "name_taken"
+            else:
+                rooms[r["id"]] = r["name"]
+                keys.add(fold(r["name"]))
+                added_r += 1
+        any_file_bad = False
+        for f in (f for f in fs if f["kind"] == "students"):
+            els = converted(f, coerce_student)
+            file_bad = any(inv for _, _, inv in els)
+            any_file_bad |= file_bad
+            for pos, s, inv in els:
+                key = (f["file_id"], pos)
+                if inv:
+                    rejects[key] = "invalid_value"
+                elif rooms_bad or file_bad:
+                    rejects[key] = "batch_rejected"
+                elif any(s[k] is None for k in ("id", "name", "birthday", "sex", "room")):
+                    rejects[key] = "null_field"
+                elif s["room"] not in rooms:
+                    rejects[key] = "unknown_room"
+                elif s["id"] in students:
+                    rejects[key] = "id_taken"
+                else:
+                    students[s["id"]] = s
+                    added_s += 1
+        status = "rooms_rejected" if rooms_bad else ("students_rejected" if any_file_bad else "loaded")
+        log[run] = (status, added_r, added_s)
+    return rooms, students, rejects, log
