@@ -75,3 +75,10 @@ def room_roster(spark: SparkSession, folder: str) -> DataFrame:
 def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """The four reports as one long table."""
     return R.report_bundle(*_stored(spark, folder))
+
+
+def reports_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid requested report run's sections, with ages on the run's day."""
+    from lodgeflow.sources.tables import report_runs
+
+    return R.reports_per_run(report_runs(spark, folder), *_stored(spark, folder))

@@ -293,3 +293,112 @@ def ranked(name: str, frame: DataFrame) -> DataFrame:
     if name in BOUNDED_REPORTS:
         return frame.withColumn("rank", F.row_number().over(Window.orderBy(*report_order(name))).cast("long"))
     return frame.withColumn("rank", F.col("room_id").cast("long"))
+
+
+def stats_by_day(rooms: DataFrame, students: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The per-room summary for each of ``days`` (column ``as_of``).
+
+    ``days`` are the distinct days requested by report runs, a short list;
+    each student and room row is repeated once per day and aggregated by
+    ``(as_of, room)`` with a map-side partial step.
+    """
+    day_list = F.array(*[F.lit(d) for d in days])
+    per_day = students.select("room", "birthday", "sex", F.explode(day_list).alias("as_of"))
+    summary = (
+        per_day.select(
+            "as_of",
+            F.col("room").cast("int").alias("room"),
+            age_years(F.col("birthday"), F.col("as_of")).alias("age"),
+            "sex",
+        )
+        .groupBy("as_of", "room")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("age").alias("age_sum"),
+            F.min("age").alias("min_age"),
+            F.max("age").alias("max_age"),
+            F.count_if(F.col("sex") == "F").alias("female"),
+            F.count_if(F.col("sex") == "M").alias("male"),
+        )
+    )
+    room_days = _rooms(rooms).select("room_id", "room_name", F.explode(day_list).alias("as_of"))
+    summary = summary.withColumnRenamed("as_of", "_day")
+    joined = room_days.join(
+        summary, (F.col("as_of") == F.col("_day")) & (F.col("room_id") == F.col("room")), "left"
+    )
+    return finish_stats(joined, ("as_of",))
+
+
+def reports_by_day(stats: DataFrame) -> DataFrame:
+    """All four reports for every day of ``stats``, as the long table plus ``as_of``."""
+    from pyspark.sql import Window
+
+    def top(frame: DataFrame, name: str, k: int) -> DataFrame:
+        w = Window.partitionBy("as_of").orderBy(*report_order(name))
+        return frame.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+
+    parts = {
+        "by_students": stats.select("as_of", "room_id", "room_name", "number_of_students"),
+        "by_minimal_average_age": top(
+            stats.where(F.col("number_of_students") > 0).select(
+                "as_of", "room_id", "room_name", round_half_up(F.col("mean_age")).alias("average_age")
+            ),
+            "by_minimal_average_age",
+            LOWEST_AVERAGE_K,
+        ),
+        "by_age_difference": top(
+            stats.select(
+                "as_of", "room_id", "room_name", (F.col("max_age") - F.col("min_age")).cast("long").alias("age_difference")
+            ),
+            "by_age_difference",
+            WIDEST_RANGE_K,
+        ),
+        "that_have_both_sex_students": stats.where((F.col("female") > 0) & (F.col("male") > 0)).select(
+            "as_of",
+            "room_id",
+            "room_name",
+            "number_of_students",
+            format_count(F.col("female")).alias("female_students_number"),
+            format_count(F.col("male")).alias("male_students_number"),
+        ),
+    }
+    out = None
+    for name, frame in parts.items():
+        part = frame.select(
+            "as_of",
+            F.lit(name).alias("report"),
+            *[
+                (F.col(c).cast(t) if c in REPORTS[name] else F.lit(None).cast(t)).alias(c)
+                for c, t in BUNDLE_COLUMNS
+            ],
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def valid_runs(runs: DataFrame) -> DataFrame:
+    """Runs whose format is exactly json or xml and whose report names are all known."""
+    known = F.array(*[F.lit(n) for n in REPORT_NAMES])
+    return runs.where(
+        F.col("output_format").isin("json", "xml")
+        & F.forall(F.col("reports"), lambda name: F.array_contains(known, name))
+    )
+
+
+def reports_per_run(runs: DataFrame, rooms: DataFrame, students: DataFrame) -> DataFrame:
+    """For every valid report run, its sections in list order with ages on the run's day."""
+    sections = valid_runs(runs).select(
+        "run_id", "as_of", F.posexplode("reports").alias("section", "report")
+    )
+    # distinct requested days: one small row per day, bounded by the run requests
+    days = sorted(r["as_of"] for r in sections.select("as_of").distinct().collect())
+    columns = ["run_id", "section", "report", *[c for c, _ in BUNDLE_COLUMNS]]
+    if not days:
+        return sections.select(
+            "run_id", F.col("section").cast("int").alias("section"), "report",
+            *[F.lit(None).cast(t).alias(c) for c, t in BUNDLE_COLUMNS],
+        ).where(F.lit(False))
+    rows = reports_by_day(stats_by_day(rooms, students, days))
+    return sections.join(rows, ["as_of", "report"], "inner").select(
+        "run_id", F.col("section").cast("int").alias("section"), "report", *[c for c, _ in BUNDLE_COLUMNS]
+    ).select(*columns)
