@@ -104,22 +104,29 @@ def decide_rooms(rooms: DataFrame, stored_rooms: DataFrame) -> tuple[DataFrame,
 
 
 def decide_students(
-    students: DataFrame, stored_rooms: DataFrame, accepted_rooms: DataFrame, stored_students: DataFrame
+    students: DataFrame,
+    stored_rooms: DataFrame,
+    accepted_rooms: DataFrame,
+    stored_students: DataFrame,
+    known_by: str = "run",
 ) -> tuple[DataFrame, DataFrame]:
     """Accepted students and student rejects.
 
     ``students`` holds ``row_id, run, order, id, name, birthday, sex, room,
     invalid, blocked, unit_bad``. A room is known to a student when it is a
-    stored room or was accepted in the same or an earlier run.
+    stored room or an accepted room whose ``known_by`` value (``run`` for
+    batch loads, ``order`` for arrival order) is not above the student's.
     """
+    since = accepted_rooms.schema[known_by].dataType
     available = (
-        stored_rooms.select(F.col("id").alias("room"), F.lit(None).cast("long").alias("_from"))
-        .unionByName(accepted_rooms.select(F.col("id").alias("room"), F.col("run").cast("long").alias("_from")))
+        stored_rooms.select(F.col("id").alias("room"), F.lit(None).cast(since).alias("_from"))
+        .unionByName(accepted_rooms.select(F.col("id").alias("room"), F.col(known_by).alias("_from")))
         .withColumn("_known", F.lit(True))
     )
     tagged = students.join(available, "room", "left").withColumn(
         "_room_ok",
-        F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col("run"))),
+        F.coalesce(F.col("_known"), F.lit(False))
+        & (F.col("_from").isNull() | (F.col("_from") <= F.col(known_by))),
     )
     eligible = tagged.where(
         F.col("blocked").isNull()

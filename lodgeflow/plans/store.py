@@ -101,6 +101,15 @@ class Store:
             return []
         return sorted(r["commit"] for r in marks.select("commit").distinct().collect())
 
+    def committed_kinds(self) -> set[str]:
+        """Kinds of the visible commits (stream commits carry their epoch)."""
+        schema = T.StructType([*COMMIT_ROWS.fields, T.StructField("commit", T.IntegerType())])
+        try:
+            marks = self.spark.read.schema(schema).parquet(f"{self.path}/commits")
+        except AnalysisException:
+            return set()
+        return {r["kind"] for r in marks.select("kind").distinct().collect()}
+
     def exists(self) -> bool:
         return bool(self.committed())
 

@@ -254,3 +254,47 @@ def sequential_upload(kept_rooms, kept_students, files):
         status = "rooms_rejected" if rooms_bad else ("students_rejected" if any_file_bad else "loaded")
         log[run] = (status, added_r, added_s)
     return rooms, students, rejects, log
+
+
+def sequential_stream(kept_rooms, kept_students, room_rows, student_rows):
+    """Arrival-order load: (received_at, rooms before students, seq); run flags over the whole feed."""
+    rooms = {int(r["id"]): r["name"] for r in kept_rooms}
+    keys = {fold(r["name"]) for r in kept_rooms}
+    students = {int(s["id"]): dict(s) for s in kept_students}
+    rejects = {}
+    rc = [dict(coerce_room(r), received_at=r["received_at"], kind=0) for r in distinct_by_seq(room_rows)]
+    sc = [dict(coerce_student(r), received_at=r["received_at"], kind=1) for r in distinct_by_seq(student_rows)]
+    rooms_bad = {r["batch_id"] for r in rc if r["invalid"]}
+    students_bad = {s["batch_id"] for s in sc if s["invalid"]}
+    for row in sorted(rc + sc, key=lambda r: (r["received_at"], r["kind"], r["seq"])):
+        b = row["batch_id"]
+        if row["kind"] == 0:
+            key = ("rooms", row["seq"])
+            if row["invalid"]:
+                rejects[key] = "invalid_value"
+            elif b in rooms_bad:
+                rejects[key] = "batch_rejected"
+            elif row["id"] is None or row["name"] is None:
+                rejects[key] = "null_field"
+            elif row["id"] in rooms:
+                rejects[key] = "id_taken"
+            elif fold(row["name"]) in keys:
+                rejects[key] = "name_taken"
+            else:
+                rooms[row["id"]] = row["name"]
+                keys.add(fold(row["name"]))
+        else:
+            key = ("students", row["seq"])
+            if row["invalid"]:
+                rejects[key] = "invalid_value"
+            elif b in rooms_bad or b in students_bad:
+                rejects[key] = "batch_rejected"
+            elif any(row[k] is None for k in ("id", "name", "birthday", "sex", "room")):
+                rejects[key] = "null_field"
+            elif row["room"] not in rooms:
+                rejects[key] = "unknown_room"
+            elif row["id"] in students:
+                rejects[key] = "id_taken"
+            else:
+                students[row["id"]] = row
+    return rooms, students, rejects
