@@ -39,21 +39,24 @@ def parse_int32(text: Column) -> Parsed:
 
 
 def parse_birthday(text: Column) -> Parsed:
-    """ISO-style birth instant, rounded to the nearest second with halves up."""
-    matched = text.rlike(BIRTHDAY_TEXT)
+    """ISO-style birth instant, rounded to the nearest second with halves up.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, BIRTHDAY_TEXT, i)
+    The pattern pins every field to a fixed offset, so after one match the
+    fields are plain substrings.
+    """
+    matched = text.rlike(BIRTHDAY_TEXT)
+    has_time = F.length(text) > 10
 
-    def number(i: int) -> Column:
-        piece = part(i)
-        return F.when(piece == "", F.lit(0)).otherwise(piece.try_cast("int"))
+    def field(start: int, length: int, default: int | None = None) -> Column:
+        piece = F.substring(text, start, length).try_cast("int")
+        return piece if default is None else F.when(has_time, piece).otherwise(F.lit(default))
 
-    year, month, day, hour, minute, second = (number(i) for i in range(1, 7))
-    fraction = part(7)
+    year, month, day = field(1, 4), field(6, 2), field(9, 2)
+    hour, minute, second = field(12, 2, 0), field(15, 2, 0), field(18, 2, 0)
     in_range = (year >= 1) & (hour < 24) & (minute < 60) & (second < 60)
     base = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    round_up = F.substring(fraction, 1, 1) >= F.lit("5")
+    # a fraction starts at offset 21; its first digit decides the rounding
+    round_up = F.substring(text, 21, 1) >= F.lit("5")
     rounded = F.when(round_up, base + F.expr("INTERVAL 1 SECOND")).otherwise(base)
     value = F.when(matched & in_range, rounded)
     return Parsed(value, _failed(text, value))

@@ -17,7 +17,7 @@ from lodgeflow.plans import reports as R
 from lodgeflow.plans.load import load_feeds
 from lodgeflow.plans.store import Store
 from lodgeflow.schema import ROOM_NAME_MAX, SEXES, STUDENT_NAME_MAX
-from lodgeflow.session import fresh_dir
+from lodgeflow.session import fresh_dir, materialize
 from lodgeflow.sinks.tables import write_table
 from lodgeflow.sources import tables as S
 
@@ -138,7 +138,7 @@ class IntegrityError(RuntimeError):
 def stored_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the loaded tables against every declared constraint; fail when any is broken."""
     store = loaded_store(spark, folder)
-    violations = integrity_violations(store.rooms(), store.students()).checkpoint(eager=True)
+    violations = materialize(integrity_violations(store.rooms(), store.students()))
     if not violations.isEmpty():
         raise IntegrityError(f"stored tables break {violations.count()} constraint(s)")
     return violations

@@ -15,7 +15,8 @@ winners are found by intersecting the per-key minima on the row id, which is a
 join on a unique column (no skew). Pending rows whose key a winner took are
 refused. Each round accepts at least the globally lowest pending row, so the
 loop ends; clean data needs one round and each conflict chain adds a round.
-Round state is cut from its lineage with reliable checkpoints.
+Round state is cut from its lineage by writing it to the shared checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.session import materialize
+
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """The lowest row (by ``order``) of each ``key``, with ``payload`` columns."""
@@ -34,7 +37,7 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str], payload: Sequ
 
 
 def _checkpoint(frame: DataFrame) -> DataFrame:
-    return frame.checkpoint(eager=True)
+    return materialize(frame, "first-wins")
 
 
 def first_wins_two_keys(
@@ -66,7 +69,8 @@ def first_wins_two_keys(
         lowest_a = pending.groupBy(key_a).agg(F.min(ordering).alias("_o")).select(F.col(f"_o.{row_id}").alias(row_id))
         lowest_b = pending.groupBy(key_b).agg(F.min(ordering).alias("_o")).select(F.col(f"_o.{row_id}").alias(row_id))
         winner_ids = lowest_a.join(lowest_b, row_id, "inner")
-        winners = _checkpoint(pending.join(winner_ids, row_id, "left_semi"))
+        # winners are recomputed from this round's (written) pending rows when used again
+        winners = pending.join(winner_ids, row_id, "left_semi")
         rounds.append(winners)
         pending = _checkpoint(
             pending.join(winners.select(key_a), key_a, "left_anti").join(winners.select(key_b), key_b, "left_anti")

@@ -28,11 +28,13 @@ Every row that is not stored gets the first reason that applies:
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.session import materialize, stash
+
 from lodgeflow.functions.text import name_key
 from lodgeflow.operators.coerce import coerce_room_records, coerce_student_records, is_complete
 from lodgeflow.operators.first_wins import first_per_key, first_wins_two_keys
@@ -40,13 +42,6 @@ from lodgeflow.plans.store import Store
 from lodgeflow.schema import ROOM_FIELDS, STUDENT_FIELDS
 
 
-class LoadPlan(NamedTuple):
-    rooms: DataFrame  # accepted rooms: id, name, load_batch, seq
-    students: DataFrame  # accepted students: id, name, birthday, sex, room, load_batch, seq
-    rejects: DataFrame  # source, seq, batch_id, reason
-    run_log: DataFrame  # batch_id, rooms_status, students_status, rooms_added, students_added
-
-
 def run_status(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """One row per run of either feed: whether its rooms or its students hold invalid values."""
 
@@ -68,7 +63,7 @@ def run_status(rooms: DataFrame, students: DataFrame) -> DataFrame:
 def decide_rooms(rooms: DataFrame, stored_rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted rooms and room rejects.
 
-    ``rooms`` holds ``row_id, run, order, id, name, invalid, blocked, unit_bad``:
+    ``stored_rooms`` carries ``id`` and the folded ``name_key``. ``rooms`` holds ``row_id, run, order, id, name, invalid, blocked, unit_bad``:
     ``order`` is a struct giving the visiting order, ``blocked`` a reason that
     refuses the row before anything else (or NULL), ``unit_bad`` whether the
     row's rejection unit holds an invalid value.
@@ -77,10 +72,10 @@ def decide_rooms(rooms: DataFrame, stored_rooms: DataFrame) -> tuple[DataFrame,
         F.col("blocked").isNull() & ~F.col("unit_bad") & (F.size("invalid") == 0) & is_complete(ROOM_FIELDS)
     ).withColumn("name_key", name_key(F.col("name")))
     stored_ids = stored_rooms.select("id")
-    stored_keys = stored_rooms.select(name_key(F.col("name")).alias("name_key"))
+    stored_keys = stored_rooms.select("name_key")
     accepted = first_wins_two_keys(
         candidates, "row_id", ["order"], "id", "name_key", blocked_a=stored_ids, blocked_b=stored_keys
-    ).select("row_id", "run", "order", "id", "name")
+    ).select("row_id", "run", "order", "id", "name", "name_key")
 
     taken_at = accepted.select("id", F.col("order").alias("_taken_at"))
     stored_flag = stored_ids.distinct().withColumn("_stored", F.lit(True))
@@ -205,33 +200,44 @@ def run_log(runs: DataFrame, accepted_rooms: DataFrame, accepted_students: DataF
 
 
 def plan_load(
-    rooms: DataFrame, students: DataFrame, stored_rooms: DataFrame, stored_students: DataFrame
-) -> LoadPlan:
-    """Decide every row of the converted feeds against the stored tables."""
-    runs = run_status(rooms, students).checkpoint(eager=True)
+    rooms: DataFrame,
+    students: DataFrame,
+    stored_rooms: DataFrame,
+    stored_students: DataFrame,
+    write: Callable[[str, DataFrame], DataFrame],
+) -> int:
+    """Decide every row of the converted feeds against the stored tables.
+
+    ``write(table, frame)`` stores a result table and returns it read back;
+    the accepted rooms and students are written once and reused from there.
+    Returns the number of runs decided.
+    """
+    runs = stash(run_status(rooms, students))
     room_rows, student_rows = feed_rows(rooms, students, runs)
     accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
-    accepted_rooms = accepted_rooms.checkpoint(eager=True)
-    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, accepted_rooms, stored_students)
-    accepted_students = accepted_students.checkpoint(eager=True)
+    stored_new_rooms = write(
+        "rooms", accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), "name_key")
+    ).withColumnRenamed("load_batch", "run")
+    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, stored_new_rooms, stored_students)
+    stored_new_students = write(
+        "students",
+        accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
+    ).withColumnRenamed("load_batch", "run")
     rejects = room_rejects.select(F.lit("rooms").alias("source"), "row_id", "run", "reason").unionByName(
         student_rejects.select(F.lit("students").alias("source"), "row_id", "run", "reason")
     )
-    return LoadPlan(
-        accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), F.col("row_id").alias("seq")),
-        accepted_students.select(
-            "id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch"), F.col("row_id").alias("seq")
-        ),
-        rejects.select("source", F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "reason"),
-        run_log(runs, accepted_rooms, accepted_students),
-    )
+    write("rejects", rejects.select("source", F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "reason"))
+    write("load_log", run_log(runs, stored_new_rooms, stored_new_students))
+    n_runs = runs.count()
+    runs.unpersist()
+    return n_runs
 
 
 def pending_feeds(store: Store, room_feed: DataFrame, student_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Converted feed rows of the runs the store has not committed yet (lineage cut)."""
     done = store.load_log().select("batch_id")
-    rooms = coerce_room_records(room_feed).join(done, "batch_id", "left_anti").checkpoint(eager=True)
-    students = coerce_student_records(student_feed).join(done, "batch_id", "left_anti").checkpoint(eager=True)
+    rooms = materialize(coerce_room_records(room_feed).join(done, "batch_id", "left_anti"), "room-feed")
+    students = materialize(coerce_student_records(student_feed).join(done, "batch_id", "left_anti"), "student-feed")
     return rooms, students
 
 
@@ -244,15 +250,6 @@ def load_feeds(store: Store, room_feed: DataFrame, student_feed: DataFrame) -> i
     rooms, students = pending_feeds(store, room_feed, student_feed)
     if rooms.isEmpty() and students.isEmpty():
         return None
-    plan = plan_load(rooms, students, store.rooms(), store.students())
-    runs = plan.run_log.checkpoint(eager=True)
-    return store.commit(
-        "load",
-        {
-            "rooms": plan.rooms,
-            "students": plan.students,
-            "rejects": plan.rejects,
-            "load_log": runs,
-        },
-        runs=runs.count(),
-    )
+    commit = store.begin()
+    n_runs = plan_load(rooms, students, store.rooms(), store.students(), commit.write)
+    return commit.finish("load", n_runs)

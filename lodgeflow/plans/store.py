@@ -26,6 +26,8 @@ ROOM_ROWS = T.StructType(
         T.StructField("id", T.IntegerType()),
         T.StructField("name", T.StringType()),
         T.StructField("load_batch", T.LongType()),
+        # the case- and accent-folded name, kept so later loads need not fold stored names again
+        T.StructField("name_key", T.StringType()),
     ]
 )
 STUDENT_ROWS = T.StructType(
@@ -90,25 +92,30 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.tables = dict(TABLES if tables is None else tables)
+        self._marks: list[tuple[int, str]] | None = None
 
     # -- commits ------------------------------------------------------------------------
-    def committed(self) -> list[int]:
-        """Numbers of the visible commits (one small row per commit)."""
+    def refresh(self) -> None:
+        """Re-read the commit markers (one small row per commit)."""
         schema = T.StructType([*COMMIT_ROWS.fields, T.StructField("commit", T.IntegerType())])
         try:
             marks = self.spark.read.schema(schema).parquet(f"{self.path}/commits")
+            self._marks = sorted((r["commit"], r["kind"]) for r in marks.select("commit", "kind").collect())
         except AnalysisException:
-            return []
-        return sorted(r["commit"] for r in marks.select("commit").distinct().collect())
+            self._marks = []
+
+    def _commit_marks(self) -> list[tuple[int, str]]:
+        if self._marks is None:
+            self.refresh()
+        return self._marks
+
+    def committed(self) -> list[int]:
+        """Numbers of the visible commits."""
+        return [n for n, _ in self._commit_marks()]
 
     def committed_kinds(self) -> set[str]:
         """Kinds of the visible commits (stream commits carry their epoch)."""
-        schema = T.StructType([*COMMIT_ROWS.fields, T.StructField("commit", T.IntegerType())])
-        try:
-            marks = self.spark.read.schema(schema).parquet(f"{self.path}/commits")
-        except AnalysisException:
-            return set()
-        return {r["kind"] for r in marks.select("kind").distinct().collect()}
+        return {k for _, k in self._commit_marks()}
 
     def exists(self) -> bool:
         return bool(self.committed())
@@ -123,31 +130,40 @@ class Store:
             frame = self.spark.createDataFrame([], schema)
         return frame.where(F.col("commit").isin(done) if done else F.lit(False)).drop("commit")
 
-    def commit(self, kind: str, frames: dict[str, DataFrame], runs: int = 0) -> int:
-        """Write ``frames`` (in the given order) as the next commit, then mark it visible."""
+    def begin(self) -> "Commit":
+        """Start the next commit: its tables are written first, the marker last."""
+        self.refresh()
         done = self.committed()
-        number = (max(done) + 1) if done else 0
+        return Commit(self, (max(done) + 1) if done else 0)
+
+    def commit(self, kind: str, frames: dict[str, DataFrame], runs: int = 0) -> int:
+        """Write ``frames`` (in the given order) as the next commit, then mark it visible.
+
+        A single writer per store is assumed; the marker is the commit point.
+        """
+        pending = self.begin()
         for name, frame in frames.items():
-            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.tables[name].fields]
-            frame.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{name}/commit={number}")
-        marker = self.spark.createDataFrame([(kind, runs)], COMMIT_ROWS)
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/commit={number}")
-        return number
+            pending.write(name, frame, read_back=False)
+        return pending.finish(kind, runs)
 
     # -- tables -------------------------------------------------------------------------
     def create(self, rooms: DataFrame, students: DataFrame) -> bool:
         """Create the store holding ``rooms`` and ``students`` unless it exists; keep existing rows."""
+        from lodgeflow.functions.text import name_key
+
         if self.exists():
             return False
-        frames = {
-            "rooms": rooms.select("id", "name", F.lit(None).cast("long").alias("load_batch")),
-            "students": students.select(
-                "id", "name", "birthday", "sex", "room", F.lit(None).cast("long").alias("load_batch")
-            ),
-        }
-        for name, schema in self.tables.items():
-            frames.setdefault(name, self.spark.createDataFrame([], schema))
-        self.commit("create", frames)
+        self.commit(
+            "create",
+            {
+                "rooms": rooms.select(
+                    "id", "name", F.lit(None).cast("long").alias("load_batch"), name_key(F.col("name")).alias("name_key")
+                ),
+                "students": students.select(
+                    "id", "name", "birthday", "sex", "room", F.lit(None).cast("long").alias("load_batch")
+                ),
+            },
+        )
         return True
 
     def rooms(self) -> DataFrame:
@@ -161,3 +177,34 @@ class Store:
 
     def load_log(self) -> DataFrame:
         return self.table("load_log")
+
+
+class Commit:
+    """One commit being written: tables first, then the marker that makes them visible.
+
+    ``write`` also serves as the lineage cut of a plan: the rows it returns
+    are read back from the commit folder, so later steps reuse them without
+    recomputing and the store never holds a second copy.
+    """
+
+    def __init__(self, store: Store, number: int):
+        self.store = store
+        self.number = number
+
+    def path(self, name: str) -> str:
+        return f"{self.store.path}/{name}/commit={self.number}"
+
+    def write(self, name: str, frame: DataFrame, read_back: bool = True) -> DataFrame | None:
+        schema = self.store.tables[name]
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        frame.select(*cols).write.mode("overwrite").parquet(self.path(name))
+        if read_back:
+            return self.store.spark.read.schema(schema).parquet(self.path(name))
+        return None
+
+    def finish(self, kind: str, runs: int = 0) -> int:
+        store = self.store
+        marker = store.spark.createDataFrame([(kind, runs)], COMMIT_ROWS)
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{store.path}/commits/commit={self.number}")
+        store._marks = [*store._commit_marks(), (self.number, kind)]
+        return self.number

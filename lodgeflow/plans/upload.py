@@ -20,11 +20,13 @@ upload log so that a repeated load adds nothing.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.session import materialize, stash
+
 from lodgeflow.functions.parse import (
     invalid_list,
     parse_birthday,
@@ -40,13 +42,6 @@ from lodgeflow.sources.json_files import elements, parsed_files
 UNPARSABLE = ("not_json", "not_array")
 
 
-class UploadPlan(NamedTuple):
-    rooms: DataFrame
-    students: DataFrame
-    rejects: DataFrame  # file_id, pos, kind, reason
-    run_log: DataFrame  # upload_run, status, rooms_added, students_added
-
-
 def _invalid(flags, is_object):
     return F.when(is_object, invalid_list(flags)).otherwise(F.array(F.lit("element")))
 
@@ -72,9 +67,17 @@ def convert_students(els: DataFrame) -> DataFrame:
     )
 
 
-def plan_upload(files: DataFrame, stored_rooms: DataFrame, stored_students: DataFrame) -> UploadPlan:
-    """Decide every element of the parsed upload files against the stored tables."""
-    parsed = files.checkpoint(eager=True)
+def plan_upload(
+    parsed: DataFrame,
+    stored_rooms: DataFrame,
+    stored_students: DataFrame,
+    write: Callable[[str, DataFrame], DataFrame],
+) -> int:
+    """Decide every element of the parsed upload files against the stored tables.
+
+    ``write(table, frame)`` stores a result table and returns it read back.
+    Returns the number of upload runs decided.
+    """
     broken = parsed.where(F.col("problem").isin(*UNPARSABLE))
     unparsable = broken.select("upload_run").distinct().withColumn("_unparsable", F.lit(True))
     els = elements(parsed)
@@ -82,7 +85,7 @@ def plan_upload(files: DataFrame, stored_rooms: DataFrame, stored_students: Data
     students = convert_students(els)
     rooms_bad = rooms.groupBy("upload_run").agg(F.max(F.size("invalid") > 0).alias("_rooms_bad"))
     file_bad = students.groupBy("file_id").agg(F.max(F.size("invalid") > 0).alias("_file_bad"))
-    runs = (
+    runs = stash(
         parsed.select("upload_run").distinct()
         .join(unparsable, "upload_run", "left")
         .join(rooms_bad, "upload_run", "left")
@@ -91,7 +94,6 @@ def plan_upload(files: DataFrame, stored_rooms: DataFrame, stored_students: Data
             F.coalesce(F.col("_unparsable"), F.lit(False)).alias("unparsable"),
             F.coalesce(F.col("_rooms_bad"), F.lit(False)).alias("rooms_bad"),
         )
-        .checkpoint(eager=True)
     )
 
     def shaped(frame: DataFrame, unit_bad, extra: list[str]) -> DataFrame:
@@ -111,9 +113,14 @@ def plan_upload(files: DataFrame, stored_rooms: DataFrame, stored_students: Data
         ["birthday", "sex", "room"],
     )
     accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
-    accepted_rooms = accepted_rooms.checkpoint(eager=True)
+    accepted_rooms = write(
+        "rooms", accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), "name_key")
+    ).withColumnRenamed("load_batch", "run")
     accepted_students, student_rejects = decide_students(student_rows, stored_rooms, accepted_rooms, stored_students)
-    accepted_students = accepted_students.checkpoint(eager=True)
+    accepted_students = write(
+        "students",
+        accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
+    ).withColumnRenamed("load_batch", "run")
 
     def reject_rows(frame: DataFrame, kind: str) -> DataFrame:
         return frame.select(
@@ -141,25 +148,19 @@ def plan_upload(files: DataFrame, stored_rooms: DataFrame, stored_students: Data
             F.coalesce(F.col("students_added"), F.lit(0)).cast("long").alias("students_added"),
         )
     )
-    return UploadPlan(
-        accepted_rooms.select("id", "name", F.col("run").alias("load_batch")),
-        accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
-        rejects,
-        log,
-    )
+    write("upload_rejects", rejects)
+    write("upload_log", log)
+    n_runs = runs.count()
+    runs.unpersist()
+    return n_runs
 
 
 def load_uploads(store: Store, files: DataFrame) -> int | None:
     """Load every upload run the store has not committed yet; None when there is none."""
     done = store.table("upload_log").select("upload_run")
-    pending = parsed_files(files.join(done, "upload_run", "left_anti"))
-    pending = pending.checkpoint(eager=True)
+    pending = materialize(parsed_files(files.join(done, "upload_run", "left_anti")), "uploads")
     if pending.isEmpty():
         return None
-    plan = plan_upload(pending, store.rooms(), store.students())
-    log = plan.run_log.checkpoint(eager=True)
-    return store.commit(
-        "upload",
-        {"rooms": plan.rooms, "students": plan.students, "upload_rejects": plan.rejects, "upload_log": log},
-        runs=log.count(),
-    )
+    commit = store.begin()
+    n_runs = plan_upload(pending, store.rooms(), store.students(), commit.write)
+    return commit.finish("upload", n_runs)

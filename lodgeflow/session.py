@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock for ages and timestamps, adaptive
 # execution for runtime join choice, partition coalescing and skew splitting.
@@ -27,9 +28,15 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lodgeflow") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "lodgeflow", driver_memory: str = "8g"
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs
+    every task; it applies when this call starts the JVM.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -66,3 +73,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage in one pass over the data (a reliable ``checkpoint()``
+    computes an uncached plan twice) and keeps the rows on shared storage, so
+    a lost executor costs a re-read, not a recomputation.
+    """
+    spark = frame.sparkSession
+    path = fresh_dir(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def stash(frame: DataFrame) -> DataFrame:
+    """Keep a small frame that several steps reuse; its lineage must be short.
+
+    Cached blocks lost with an executor are recomputed from that lineage.
+    """
+    return frame.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def checkpoint_ordered(frame: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps partition order (for sorted output), computed once."""
+    kept = frame.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out

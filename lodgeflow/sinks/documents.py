@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.plans.reports import ranked, to_long
+from lodgeflow.session import checkpoint_ordered
 from lodgeflow.schema import BUNDLE_COLUMNS, OUTPUT_FORMATS, REPORT_NAMES, REPORTS
 
 _COLUMN_TYPES = dict(BUNDLE_COLUMNS)
@@ -82,7 +83,7 @@ def _lookup(mapping: dict[int, object], key: Column, default) -> Column:
 
 def _write_lines(records: DataFrame, path: str) -> None:
     """Sort records by ``(report_idx, kind, rank)`` across the cluster, then stream them into one file."""
-    ordered = records.orderBy("report_idx", "kind", "rank").select("text").checkpoint(eager=True)
+    ordered = checkpoint_ordered(records.orderBy("report_idx", "kind", "rank").select("text"))
     ordered.coalesce(1).write.mode("overwrite").text(path)
 
 
@@ -139,14 +140,12 @@ def write_xml_document(frames: dict[str, DataFrame], path: str) -> None:
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files at ``path`` with ``line``: their 0-based position in file order."""
-    lines = (
-        spark.read.text(path)
-        .select(
+    lines = checkpoint_ordered(
+        spark.read.text(path).select(
             "value",
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_mid"),
         )
-        .checkpoint(eager=True)
     )
     counts = lines.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # one row per input partition: the number of lines before it

@@ -17,12 +17,17 @@ non-object). ``[]`` is well formed and has no elements.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's helpers with the tasks, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The element keys a load reads, in the order they are returned.
 ELEMENT_KEYS = ("id", "name", "birthday", "sex", "room")
 

@@ -24,6 +24,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from lodgeflow.session import materialize, stash
 from pyspark.sql import types as T
 
 from lodgeflow.operators.coerce import coerce_room_records, coerce_student_records
@@ -77,9 +79,10 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
     if tag in store.committed_kinds():
         return
     seen = store.table("stream_seen")
-    rows = batch.dropDuplicates(["source", "seq"]).join(seen, ["source", "seq"], "left_anti").checkpoint(eager=True)
+    rows = materialize(batch.dropDuplicates(["source", "seq"]).join(seen, ["source", "seq"], "left_anti"))
+    commit = store.begin()
     if rows.isEmpty():
-        store.commit(tag, {})
+        commit.finish(tag)
         return
     rooms = coerce_room_records(rows.where(F.col("source") == "rooms"), keep=("received_at",))
     students = coerce_student_records(rows.where(F.col("source") == "students"), keep=("received_at",))
@@ -90,7 +93,7 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
     earlier = store.table("run_flags").groupBy("batch_id").agg(
         F.max("rooms_bad").alias("_r0"), F.max("students_bad").alias("_s0")
     )
-    runs = (
+    runs = stash(
         rows.select("batch_id").distinct()
         .join(flags(rooms, "_r1"), "batch_id", "left")
         .join(flags(students, "_s1"), "batch_id", "left")
@@ -100,7 +103,6 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
             (F.coalesce(F.col("_r0"), F.lit(False)) | F.coalesce(F.col("_r1"), F.lit(False))).alias("rooms_bad"),
             (F.coalesce(F.col("_s0"), F.lit(False)) | F.coalesce(F.col("_s1"), F.lit(False))).alias("students_bad"),
         )
-        .checkpoint(eager=True)
     )
 
     def arrival(kind: int):
@@ -117,28 +119,25 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
     )
     stored_rooms, stored_students = store.rooms(), store.students()
     accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
-    accepted_rooms = accepted_rooms.checkpoint(eager=True)
+    # rooms keep their arrival order here: students check it against their own
+    accepted_rooms = materialize(accepted_rooms, "stream-rooms")
+    commit.write("rooms", accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), "name_key"), read_back=False)
     accepted_students, student_rejects = decide_students(
         student_rows, stored_rooms, accepted_rooms, stored_students, known_by="order"
     )
-    accepted_students = accepted_students.checkpoint(eager=True)
+    stored_new = commit.write(
+        "students",
+        accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
+    )
     rejects = room_rejects.select(F.lit("rooms").alias("source"), "row_id", "run", "reason").unionByName(
         student_rejects.select(F.lit("students").alias("source"), "row_id", "run", "reason")
     ).select("source", F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "reason")
-    occupancy = accepted_students.groupBy("room").agg(F.count(F.lit(1)).alias("added"))
-    store.commit(
-        tag,
-        {
-            "rooms": accepted_rooms.select("id", "name", F.col("run").alias("load_batch")),
-            "students": accepted_students.select(
-                "id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")
-            ),
-            "rejects": rejects,
-            "occupancy": occupancy,
-            "run_flags": runs,
-            "stream_seen": rows.select("source", "seq"),
-        },
-    )
+    commit.write("rejects", rejects, read_back=False)
+    commit.write("occupancy", stored_new.groupBy("room").agg(F.count(F.lit(1)).alias("added")), read_back=False)
+    commit.write("run_flags", runs, read_back=False)
+    commit.write("stream_seen", rows.select("source", "seq"), read_back=False)
+    commit.finish(tag)
+    runs.unpersist()
 
 
 def start_stream_load(store: Store, feeds: DataFrame, checkpoint_location: str, trigger: dict | None = None):
