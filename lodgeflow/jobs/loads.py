@@ -29,10 +29,10 @@ def open_store(spark: SparkSession, folder: str, path: str | None = None) -> Sto
     return store
 
 
-def loaded_store(spark: SparkSession, folder: str, path: str | None = None) -> Store:
+def loaded_store(spark: SparkSession, folder: str, path: str | None = None, dialect: str = "strict") -> Store:
     """A store after loading both feeds of ``folder``."""
     store = open_store(spark, folder, path)
-    load_feeds(store, S.room_records(spark, folder), S.student_records(spark, folder))
+    load_feeds(store, S.room_records(spark, folder), S.student_records(spark, folder), dialect)
     return store
 
 
@@ -46,6 +46,12 @@ def load_students(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_store(spark, folder).students().select("id", "name", "birthday", "sex", "room")
 
 
+def mysql_compatible_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored students after a load that accepts the loose forms a MySQL server in strict mode accepts."""
+    store = loaded_store(spark, folder, dialect="mysql")
+    return store.students().select("id", "name", "birthday", "sex", "room")
+
+
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed row the load did not store, with the reason."""
     return loaded_store(spark, folder).rejects().select("source", "seq", "batch_id", "reason")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.functions import parse_mysql as M
 from lodgeflow.functions.parse import (
     invalid_list,
     parse_birthday,
@@ -22,6 +23,7 @@ from lodgeflow.functions.parse import (
     parse_sex,
     parse_student_name,
 )
+from lodgeflow.schema import ROOM_NAME_MAX, STUDENT_NAME_MAX
 
 
 def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -29,11 +31,17 @@ def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
     return records.select(*columns).dropDuplicates(["seq"])
 
 
-def coerce_room_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Room feed to ``(seq, batch_id, id, name, invalid)``."""
+def coerce_room_records(records: DataFrame, keep: tuple[str, ...] = (), dialect: str = "strict") -> DataFrame:
+    """Room feed to ``(seq, batch_id, id, name, invalid)``.
+
+    ``dialect`` "strict" accepts canonical text only; "mysql" accepts and
+    converts what a MySQL server in strict mode accepts.
+    """
     base = distinct_records(records, ["seq", "batch_id", "id", "name", *keep])
-    rid = parse_int32(F.col("id"))
-    name = parse_room_name(F.col("name"))
+    if dialect == "mysql":
+        rid, name = M.lenient_int32(F.col("id")), M.lenient_varchar(F.col("name"), ROOM_NAME_MAX)
+    else:
+        rid, name = parse_int32(F.col("id")), parse_room_name(F.col("name"))
     return base.select(
         "seq",
         "batch_id",
@@ -44,14 +52,20 @@ def coerce_room_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
-def coerce_student_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Student feed to ``(seq, batch_id, id, name, birthday, sex, room, invalid)``."""
+def coerce_student_records(records: DataFrame, keep: tuple[str, ...] = (), dialect: str = "strict") -> DataFrame:
+    """Student feed to ``(seq, batch_id, id, name, birthday, sex, room, invalid)``.
+
+    ``dialect`` as for rooms.
+    """
     base = distinct_records(records, ["seq", "batch_id", "id", "name", "birthday", "sex", "room", *keep])
-    sid = parse_int32(F.col("id"))
-    name = parse_student_name(F.col("name"))
-    birthday = parse_birthday(F.col("birthday"))
-    sex = parse_sex(F.col("sex"))
-    room = parse_int32(F.col("room"))
+    if dialect == "mysql":
+        sid, room = M.lenient_int32(F.col("id")), M.lenient_int32(F.col("room"))
+        name = M.lenient_varchar(F.col("name"), STUDENT_NAME_MAX)
+        birthday, sex = M.lenient_datetime(F.col("birthday")), M.lenient_sex(F.col("sex"))
+    else:
+        sid, room = parse_int32(F.col("id")), parse_int32(F.col("room"))
+        name = parse_student_name(F.col("name"))
+        birthday, sex = parse_birthday(F.col("birthday")), parse_sex(F.col("sex"))
     return base.select(
         "seq",
         "batch_id",

@@ -233,21 +233,24 @@ def plan_load(
     return n_runs
 
 
-def pending_feeds(store: Store, room_feed: DataFrame, student_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def pending_feeds(
+    store: Store, room_feed: DataFrame, student_feed: DataFrame, dialect: str = "strict"
+) -> tuple[DataFrame, DataFrame]:
     """Converted feed rows of the runs the store has not committed yet (lineage cut)."""
     done = store.load_log().select("batch_id")
-    rooms = materialize(coerce_room_records(room_feed).join(done, "batch_id", "left_anti"), "room-feed")
-    students = materialize(coerce_student_records(student_feed).join(done, "batch_id", "left_anti"), "student-feed")
-    return rooms, students
+    rooms = coerce_room_records(room_feed, dialect=dialect).join(done, "batch_id", "left_anti")
+    students = coerce_student_records(student_feed, dialect=dialect).join(done, "batch_id", "left_anti")
+    return materialize(rooms, "room-feed"), materialize(students, "student-feed")
 
 
-def load_feeds(store: Store, room_feed: DataFrame, student_feed: DataFrame) -> int | None:
+def load_feeds(store: Store, room_feed: DataFrame, student_feed: DataFrame, dialect: str = "strict") -> int | None:
     """Load every run of the feeds that the store has not committed yet.
 
     Returns the commit number, or None when there was nothing to load (so a
-    second load of the same feeds changes nothing).
+    second load of the same feeds changes nothing). ``dialect`` chooses the
+    value conversions (see ``coerce_room_records``).
     """
-    rooms, students = pending_feeds(store, room_feed, student_feed)
+    rooms, students = pending_feeds(store, room_feed, student_feed, dialect)
     if rooms.isEmpty() and students.isEmpty():
         return None
     commit = store.begin()
