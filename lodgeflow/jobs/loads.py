@@ -148,3 +148,40 @@ def stored_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     if not violations.isEmpty():
         raise IntegrityError(f"stored tables break {violations.count()} constraint(s)")
     return violations
+
+
+def reject_reasons(store: Store) -> DataFrame:
+    """Per feed, load run and reason, how many rows the loads skipped."""
+    return store.rejects().groupBy("source", "batch_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def reject_reasons_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, load run and reason, how many rows the load of the folder's feeds skipped."""
+    return reject_reasons(loaded_store(spark, folder))
+
+
+def room_occupancy_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per room and load run that added students to it: students added and the room's total after the run."""
+    return occupancy_by_run(loaded_store(spark, folder))
+
+
+def occupancy_by_run(store: Store) -> DataFrame:
+    """Per room and run that added students: students added and the room's total after the run.
+
+    Students are counted per (room, run) first, so the running total is a
+    window over one row per run of a room, however many students it holds.
+    Rows stored when the store was created count as run NULL, first.
+    """
+    from pyspark.sql import Window
+
+    students = store.students()
+    per_run = students.groupBy("room", F.col("load_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("added"))
+    running = Window.partitionBy("room").orderBy(F.col("batch_id").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_run.select(
+        F.col("room").alias("room_id"),
+        "batch_id",
+        F.col("added").cast("long").alias("students_added"),
+        F.sum("added").over(running).cast("long").alias("students_total"),
+    )

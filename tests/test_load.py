@@ -96,3 +96,28 @@ def test_integrity_check_finds_broken_rows(spark):
         ("students", 1, "bad_sex"),
         ("students", 1, "unknown_room"),
     }
+
+
+def test_reject_reasons_match_model(loaded):
+    _, store, (_, _, rejects, _) = loaded
+    want = {}
+    for (source, seq), reason in rejects.items():
+        want[(source, reason)] = want.get((source, reason), 0) + 1
+    got = {}
+    for r in L.reject_reasons(store).collect():
+        got[(r.source, r.reason)] = got.get((r.source, r.reason), 0) + r.rows
+    assert got == want
+
+
+def test_occupancy_by_run_matches_model(loaded):
+    _, store, (_, students, _, _) = loaded
+    added = {}
+    for s in students.values():
+        key = (int(s["room"]), s["load_batch"])
+        added[key] = added.get(key, 0) + 1
+    totals, running = {}, {}
+    for room, batch in sorted(added, key=lambda k: (k[0], -1 if k[1] is None else k[1])):
+        running[room] = running.get(room, 0) + added[(room, batch)]
+        totals[(room, batch)] = (added[(room, batch)], running[room])
+    got = {(r.room_id, r.batch_id): (r.students_added, r.students_total) for r in L.occupancy_by_run(store).collect()}
+    assert got == totals
