@@ -251,7 +251,7 @@ def load_feeds(store: Store, room_feed: DataFrame, student_feed: DataFrame, dial
     value conversions (see ``coerce_room_records``).
     """
     rooms, students = pending_feeds(store, room_feed, student_feed, dialect)
-    if rooms.isEmpty() and students.isEmpty():
+    if rooms.select("batch_id").union(students.select("batch_id")).isEmpty():
         return None
     commit = store.begin()
     n_runs = plan_load(rooms, students, store.rooms(), store.students(), commit.write)

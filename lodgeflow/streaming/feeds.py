@@ -10,8 +10,9 @@ tagged with its epoch; a replayed epoch that is already committed is
 skipped, and the stream's own checkpoint resumes the sources where the last
 committed epoch ended. Rows are applied once: a record whose ``(source, seq)``
 an earlier micro-batch decided is dropped by an anti-join against the
-decided keys kept in the store, which stays a join (no unbounded in-memory
-state) however long the stream runs.
+decided keys kept in the store, restricted first to the batches present in
+the micro-batch (copies share their batch); it stays a join, with no
+unbounded in-memory state, however long the stream runs.
 
 Per run, the flags "holds an invalid room value" and "holds an invalid
 student value" are kept in the store as they are seen; rows of a flagged run
@@ -34,7 +35,13 @@ from lodgeflow.plans.store import Store
 
 FEED_TEXT = ("id", "name", "birthday", "sex", "room")
 
-SEEN_ROWS = T.StructType([T.StructField("source", T.StringType()), T.StructField("seq", T.LongType())])
+SEEN_ROWS = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 RUN_FLAG_ROWS = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -78,8 +85,11 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
     tag = f"stream:{epoch}"
     if tag in store.committed_kinds():
         return
-    seen = store.table("stream_seen")
-    rows = materialize(batch.dropDuplicates(["source", "seq"]).join(seen, ["source", "seq"], "left_anti"))
+    fresh = batch.dropDuplicates(["source", "seq"])
+    # copies share their batch, so only keys seen for this micro-batch's batches can match
+    batches = fresh.select("batch_id").distinct()
+    seen = store.table("stream_seen").join(batches, "batch_id", "left_semi").select("source", "seq")
+    rows = materialize(fresh.join(seen, ["source", "seq"], "left_anti"), "stream-rows")
     commit = store.begin()
     if rows.isEmpty():
         commit.finish(tag)
@@ -135,7 +145,7 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
     commit.write("rejects", rejects, read_back=False)
     commit.write("occupancy", stored_new.groupBy("room").agg(F.count(F.lit(1)).alias("added")), read_back=False)
     commit.write("run_flags", runs, read_back=False)
-    commit.write("stream_seen", rows.select("source", "seq"), read_back=False)
+    commit.write("stream_seen", rows.select("source", "seq", "batch_id"), read_back=False)
     commit.finish(tag)
     runs.unpersist()
 

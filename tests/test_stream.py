@@ -64,3 +64,17 @@ def test_replayed_epoch_is_skipped(spark, streamed):
                                              "CAST(NULL AS STRING) AS birthday", "CAST(NULL AS STRING) AS sex",
                                              "CAST(NULL AS STRING) AS room"), 0)
     assert (store.rooms().count(), store.students().count(), store.committed()) == before
+
+
+def test_redelivered_records_are_applied_once(spark, streamed):
+    folder, store, _ = streamed
+    before = (store.rooms().count(), store.students().count(), store.rejects().count())
+    rooms = spark.read.parquet(f"{folder}/room_records.parquet").selectExpr(
+        "'rooms' AS source", "seq", "batch_id", "received_at", "id", "name",
+        "CAST(NULL AS STRING) AS birthday", "CAST(NULL AS STRING) AS sex", "CAST(NULL AS STRING) AS room",
+    )
+    students = spark.read.parquet(f"{folder}/student_records.parquet").selectExpr(
+        "'students' AS source", "seq", "batch_id", "received_at", "id", "name", "birthday", "sex", "room"
+    )
+    apply_micro_batch(store, rooms.unionByName(students), 1000)
+    assert (store.rooms().count(), store.students().count(), store.rejects().count()) == before
