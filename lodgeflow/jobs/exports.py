@@ -15,7 +15,7 @@ from lodgeflow.sources.tables import kept_rooms, kept_students
 
 
 def _frames(spark: SparkSession, folder: str):
-    return report_frames(kept_rooms(spark, folder), kept_students(spark, folder))
+    return report_frames(kept_rooms(spark, folder), kept_students(spark, folder), written=True)
 
 
 def json_report_document(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def load_and_export(spark: SparkSession, folder: str, output_format: str, path:
     """The whole job: load the uploads, run the four reports, write one document, read it back."""
     D.check_format(output_format)
     store = uploaded_store(spark, folder)
-    frames = report_frames(store.rooms(), store.students())
+    frames = report_frames(store.rooms(), store.students(), written=True)
     path = path or fresh_dir(spark, "export") + f"/result.{output_format}"
     D.write_document(frames, output_format, path)
     if output_format == "json":

@@ -234,9 +234,20 @@ def to_long(report: str, frame: DataFrame) -> DataFrame:
     )
 
 
-def report_frames(rooms: DataFrame, students: DataFrame, as_of: AsOf = DEFAULT_AS_OF, names=REPORT_NAMES) -> dict[str, DataFrame]:
-    """The named reports over one shared summary, in the order given."""
+def report_frames(
+    rooms: DataFrame, students: DataFrame, as_of: AsOf = DEFAULT_AS_OF, names=REPORT_NAMES, written: bool = False
+) -> dict[str, DataFrame]:
+    """The named reports over one shared summary, in the order given.
+
+    With ``written``, the per-room summary is computed once and written to
+    the shared checkpoint folder, so writers that run several jobs over the
+    reports (documents) reuse it instead of aggregating the students again.
+    """
     stats = room_age_stats(rooms, students, as_of)
+    if written:
+        from lodgeflow.session import materialize
+
+        stats = materialize(stats, "room-stats")
     return {name: REPORT_BUILDERS[name](stats) for name in names}
 
 
