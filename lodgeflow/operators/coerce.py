@@ -87,11 +87,8 @@ def coerce_student_records(records: DataFrame, keep: tuple[str, ...] = (), diale
     )
 
 
-def is_valid(frame: DataFrame) -> "F.Column":
-    return F.size(F.col("invalid")) == 0
-
-
-def is_complete(columns: tuple[str, ...]):
+def is_complete(columns: tuple[str, ...]) -> "F.Column":
+    """True when none of ``columns`` is NULL."""
     cond = None
     for c in columns:
         part = F.col(c).isNotNull()
