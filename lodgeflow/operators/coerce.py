@@ -52,12 +52,17 @@ def coerce_room_records(records: DataFrame, keep: tuple[str, ...] = (), dialect:
     )
 
 
-def coerce_student_records(records: DataFrame, keep: tuple[str, ...] = (), dialect: str = "strict") -> DataFrame:
+def coerce_student_records(
+    records: DataFrame, keep: tuple[str, ...] = (), dialect: str = "strict", distinct: bool = True
+) -> DataFrame:
     """Student feed to ``(seq, batch_id, id, name, birthday, sex, room, invalid)``.
 
-    ``dialect`` as for rooms.
+    ``dialect`` as for rooms. With ``distinct=False`` copies sharing a
+    ``seq`` are kept, for callers whose steps are insensitive to identical
+    copies and that deduplicate only their (smaller) outputs.
     """
-    base = distinct_records(records, ["seq", "batch_id", "id", "name", "birthday", "sex", "room", *keep])
+    columns = ["seq", "batch_id", "id", "name", "birthday", "sex", "room", *keep]
+    base = distinct_records(records, columns) if distinct else records.select(*columns)
     if dialect == "mysql":
         sid, room = M.lenient_int32(F.col("id")), M.lenient_int32(F.col("room"))
         name = M.lenient_varchar(F.col("name"), STUDENT_NAME_MAX)

@@ -2,6 +2,7 @@
 
 Semantics. Runs (``batch_id``) load in ascending order, a run's rooms before
 its students, rows of a run by ``seq``; copies sharing a ``seq`` count once.
+Copies of a student record (same ``seq``) are decided alike and reported once.
 A run holding any invalid room value stores none of its rooms and none of its
 students; a run holding an invalid student value stores none of its
 students. Otherwise a row is skipped when a field is NULL, when (students)
@@ -224,7 +225,7 @@ def plan_load(
         accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
     ).withColumnRenamed("load_batch", "run")
     rejects = room_rejects.select(F.lit("rooms").alias("source"), "row_id", "run", "reason").unionByName(
-        student_rejects.select(F.lit("students").alias("source"), "row_id", "run", "reason")
+        student_rejects.dropDuplicates(["row_id"]).select(F.lit("students").alias("source"), "row_id", "run", "reason")
     )
     write("rejects", rejects.select("source", F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "reason"))
     write("load_log", run_log(runs, stored_new_rooms, stored_new_students))
@@ -239,7 +240,11 @@ def pending_feeds(
     """Converted feed rows of the runs the store has not committed yet (lineage cut)."""
     done = store.load_log().select("batch_id")
     rooms = coerce_room_records(room_feed, dialect=dialect).join(done, "batch_id", "left_anti")
-    students = coerce_student_records(student_feed, dialect=dialect).join(done, "batch_id", "left_anti")
+    # copies sharing a seq stay: every decision treats identical copies alike,
+    # and only the rejects are deduplicated, which spares a shuffle of the feed
+    students = coerce_student_records(student_feed, dialect=dialect, distinct=False).join(
+        done, "batch_id", "left_anti"
+    )
     return materialize(rooms, "room-feed"), materialize(students, "student-feed")
 
 
