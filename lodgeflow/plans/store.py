@@ -73,7 +73,14 @@ UPLOAD_LOG_ROWS = T.StructType(
         T.StructField("students_added", T.LongType()),
     ]
 )
-COMMIT_ROWS = T.StructType([T.StructField("kind", T.StringType()), T.StructField("runs", T.LongType())])
+COMMIT_ROWS = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("runs", T.LongType()),
+        # the tables this commit wrote; folders of other tables under its number are leftovers
+        T.StructField("tables", T.ArrayType(T.StringType())),
+    ]
+)
 
 TABLES = {
     "rooms": ROOM_ROWS,
@@ -92,7 +99,7 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.tables = dict(TABLES if tables is None else tables)
-        self._marks: list[tuple[int, str]] | None = None
+        self._marks: list[tuple[int, str, tuple[str, ...]]] | None = None
 
     # -- commits ------------------------------------------------------------------------
     def refresh(self) -> None:
@@ -100,22 +107,25 @@ class Store:
         schema = T.StructType([*COMMIT_ROWS.fields, T.StructField("commit", T.IntegerType())])
         try:
             marks = self.spark.read.schema(schema).parquet(f"{self.path}/commits")
-            self._marks = sorted((r["commit"], r["kind"]) for r in marks.select("commit", "kind").collect())
+            self._marks = sorted(
+                (r["commit"], r["kind"], tuple(r["tables"] or ()))
+                for r in marks.select("commit", "kind", "tables").collect()
+            )
         except AnalysisException:
             self._marks = []
 
-    def _commit_marks(self) -> list[tuple[int, str]]:
+    def _commit_marks(self) -> list[tuple[int, str, tuple[str, ...]]]:
         if self._marks is None:
             self.refresh()
         return self._marks
 
     def committed(self) -> list[int]:
         """Numbers of the visible commits."""
-        return [n for n, _ in self._commit_marks()]
+        return [n for n, _, _ in self._commit_marks()]
 
     def committed_kinds(self) -> set[str]:
         """Kinds of the visible commits (stream commits carry their epoch)."""
-        return {k for _, k in self._commit_marks()}
+        return {k for _, k, _ in self._commit_marks()}
 
     def exists(self) -> bool:
         return bool(self.committed())
@@ -123,7 +133,7 @@ class Store:
     def table(self, name: str) -> DataFrame:
         """Rows of ``name`` from visible commits."""
         schema = T.StructType([*self.tables[name].fields, T.StructField("commit", T.IntegerType())])
-        done = self.committed()
+        done = [n for n, _, tables in self._commit_marks() if name in tables]
         try:
             frame = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         except AnalysisException:
@@ -190,6 +200,7 @@ class Commit:
     def __init__(self, store: Store, number: int):
         self.store = store
         self.number = number
+        self.written: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.store.path}/{name}/commit={self.number}"
@@ -198,13 +209,15 @@ class Commit:
         schema = self.store.tables[name]
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         frame.select(*cols).write.mode("overwrite").parquet(self.path(name))
+        self.written.append(name)
         if read_back:
             return self.store.spark.read.schema(schema).parquet(self.path(name))
         return None
 
     def finish(self, kind: str, runs: int = 0) -> int:
         store = self.store
-        marker = store.spark.createDataFrame([(kind, runs)], COMMIT_ROWS)
+        tables = tuple(dict.fromkeys(self.written))
+        marker = store.spark.createDataFrame([(kind, runs, list(tables))], COMMIT_ROWS)
         marker.coalesce(1).write.mode("overwrite").parquet(f"{store.path}/commits/commit={self.number}")
-        store._marks = [*store._commit_marks(), (self.number, kind)]
+        store._marks = [*store._commit_marks(), (self.number, kind, tables)]
         return self.number
