@@ -164,3 +164,24 @@ def test_unsupported_format_writes_nothing(spark, small_frames, tmp_path):
         with pytest.raises(D.UnsupportedFormat):
             D.write_document(small_frames, bad, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_json_datasets_keep_nulls_and_empty_reports(spark, small_frames, tmp_path):
+    path = str(tmp_path / "json")
+    D.write_json_datasets(small_frames, path)
+    lines = [json.loads(l) for p in sorted(glob.glob(f"{path}/by_age_difference/part-*")) for l in open(p) if l.strip()]
+    assert {"room_id": 8, "room_name": "Room #8", "age_difference": None} in lines
+    assert glob.glob(f"{path}/that_have_both_sex_students/_SUCCESS")
+    back = D.read_json_datasets(spark, path)
+    assert back.where("report = 'that_have_both_sex_students'").count() == 0
+    assert back.where("report = 'by_age_difference' AND room_id = 8 AND age_difference IS NULL").count() == 1
+
+
+def test_xml_datasets_write_none_for_null(spark, small_frames, tmp_path):
+    path = str(tmp_path / "xml")
+    D.write_xml_datasets(small_frames, path)
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{path}/by_age_difference/part-*")))
+    rows = [[(c.tag, c.text) for c in d] for d in ET.fromstring(text).findall("data")]
+    assert [("room_id", "8"), ("room_name", "Room #8"), ("age_difference", "None")] in rows
+    back = {(r.report, r.room_id, r.age_difference) for r in D.read_xml_datasets(spark, path).collect()}
+    assert ("by_age_difference", "8", "None") in back and ("by_age_difference", "2", "0") in back
