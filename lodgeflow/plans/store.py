@@ -11,7 +11,9 @@ Layout under the store folder::
 
 Readers only see rows of listed commits, so a load stopped half-way leaves
 nothing visible and a restart writes the same commit again from the same
-state. Commit 0 holds the rows the store was created with.
+state. Commit 0 holds the rows the store was created with. A compaction
+commit holds all visible rows of its tables; reads of a table then start at
+its latest compaction.
 """
 
 from __future__ import annotations
@@ -134,6 +136,9 @@ class Store:
         """Rows of ``name`` from visible commits."""
         schema = T.StructType([*self.tables[name].fields, T.StructField("commit", T.IntegerType())])
         done = [n for n, _, tables in self._commit_marks() if name in tables]
+        compacted = [n for n, kind, tables in self._commit_marks() if kind == "compact" and name in tables]
+        if compacted:
+            done = [n for n in done if n >= max(compacted)]
         try:
             frame = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         except AnalysisException:
@@ -146,6 +151,18 @@ class Store:
         done = self.committed()
         return Commit(self, (max(done) + 1) if done else 0)
 
+    def compact(self, names: list[str] | None = None) -> int:
+        """Rewrite the visible rows of each table into one commit; later reads skip older commits.
+
+        Reads then touch one folder per table instead of one per load. Older
+        folders are left in place for a retention job to remove.
+        """
+        names = [n for n in (names or list(self.tables)) if any(n in t for _, _, t in self._commit_marks())]
+        pending = self.begin()
+        for name in names:
+            pending.write(name, self.table(name), read_back=False)
+        return pending.finish("compact")
+
     def commit(self, kind: str, frames: dict[str, DataFrame], runs: int = 0) -> int:
         """Write ``frames`` (in the given order) as the next commit, then mark it visible.
 

@@ -75,3 +75,13 @@ def test_upload_in_two_steps_matches(spark, folder, tmp_path):
         )
 
     assert state(store) == state(whole)
+
+
+def test_compaction_keeps_the_state(spark, folder, tmp_path, uninterrupted):
+    store = open_store(spark, folder, str(tmp_path / "store"))
+    load_feeds(store, S.room_records(spark, folder), S.student_records(spark, folder))
+    store.compact()
+    assert _state(store) == uninterrupted
+    reopened = open_store(spark, folder, store.path)
+    assert _state(reopened) == uninterrupted
+    assert load_feeds(reopened, S.room_records(spark, folder), S.student_records(spark, folder)) is None
