@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.jobs.loads import open_store
 from lodgeflow.plans.reports import report_frames
@@ -66,3 +67,19 @@ def load_and_export_json(spark: SparkSession, folder: str) -> DataFrame:
 def load_and_export_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Load uploaded files and write the reports as one XML document."""
     return load_and_export(spark, folder, "xml")
+
+
+def upload_reject_reasons(store: Store, files: DataFrame) -> DataFrame:
+    """Per upload run, file kind and reason, how many elements (or whole unparsable files) were skipped."""
+    runs = files.select("file_id", "upload_run")
+    return (
+        store.table("upload_rejects")
+        .join(runs, "file_id", "inner")
+        .groupBy("upload_run", "kind", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def upload_reject_reasons_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload run, file kind and reason, the number of skipped elements of the folder's uploads."""
+    return upload_reject_reasons(uploaded_store(spark, folder), S.upload_files(spark, folder))

@@ -84,3 +84,15 @@ def test_parse_array(body, problem, count):
 def test_numbers_keep_their_text():
     _, els = parse_array('[{"id": 7, "room": 1.50, "name": null, "sex": "f"}]')
     assert els == [(True, "7", None, None, "f", "1.50")]
+
+
+def test_reject_reasons_by_run(spark, uploaded):
+    folder, store, (_, _, rejects, _) = uploaded
+    run_of = {r["file_id"]: r["upload_run"] for r in _records(folder, "upload_files")}
+    kind_of = {r["file_id"]: r["kind"] for r in _records(folder, "upload_files")}
+    want = {}
+    for (file_id, _), reason in rejects.items():
+        key = (run_of[file_id], kind_of[file_id], reason)
+        want[key] = want.get(key, 0) + 1
+    got = {(r.upload_run, r.kind, r.reason): r.rows for r in U.upload_reject_reasons(store, S.upload_files(spark, folder)).collect()}
+    assert got == want
