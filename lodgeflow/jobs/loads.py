@@ -116,7 +116,7 @@ def integrity_violations(rooms: DataFrame, students: DataFrame) -> DataFrame:
     keyed = rooms.where(F.col("name").isNotNull()).withColumn("k", name_key(F.col("name")))
     shared = keyed.groupBy("k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     student_ids = students.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    known = rooms.select(F.col("id").alias("room")).distinct()
+    known = rooms.select(F.col("id").alias("room"))
     parts = [
         rule(rooms, "rooms", "null_field", F.col("id").isNull() | F.col("name").isNull()),
         rule(room_ids, "rooms", "duplicate_id", F.lit(True)),

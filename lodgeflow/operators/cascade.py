@@ -25,7 +25,8 @@ def cascade_delete(rooms: DataFrame, students: DataFrame, room_ids: DataFrame) -
 
     Returns the removed rows as ``(source, id, room)`` and the remaining tables.
     """
-    targets = room_ids.select(F.col("room_id").cast("int").alias("id")).where(F.col("id").isNotNull()).distinct()
+    # semi and anti joins ignore repeated keys, so requests need no deduplication
+    targets = room_ids.select(F.col("room_id").cast("int").alias("id")).where(F.col("id").isNotNull())
     removed_rooms = rooms.join(targets, "id", "left_semi")
     gone = removed_rooms.select(F.col("id").alias("room"))
     removed_students = students.join(gone, "room", "left_semi")

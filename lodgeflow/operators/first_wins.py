@@ -53,14 +53,15 @@ def first_wins_two_keys(
 
     ``row_id`` must be unique; ``order`` must be a total order (include the
     row id as the last column when needed). ``blocked_a`` / ``blocked_b`` hold
-    keys that are taken from the start (one column each, named like the key).
+    keys that are taken from the start (one column each, named like the key;
+    repeats are harmless, the anti-joins ignore them).
     Rows with a NULL key are never accepted.
     """
     pending = rows.where(F.col(key_a).isNotNull() & F.col(key_b).isNotNull())
     if blocked_a is not None:
-        pending = pending.join(blocked_a.select(key_a).distinct(), key_a, "left_anti")
+        pending = pending.join(blocked_a.select(key_a), key_a, "left_anti")
     if blocked_b is not None:
-        pending = pending.join(blocked_b.select(key_b).distinct(), key_b, "left_anti")
+        pending = pending.join(blocked_b.select(key_b), key_b, "left_anti")
     pending = _checkpoint(pending)
     ordering = F.struct(*order, row_id) if row_id not in order else F.struct(*order)
 

@@ -51,7 +51,7 @@ def skip_existing_keys(
     rooms: DataFrame, students: DataFrame, kept_rooms: DataFrame, kept_students: DataFrame
 ) -> DataFrame:
     """Feed records whose key is already stored: ``(source, seq, matched)``."""
-    stored_students = kept_students.select(F.col("id").cast("int").alias("id")).distinct()
+    stored_students = kept_students.select(F.col("id").cast("int").alias("id"))
     student_hits = students.where(F.col("id").isNotNull()).join(stored_students, "id", "left_semi").select(
         F.lit("students").alias("source"), "seq", F.lit("id").alias("matched")
     )

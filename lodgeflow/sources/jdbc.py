@@ -86,7 +86,7 @@ def append_new(
     existing = spark.read.jdbc(url, table, properties=properties).select(*keys)
     fresh = frame
     for key in keys:
-        fresh = fresh.join(existing.select(key).distinct(), key, "left_anti")
+        fresh = fresh.join(existing.select(key), key, "left_anti")
     fresh.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=properties)
 
 
