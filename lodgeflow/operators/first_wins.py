@@ -62,21 +62,22 @@ def first_wins_two_keys(
         pending = pending.join(blocked_a.select(key_a), key_a, "left_anti")
     if blocked_b is not None:
         pending = pending.join(blocked_b.select(key_b), key_b, "left_anti")
-    pending = _checkpoint(pending)
+    candidates = pending = _checkpoint(pending)
     ordering = F.struct(*order, row_id) if row_id not in order else F.struct(*order)
 
     rounds: list[DataFrame] = []
     while not pending.isEmpty():
-        lowest_a = pending.groupBy(key_a).agg(F.min(ordering).alias("_o")).select(F.col(f"_o.{row_id}").alias(row_id))
-        lowest_b = pending.groupBy(key_b).agg(F.min(ordering).alias("_o")).select(F.col(f"_o.{row_id}").alias(row_id))
-        winner_ids = lowest_a.join(lowest_b, row_id, "inner")
-        # winners are recomputed from this round's (written) pending rows when used again
-        winners = pending.join(winner_ids, row_id, "left_semi")
-        rounds.append(winners)
+        lowest_a = pending.groupBy(key_a).agg(F.min(ordering).alias("_o")).select(F.col(f"_o.{row_id}").alias(row_id), key_a)
+        lowest_b = pending.groupBy(key_b).agg(F.min(ordering).alias("_o")).select(F.col(f"_o.{row_id}").alias(row_id), key_b)
+        # the lowest row of both its keys wins; the join hands over its id and both keys
+        winners = _checkpoint(lowest_a.join(lowest_b, row_id, "inner"))
+        rounds.append(winners.select(row_id))
         pending = _checkpoint(
             pending.join(winners.select(key_a), key_a, "left_anti").join(winners.select(key_b), key_b, "left_anti")
         )
-    accepted = rows.where(F.lit(False))
-    for winners in rounds:
-        accepted = accepted.unionByName(winners)
-    return accepted
+    if not rounds:
+        return candidates.where(F.lit(False))
+    won = rounds[0]
+    for ids in rounds[1:]:
+        won = won.unionByName(ids)
+    return candidates.join(won, row_id, "left_semi")
