@@ -11,11 +11,14 @@ from lodgeflow.sources import tables as S
 from lodgeflow.streaming.feeds import feed_stream, room_occupancy, start_stream_load, stream_store
 
 
-def streamed_store(spark: SparkSession, folder: str, path: str | None = None) -> Store:
+def streamed_store(
+    spark: SparkSession, folder: str, path: str | None = None, max_files_per_trigger: int | None = None
+) -> Store:
     """A store created from the folder's stored tables after streaming both feeds until exhausted."""
     store = stream_store(spark, path or fresh_dir(spark, "stream-store"))
     store.create(S.kept_rooms(spark, folder), S.kept_students(spark, folder))
-    query = start_stream_load(store, feed_stream(spark, folder), checkpoint_location=f"{store.path}/_stream")
+    feeds = feed_stream(spark, folder, max_files_per_trigger)
+    query = start_stream_load(store, feeds, checkpoint_location=f"{store.path}/_stream")
     query.awaitTermination()
     return store
 

@@ -61,10 +61,14 @@ def stream_store(spark: SparkSession, path: str) -> Store:
 
 
 def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both feeds of ``folder`` as one stream of ``(source, seq, batch_id, received_at, <fields as text>)``."""
+    """Both feeds of ``folder`` as one stream of ``(source, seq, batch_id, received_at, <fields as text>)``.
+
+    Every Parquet file named ``room_records*`` or ``student_records*`` in the
+    folder is part of its feed; new files are picked up as they appear.
+    """
 
     def one(name: str, source: str) -> DataFrame:
-        schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+        schema = spark.read.parquet(f"{folder}/{name}*.parquet").schema
         reader = spark.readStream.schema(schema).option("basePath", folder)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -9,7 +9,7 @@ from conftest import data_dir
 from lodgeflow.jobs import streams as ST
 from lodgeflow.plans import reports as R
 from lodgeflow.streaming.feeds import apply_micro_batch, room_occupancy
-from sequential_model import sequential_stream
+from sequential_model import sequential_stream, windowed_stream
 
 
 def _records(folder, name):
@@ -17,6 +17,10 @@ def _records(folder, name):
     return [{k: (None if v is None or (isinstance(v, float) and pd.isna(v)) else v) for k, v in r.items()} for r in frame.to_dict("records")]
 
 
+def _records_of(frame):
+    return [{k: (None if v is None or (isinstance(v, float) and pd.isna(v)) else v) for k, v in r.items()} for r in frame.to_dict("records")]
+
+
 def _ts(v):
     return None if v is None else pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
 
@@ -78,3 +82,43 @@ def test_redelivered_records_are_applied_once(spark, streamed):
     )
     apply_micro_batch(store, rooms.unionByName(students), 1000)
     assert (store.rooms().count(), store.students().count(), store.rejects().count()) == before
+
+
+def test_stream_over_several_micro_batches(spark, tmp_path):
+    """Feeds split into three arrival windows (files built here), one file per trigger."""
+    import time
+
+    folder = data_dir("sf0.01")
+    rooms = pd.read_parquet(f"{folder}/room_records.parquet")
+    students = pd.read_parquet(f"{folder}/student_records.parquet")
+    cuts = students["received_at"].quantile([1 / 3, 2 / 3]).tolist()
+
+    def window(frame, i):
+        lo = cuts[i - 1] if i > 0 else None
+        hi = cuts[i] if i < 2 else None
+        keep = pd.Series(True, index=frame.index)
+        if lo is not None:
+            keep &= frame["received_at"] > lo
+        if hi is not None:
+            keep &= frame["received_at"] <= hi
+        return frame[keep]
+
+    feeds = tmp_path / "feeds"
+    feeds.mkdir()
+    for name in ("kept_rooms", "kept_students"):
+        pd.read_parquet(f"{folder}/{name}.parquet").to_parquet(feeds / f"{name}.parquet")
+    windows = []
+    for i in range(3):
+        r, s = window(rooms, i), window(students, i)
+        r.to_parquet(feeds / f"room_records-{i}.parquet")
+        s.to_parquet(feeds / f"student_records-{i}.parquet")
+        windows.append((_records_of(r), _records_of(s)))
+        time.sleep(1.1)  # distinct modification times keep the files in window order
+    store = ST.streamed_store(spark, str(feeds), str(tmp_path / "store"), max_files_per_trigger=1)
+    assert len([k for k in store.committed_kinds() if k.startswith("stream:")]) == 3
+    want_rooms, want_students, want_rejects = windowed_stream(
+        _records(folder, "kept_rooms"), _records(folder, "kept_students"), windows
+    )
+    assert {(r.id, r.name) for r in store.rooms().collect()} == set(want_rooms.items())
+    assert {r.id for r in store.students().collect()} == set(want_students)
+    assert {(r.source, r.seq): r.reason for r in store.rejects().collect()} == want_rejects
