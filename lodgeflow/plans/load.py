@@ -1,8 +1,8 @@
 """Constraint-checked loading of the room and student feeds onto the stored tables.
 
 Semantics. Runs (``batch_id``) load in ascending order, a run's rooms before
-its students, rows of a run by ``seq``; copies sharing a ``seq`` count once.
-Copies of a student record (same ``seq``) are decided alike and reported once.
+its students, rows of a run by ``seq``; copies sharing a ``seq`` count once
+(student copies are decided alike and reported once).
 A run holding any invalid room value stores none of its rooms and none of its
 students; a run holding an invalid student value stores none of its
 students. Otherwise a row is skipped when a field is NULL, when (students)
@@ -22,6 +22,9 @@ pending runs are decided in one pass:
 * students keep the lowest eligible row per id (an aggregate with map-side
   partial step, so a hot id or room is collapsed before the shuffle).
 
+Accepted rooms and students are written straight into the store's commit and
+reused from there, which also cuts the plan's lineage.
+
 Every row that is not stored gets the first reason that applies:
 ``invalid_value``, ``batch_rejected``, ``null_field``, ``unknown_room``
 (students), ``id_taken``, ``name_taken`` (rooms).
