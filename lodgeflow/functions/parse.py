@@ -85,8 +85,10 @@ def parse_student_name(text: Column) -> Parsed:
 
 
 def invalid_list(flags: list[tuple[str, Column]]) -> Column:
-    """The names of the failing fields, in the given order (empty when none)."""
-    return F.filter(
-        F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]),
-        lambda x: x.isNotNull(),
-    )
+    """The names of the failing fields, in the given order (empty when none).
+
+    Built by concatenating one-element arrays, which stays inside generated
+    code (a higher-order ``filter`` would not).
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(flag, F.array(F.lit(name))).otherwise(empty) for name, flag in flags])
