@@ -185,3 +185,29 @@ def occupancy_by_run(store: Store) -> DataFrame:
         F.col("added").cast("long").alias("students_added"),
         F.sum("added").over(running).cast("long").alias("students_total"),
     )
+
+
+def room_history(store: Store) -> DataFrame:
+    """Per stored room: the run that stored it, the runs that added its students, and its total.
+
+    Students are reduced to one set of runs per room with a map-side partial
+    step, so a room holding most students still yields one small row.
+    Rooms and students present when the store was created have run NULL.
+    """
+    per_room = (
+        store.students()
+        .groupBy("room")
+        .agg(F.sort_array(F.collect_set("load_batch")).alias("student_runs"), F.count(F.lit(1)).alias("n"))
+    )
+    rooms = store.rooms().select(F.col("id").alias("room_id"), F.col("load_batch").alias("stored_in_run"))
+    return rooms.join(per_room, F.col("room_id") == F.col("room"), "left").select(
+        "room_id",
+        "stored_in_run",
+        F.coalesce(F.col("student_runs"), F.array().cast("array<bigint>")).alias("student_runs"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("students_total"),
+    )
+
+
+def stored_room_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For every room stored after loading the feeds: the run that stored it and the runs that filled it."""
+    return room_history(loaded_store(spark, folder))

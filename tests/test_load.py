@@ -121,3 +121,16 @@ def test_occupancy_by_run_matches_model(loaded):
         totals[(room, batch)] = (added[(room, batch)], running[room])
     got = {(r.room_id, r.batch_id): (r.students_added, r.students_total) for r in L.occupancy_by_run(store).collect()}
     assert got == totals
+
+
+def test_room_history_matches_model(loaded):
+    _, store, (rooms, students, _, _) = loaded
+    runs, totals = {}, {}
+    for s in students.values():
+        room = int(s["room"])
+        totals[room] = totals.get(room, 0) + 1
+        if s["load_batch"] is not None:
+            runs.setdefault(room, set()).add(s["load_batch"])
+    want = {i: (b, sorted(runs.get(i, ())), totals.get(i, 0)) for i, (_, b) in rooms.items()}
+    got = {r.room_id: (r.stored_in_run, list(r.student_runs), r.students_total) for r in L.room_history(store).collect()}
+    assert got == want
