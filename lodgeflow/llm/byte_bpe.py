@@ -16,13 +16,14 @@ import struct
 
 import numpy as np
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from lodgeflow.llm.texts import map_texts, text_rows
 
 #: How texts are split into pieces before merging; it belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 CACHED_CHARS = 64
 
 
@@ -136,15 +137,24 @@ class Encoder(dict):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _encoder(name: str, ranks: Broadcast) -> Encoder:
+    """The worker's encoder of this vocabulary; it outlives the task, and so do the pieces it remembers."""
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[name] = Encoder(ranks.value)
+    return _ENCODERS[name]
+
+
 def _each_text(docs: DataFrame, ranks: dict[bytes, int], derive, schema: str) -> DataFrame:
     """Apply ``derive(encoder, texts)`` on the executors; the ranks travel once to each."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    made: dict[str, Encoder] = {}
+    name = hashlib.sha256(b"".join(sorted(ranks, key=ranks.get))).hexdigest()
 
     def run(texts: list[str]) -> dict:
-        if "encoder" not in made:
-            made["encoder"] = Encoder(shared.value)
-        return derive(made["encoder"], texts)
+        return derive(_encoder(name, shared), texts)
 
     return map_texts(text_rows(docs), run, schema)
 
