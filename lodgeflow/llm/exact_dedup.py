@@ -51,7 +51,8 @@ def golomb_decode(coded: bytes) -> np.ndarray:
     bits = np.unpackbits(np.frombuffer(coded[len(coded) - tail :], np.uint8), count=count * width)
     gaps = np.diff(ends, prepend=-1).astype(np.uint64) - np.uint64(1) << np.uint64(width)
     gaps += (bits.reshape(count, width).astype(np.uint64) << np.arange(width, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-    return np.concatenate(([0], np.cumsum(gaps, dtype=np.uint64))).astype(np.uint64) + np.uint64(int.from_bytes(coded[:8], "little"))
+    first = np.array([int.from_bytes(coded[:8], "little")], np.uint64)
+    return np.cumsum(np.concatenate((first, gaps)), dtype=np.uint64)
 
 
 def text_prints(docs: DataFrame) -> DataFrame:

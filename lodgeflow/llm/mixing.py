@@ -127,7 +127,8 @@ def mix_rates(
     size = max([float(total or 0), *(least * h / w for h, w in zip(have, wanted) if h and w)])
     rate = fit_rates(members, [w * size for w in wanted], least, most)
     shares = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
-    return members.select("doc_id", "tokens", shares.alias("shares"), rate.alias("rate"))
+    rated = members.withColumn("rate", rate)  # before `shares` becomes a map
+    return rated.select("doc_id", "tokens", shares.alias("shares"), "rate")
 
 
 def repeat_documents(docs: DataFrame, rates: DataFrame) -> DataFrame:

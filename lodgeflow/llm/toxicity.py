@@ -182,7 +182,11 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> tuple
     """
     letters, starts, text_of = letters_and_words(texts)
     words = distinct_words(letters, starts)
-    learn = np.arange(len(texts)) % 3 != 0
+    rng = np.random.default_rng(5)
+    learn = np.ones(len(texts), bool)
+    for flag in (0, 1):
+        same = np.flatnonzero(toxic == flag)
+        learn[rng.permutation(same)[: len(same) // 3]] = False
     kinds, number = np.unique(np.array(words, object), return_inverse=True)
     # Counted once after each different word, so that copies of a text add nothing.
     after = number.astype(np.int64) * len(kinds) + np.roll(number, 1)
@@ -194,10 +198,8 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> tuple
     excess = np.where(bad > 5 * ratio * good, bad, 0)
     plenty = max(STRONG_LEAST, STRONG_SHARE * toxic[learn].sum())
 
-    rng = np.random.default_rng(5)
     common = np.flatnonzero((good > 0) & (excess <= plenty))
     marks = np.concatenate([np.argsort(-excess)[: LANDMARKS // 2], rng.permutation(common)[: LANDMARKS // 2]])
-    landmarks = Landmarks([kinds[i] for i in np.unique(marks)])
 
     strong = np.flatnonzero(excess > plenty)
     worst = np.full(len(texts), -1)
@@ -209,10 +211,14 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> tuple
         chosen = np.concatenate([positive, hard, plain])
         signs = np.repeat([1.0, -1.0], [len(positive), len(hard) + len(plain)])
         weights = np.where(signs > 0, 1 / max(1, len(positive)), 1 / max(1, len(hard) + len(plain)))
+        landmarks = Landmarks([kinds[i] for i in np.unique(marks)])
         machine = train_machine(landmarks.features([kinds[i] for i in chosen]), signs, weights * len(chosen))
         table = landmarks.table(machine[:-1])
         values, which = worst_words(texts, table)
         worst = np.where(which >= 0, number[which], -1)
+        # Clean words that still look toxic become landmarks too, so that the next machine can tell them apart.
+        clean = np.flatnonzero(learn & (toxic == 0) & (which >= 0))
+        marks = np.union1d(marks, worst[clean[np.argsort(-values[clean])]][: LANDMARKS // 2])
     weights = np.where(toxic == 1, 1.0, clean_weight)
     return table, *calibrate(values[~learn], toxic[~learn], weights[~learn])
 
