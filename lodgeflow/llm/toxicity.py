@@ -25,7 +25,7 @@ FIT_DOCS = 2500
 FIT_CHARS = 10_000
 LANDMARKS = 300
 #: Different words that a word taken for toxic from the start follows, as a share of the toxic texts, and at least.
-STRONG_SHARE, STRONG_LEAST = 0.015, 5
+STRONG_SHARE, STRONG_LEAST = 0.015, 10
 DECAY = 0.5
 LETTERS = 64
 #: Score of a text without words.
