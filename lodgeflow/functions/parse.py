@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from lodgeflow.schema import ROOM_NAME_MAX, SEXES, STUDENT_NAME_MAX
 
 # Decimal integer text: optional sign, digits only (leading zeros allowed), no spaces.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # YYYY-MM-DD, optionally followed by T or one space and HH:MM:SS with an
 # optional fraction of 1 to 6 digits.
-BIRTHDAY_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?)?$"
+BIRTHDAY_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?)?\z"
 
 
 class Parsed(NamedTuple):

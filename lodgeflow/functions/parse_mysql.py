@@ -17,7 +17,7 @@ accepts more, and converts it:
 * VARCHAR(n): longer text is accepted only when the excess is spaces, which
   are cut off.
 
-Empty text fails everywhere, as it does on the server.
+Empty text fails everywhere but in names, as on the server.
 """
 
 from __future__ import annotations
@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.parse import Parsed, _failed
 
 # Decimal or exponent number text, after trimming.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Date and optional time with any punctuation delimiters.
 DELIMITED_DATETIME = (
     r"^([0-9]{2}|[0-9]{4})[[:punct:]]([0-9]{1,2})[[:punct:]]([0-9]{1,2})"
-    r"(?:(?:T|\s+)([0-9]{1,2})[[:punct:]]([0-9]{1,2})[[:punct:]]([0-9]{1,2})(?:\.([0-9]{1,6}))?)?$"
+    r"(?:(?:T|\s+)([0-9]{1,2})[[:punct:]]([0-9]{1,2})(?:[[:punct:]]([0-9]{1,2})(?:\.([0-9]{1,6}))?)?)?\z"
 )
 # Compact forms: YYYYMMDD or YYMMDD, optionally followed by HHMMSS and a fraction.
-COMPACT_DATETIME = r"^([0-9]{8}|[0-9]{6})(?:([0-9]{6})(?:\.([0-9]{1,6}))?)?$"
+COMPACT_DATETIME = r"^([0-9]{8}|[0-9]{6})(?:T?([0-9]{6})(?:\.([0-9]{1,6}))?)?\z"
 
 # Java regular expressions name POSIX classes \p{Punct}.
 _DELIMITED = DELIMITED_DATETIME.replace("[[:punct:]]", r"\p{Punct}")
@@ -44,7 +44,7 @@ _DELIMITED = DELIMITED_DATETIME.replace("[[:punct:]]", r"\p{Punct}")
 
 def lenient_int32(text: Column) -> Parsed:
     t = F.trim(text)
-    exact = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    exact = F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
     rounded = F.when(
         t.rlike(NUMBER_TEXT),
         F.round(t.try_cast("decimal(38,10)"), 0).try_cast("int"),
@@ -101,5 +101,5 @@ def lenient_varchar(text: Column, max_length: int) -> Parsed:
     """Text up to ``max_length``; longer text only when the excess is spaces, which are cut."""
     fits = F.length(text) <= max_length
     only_spaces = F.length(F.rtrim(text)) <= max_length
-    value = F.when(text == "", F.lit(None)).when(fits, text).when(only_spaces, F.substring(text, 1, max_length))
+    value = F.when(fits, text).when(only_spaces, F.substring(text, 1, max_length))
     return Parsed(value, _failed(text, value))

@@ -27,8 +27,8 @@ from lodgeflow.schema import ROOM_NAME_MAX, STUDENT_NAME_MAX
 
 
 def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per ``seq`` (rows sharing a seq are copies)."""
-    return records.select(*columns).dropDuplicates(["seq"])
+    """One row per ``seq``: rows sharing a seq are copies, equal in every column."""
+    return records.select(*columns).dropDuplicates()
 
 
 def coerce_room_records(records: DataFrame, keep: tuple[str, ...] = (), dialect: str = "strict") -> DataFrame:

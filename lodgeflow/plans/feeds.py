@@ -86,29 +86,13 @@ def room_name_collisions(kept_rooms: DataFrame, rooms_feed: DataFrame) -> DataFr
     return keyed.join(groups, "name_key", "inner").select("name", "group_first", F.col("spellings").cast("long"))
 
 
-def approx_distinct_students_per_room(
-    students: DataFrame, relative_error: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct student ids the feed names per room: a sketch for large rooms, exact for small ones.
-
-    A HyperLogLog++ sketch per room (merged map-side) estimates every room
-    in one pass. Its error is relative only for large counts: in a small
-    room a single register collision is already several percent. Rooms
-    estimated below ``exact_below`` are therefore counted exactly, by
-    deduplicating (room, id) pairs map-side and counting per room; those
-    groups are small by construction, so a hot room never reaches this path.
+def approx_distinct_students_per_room(students: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Distinct student ids the feed names per room, estimated by one mergeable sketch per room.
+
+    Sketches are built and merged before the shuffle, so a room that most rows
+    name costs no more than any other. ``lg_registers`` sets their size (2**14
+    registers keep the error well under 2 %).
     """
-    named = students.where(F.col("id").isNotNull() & F.col("room").isNotNull()).select("room", "id")
-    estimate = named.groupBy("room").agg(
-        F.approx_count_distinct("id", rsd=relative_error).cast("long").alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") < exact_below).select("room")
-    exact = (
-        named.join(small, "room", "left_semi")
-        .dropDuplicates(["room", "id"])
-        .groupBy("room")
-        .agg(F.count(F.lit(1)).cast("long").alias("exact"))
-    )
-    return estimate.join(exact, "room", "left").select(
-        "room", F.coalesce(F.col("exact"), F.col("estimate")).alias("distinct_ids")
-    )
+    named = students.where(F.col("id").isNotNull() & F.col("room").isNotNull())
+    sketch = F.hll_sketch_agg("id", lg_registers)
+    return named.groupBy("room").agg(F.hll_sketch_estimate(sketch).cast("long").alias("distinct_ids"))

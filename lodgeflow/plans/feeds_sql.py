@@ -70,10 +70,3 @@ WITH names AS (
 SELECT keyed.name, groups.group_first, CAST(groups.spellings AS BIGINT) AS spellings
 FROM keyed JOIN groups USING (k)
 """
-
-APPROX_DISTINCT_EXACT = f"""
-WITH sc AS ({_STUDENTS}
-)
-SELECT room, CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids
-FROM sc WHERE id IS NOT NULL AND room IS NOT NULL GROUP BY room
-"""

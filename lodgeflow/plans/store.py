@@ -94,6 +94,12 @@ TABLES = {
 }
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Let a path that does not exist yet pass; anything else means the store cannot be read."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class Store:
     """Stored room and student tables at ``path`` with their load log."""
 
@@ -113,7 +119,8 @@ class Store:
                 (r["commit"], r["kind"], tuple(r["tables"] or ()))
                 for r in marks.select("commit", "kind", "tables").collect()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             self._marks = []
 
     def _commit_marks(self) -> list[tuple[int, str, tuple[str, ...]]]:
@@ -141,7 +148,8 @@ class Store:
             done = [n for n in done if n >= max(compacted)]
         try:
             frame = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             frame = self.spark.createDataFrame([], schema)
         return frame.where(F.col("commit").isin(done) if done else F.lit(False)).drop("commit")
 

@@ -42,7 +42,10 @@ def json_row(columns: tuple[str, ...]) -> Column:
 
 
 def xml_escape(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, "&", "&amp;"), "<", "&lt;"), ">", "&gt;")
+    """Text for an element; line breaks are written as references, so a row stays on its line."""
+    for plain, written in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\n", "&#10;"), ("\r", "&#13;")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
 
 
 def xml_children(columns: tuple[str, ...]) -> Column:
@@ -266,7 +269,7 @@ def read_xml_datasets(spark: SparkSession, path: str, names=REPORT_NAMES) -> Dat
     out = None
     for name in names:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in REPORTS[name]])
-        part = spark.read.format("xml").option("rowTag", "data").schema(schema).load(f"{path}/{name}")
+        part = spark.read.format("xml").option("rowTag", "data").option("ignoreSurroundingSpaces", False).schema(schema).load(f"{path}/{name}")
         part = part.select(
             F.lit(name).alias("report"),
             *[(F.col(c) if c in REPORTS[name] else F.lit(None).cast("string")).alias(c) for c, _ in BUNDLE_COLUMNS],

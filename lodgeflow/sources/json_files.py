@@ -17,6 +17,7 @@ non-object). ``[]`` is well formed and has no elements.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -42,6 +43,10 @@ PARSED = T.StructType(
 )
 
 
+# Half of a surrogate pair, which JSON can escape but no text can hold.
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(name: str):
     raise ValueError(f"not strict JSON: {name}")
 
@@ -49,11 +54,11 @@ def _reject_constant(name: str):
 def _as_text(value) -> str | None:
     if value is None:
         return None
-    if isinstance(value, str):
-        return value  # numbers arrive here as their source text too
+    if isinstance(value, str):  # numbers arrive here as their source text too
+        return LONE_SURROGATE.sub("\ufffd", value)
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return LONE_SURROGATE.sub("\ufffd", json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 def parse_array(body: str | None) -> tuple[str | None, list | None]:

@@ -84,9 +84,13 @@ def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return one("room_records", "rooms").unionByName(one("student_records", "students"))
 
 
-def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
-    """Decide one micro-batch in arrival order against the store and commit it as one unit."""
-    tag = f"stream:{epoch}"
+def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "") -> None:
+    """Decide one micro-batch in arrival order against the store and commit it as one unit.
+
+    ``query`` names the streaming query: epochs start anew with every new
+    checkpoint, so only the same epoch of the same query is a replay.
+    """
+    tag = f"stream:{query}:{epoch}"
     if tag in store.committed_kinds():
         return
     fresh = batch.dropDuplicates(["source", "seq"])
@@ -156,9 +160,12 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int) -> None:
 
 def start_stream_load(store: Store, feeds: DataFrame, checkpoint_location: str, trigger: dict | None = None):
     """Start the continuous load; ``trigger`` defaults to processing what is available, then stopping."""
-    writer = feeds.writeStream.foreachBatch(lambda batch, epoch: apply_micro_batch(store, batch, epoch)).option(
-        "checkpointLocation", checkpoint_location
-    )
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_micro_batch(store, batch, epoch, query or checkpoint_location)
+
+    writer = feeds.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 

@@ -82,7 +82,7 @@ def test_lenient_datetime(spark):
 
 def test_lenient_varchar(spark):
     assert _convert(spark, lambda c: M.lenient_varchar(c, 4), ["abcd", "abcd  ", "abcde", ""]) == [
-        ("abcd", False), ("abcd", False), (None, True), (None, True)
+        ("abcd", False), ("abcd", False), (None, True), ("", False)
     ]
 
 

@@ -63,13 +63,45 @@ def test_occupancy_matches_report(streamed):
 def test_replayed_epoch_is_skipped(spark, streamed):
     folder, store, _ = streamed
     before = (store.rooms().count(), store.students().count(), store.committed())
+    replayed = next(kind for kind in store.committed_kinds() if kind.startswith("stream:")).split(":")[1]
     feed = spark.read.parquet(f"{folder}/room_records.parquet")
     apply_micro_batch(store, feed.selectExpr("'rooms' AS source", "seq", "batch_id", "received_at", "id", "name",
                                              "CAST(NULL AS STRING) AS birthday", "CAST(NULL AS STRING) AS sex",
-                                             "CAST(NULL AS STRING) AS room"), 0)
+                                             "CAST(NULL AS STRING) AS room"), 0, replayed)
     assert (store.rooms().count(), store.students().count(), store.committed()) == before
 
 
+def test_epochs_of_a_new_query_are_not_replays(spark, tmp_path):
+    """A new checkpoint starts at epoch 0 again; its records must still be stored or rejected."""
+    from lodgeflow.streaming.feeds import stream_store
+
+    store = stream_store(spark, str(tmp_path / "store"))
+    store.create(
+        spark.createDataFrame([(1, "Hall")], "id int, name string"),
+        spark.createDataFrame([], "id int, name string, birthday timestamp_ntz, sex string, room int"),
+    )
+    schema = (
+        "source string, seq long, batch_id long, received_at timestamp, id string, name string, "
+        "birthday string, sex string, room string"
+    )
+    for query, number in (("first", 2), ("second", 3)):
+        row = ("rooms", number, number, None, str(number), f"Room {number}", None, None, None)
+        apply_micro_batch(store, spark.createDataFrame([row], schema), 0, query)
+    assert sorted(r.id for r in store.rooms().collect()) == [1, 2, 3]
+
+
+def test_an_unreadable_store_is_not_an_empty_one(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from lodgeflow.plans.store import Store
+
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "part-0.parquet").write_text("no Parquet: made up for the test")
+    with pytest.raises(Exception) as error:
+        Store(spark, str(tmp_path)).exists()
+    assert not isinstance(error.value, AnalysisException) or error.value.getCondition() != "PATH_NOT_FOUND"
+
+
 def test_redelivered_records_are_applied_once(spark, streamed):
     folder, store, _ = streamed
     before = (store.rooms().count(), store.students().count(), store.rejects().count())
