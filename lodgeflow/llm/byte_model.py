@@ -128,7 +128,7 @@ def code_lengths(counts: DataFrame, order: int) -> DataFrame:
     scored = counts.select(
         "code", *(F.lit(0.0).alias(c) for c in ("value", "spread", "fresh")), F.lit(False).alias("found"), F.lit(False).alias("entered")
     )
-    scored = scored.withColumn("left", F.lit(SYMBOLS))
+    scored, settled = scored.withColumn("left", F.lit(SYMBOLS)), []
     for size, level in zip(range(order, -1, -1), levels):
         context = F.shiftright("code", 8)
         seen = level.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
@@ -151,7 +151,7 @@ def code_lengths(counts: DataFrame, order: int) -> DataFrame:
         fresh = F.when(F.col("entered"), F.col("fresh")).otherwise(F.col("kinds") / 2)
         open_here = ~F.col("found") & F.col("total").isNotNull() & (fresh > 0)
         step = F.log10(F.coalesce(F.col("n") - 0.5, fresh) / spread)
-        scored = scored.select(
+        level_done = scored.select(
             "code",
             (F.col("value") + F.when(open_here, step).otherwise(0.0)).alias("value"),
             F.coalesce("rest", F.lit(0)).cast("double").alias("spread"),
@@ -160,7 +160,14 @@ def code_lengths(counts: DataFrame, order: int) -> DataFrame:
             F.col("total").isNotNull().alias("entered"),
             (F.lit(SYMBOLS) - F.coalesce("kinds", F.lit(0))).alias("left"),
         )
-    return scored.select("code", (F.col("value") - F.when(F.col("found"), 0.0).otherwise(F.log10("left"))).alias("value"))
+        # Most sequences are settled by the longest context; only the others go on.
+        level_done = materialize(level_done, "code-level")
+        settled.append(level_done.where("found").select("code", "value"))
+        scored = level_done.where("not found")
+    out = scored.select("code", (F.col("value") - F.log10("left")).alias("value"))
+    for level in settled:
+        out = out.unionByName(level)
+    return out
 
 
 def score_texts(docs: DataFrame, train: Column, order: int = 5) -> DataFrame:
