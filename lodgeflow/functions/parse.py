@@ -2,7 +2,7 @@
 
 Every conversion returns a pair of columns: the converted value (NULL when
 the text is NULL or fails) and a flag that is true only when non-NULL text
-fails. Empty text always fails. All checks are regular expressions and
+fails. Empty text fails, but for room names that are only converted. All checks are regular expressions and
 built-in casts, so they stay inside whole-stage code generation.
 """
 
@@ -77,6 +77,12 @@ def parse_name(text: Column, max_length: int) -> Parsed:
 
 
 def parse_room_name(text: Column) -> Parsed:
+    """The name as given, flagged when too long."""
+    return Parsed(text, F.coalesce(F.length(text) > ROOM_NAME_MAX, F.lit(False)))
+
+
+def parse_stored_room_name(text: Column) -> Parsed:
+    """A name for the stored rooms, which refuse empty ones."""
     return parse_name(text, ROOM_NAME_MAX)
 
 

@@ -36,9 +36,18 @@ def loaded_store(spark: SparkSession, folder: str, path: str | None = None, dial
     return store
 
 
+def rooms_only_store(spark: SparkSession, folder: str) -> Store:
+    """A store after loading the room feed alone: which rooms are stored depends on no student."""
+    none = F.lit(False)
+    store = Store(spark, fresh_dir(spark, "store"))
+    store.create(S.kept_rooms(spark, folder), S.kept_students(spark, folder).where(none))
+    load_feeds(store, S.room_records(spark, folder), S.student_records(spark, folder).where(none))
+    return store
+
+
 def load_rooms(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rooms after loading the feeds."""
-    return loaded_store(spark, folder).rooms().select("id", "name")
+    """Stored rooms after loading the room feed."""
+    return rooms_only_store(spark, folder).rooms().select("id", "name")
 
 
 def load_students(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +73,7 @@ def load_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_students(spark: SparkSession, folder: str) -> DataFrame:
     """Student feed rows whose room no load ever stores."""
-    store = loaded_store(spark, folder)
+    store = rooms_only_store(spark, folder)
     students = coerce_student_records(S.student_records(spark, folder))
     stored = store.rooms().select(F.col("id").alias("room"))
     return students.where(F.col("room").isNotNull()).join(stored, "room", "left_anti").select("seq", "batch_id", "room")
@@ -188,23 +197,19 @@ def occupancy_by_run(store: Store) -> DataFrame:
 
 
 def room_history(store: Store) -> DataFrame:
-    """Per stored room: the run that stored it, the runs that added its students, and its total.
+    """Per stored room and run that added students to it: the run that stored the room, students added, total so far.
 
-    Students are reduced to one set of runs per room with a map-side partial
-    step, so a room holding most students still yields one small row.
-    Rooms and students present when the store was created have run NULL.
+    A room without students has one row with neither run nor students. Rooms
+    and students present when the store was created have run NULL.
     """
-    per_room = (
-        store.students()
-        .groupBy("room")
-        .agg(F.sort_array(F.collect_set("load_batch")).alias("student_runs"), F.count(F.lit(1)).alias("n"))
-    )
+    filled = occupancy_by_run(store).withColumnRenamed("batch_id", "student_run")
     rooms = store.rooms().select(F.col("id").alias("room_id"), F.col("load_batch").alias("stored_in_run"))
-    return rooms.join(per_room, F.col("room_id") == F.col("room"), "left").select(
+    return rooms.join(filled, "room_id", "left").select(
         "room_id",
         "stored_in_run",
-        F.coalesce(F.col("student_runs"), F.array().cast("array<bigint>")).alias("student_runs"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("students_total"),
+        "student_run",
+        F.coalesce("students_added", F.lit(0)).cast("long").alias("students_added"),
+        F.coalesce("students_total", F.lit(0)).cast("long").alias("students_total"),
     )
 
 

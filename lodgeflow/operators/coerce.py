@@ -21,6 +21,7 @@ from lodgeflow.functions.parse import (
     parse_int32,
     parse_room_name,
     parse_sex,
+    parse_stored_room_name,
     parse_student_name,
 )
 from lodgeflow.schema import ROOM_NAME_MAX, STUDENT_NAME_MAX
@@ -31,17 +32,21 @@ def distinct_records(records: DataFrame, columns: list[str]) -> DataFrame:
     return records.select(*columns).dropDuplicates()
 
 
-def coerce_room_records(records: DataFrame, keep: tuple[str, ...] = (), dialect: str = "strict") -> DataFrame:
+def coerce_room_records(
+    records: DataFrame, keep: tuple[str, ...] = (), dialect: str = "strict", stored: bool = False
+) -> DataFrame:
     """Room feed to ``(seq, batch_id, id, name, invalid)``.
 
     ``dialect`` "strict" accepts canonical text only; "mysql" accepts and
-    converts what a MySQL server in strict mode accepts.
+    converts what a MySQL server in strict mode accepts. With ``stored``, an
+    empty name is invalid in the strict dialect too, as the stored tables
+    refuse it; the conversion alone keeps it.
     """
     base = distinct_records(records, ["seq", "batch_id", "id", "name", *keep])
     if dialect == "mysql":
         rid, name = M.lenient_int32(F.col("id")), M.lenient_varchar(F.col("name"), ROOM_NAME_MAX)
     else:
-        rid, name = parse_int32(F.col("id")), parse_room_name(F.col("name"))
+        rid, name = parse_int32(F.col("id")), (parse_stored_room_name if stored else parse_room_name)(F.col("name"))
     return base.select(
         "seq",
         "batch_id",

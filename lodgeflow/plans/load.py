@@ -22,8 +22,8 @@ pending runs are decided in one pass:
 * students keep the lowest eligible row per id (an aggregate with map-side
   partial step, so a hot id or room is collapsed before the shuffle).
 
-Accepted rooms and students are written straight into the store's commit and
-reused from there, which also cuts the plan's lineage.
+Accepted rooms and students are written before anything else uses them, so
+every row is decided once; reasons are looked up only for the rows left over.
 
 Every row that is not stored gets the first reason that applies:
 ``invalid_value``, ``batch_rejected``, ``null_field``, ``unknown_room``
@@ -80,6 +80,7 @@ def decide_rooms(rooms: DataFrame, stored_rooms: DataFrame) -> tuple[DataFrame,
     accepted = first_wins_two_keys(
         candidates, "row_id", ["order"], "id", "name_key", blocked_a=stored_ids, blocked_b=stored_keys
     ).select("row_id", "run", "order", "id", "name", "name_key")
+    accepted = materialize(accepted, "accepted-rooms")
 
     taken_at = accepted.select("id", F.col("order").alias("_taken_at"))
     stored_flag = stored_ids.distinct().withColumn("_stored", F.lit(True))
@@ -122,12 +123,12 @@ def decide_students(
         .unionByName(accepted_rooms.select(F.col("id").alias("room"), F.col(known_by).alias("_from")))
         .withColumn("_known", F.lit(True))
     )
-    tagged = students.join(available, "room", "left").withColumn(
-        "_room_ok",
-        F.coalesce(F.col("_known"), F.lit(False))
-        & (F.col("_from").isNull() | (F.col("_from") <= F.col(known_by))),
-    )
-    eligible = tagged.where(
+
+    def tagged(rows: DataFrame) -> DataFrame:
+        known = F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col(known_by)))
+        return rows.join(available, "room", "left").withColumn("_room_ok", known)
+
+    eligible = tagged(students).where(
         F.col("blocked").isNull()
         & ~F.col("unit_bad")
         & (F.size("invalid") == 0)
@@ -137,6 +138,7 @@ def decide_students(
     accepted = first_per_key(eligible, "id", ["order"], ["row_id", "run", "name", "birthday", "sex", "room"]).select(
         "row_id", "run", "order", "id", "name", "birthday", "sex", "room"
     )
+    accepted = materialize(accepted, "accepted-students")
     reason = (
         F.when(F.col("blocked").isNotNull(), F.col("blocked"))
         .when(F.size("invalid") > 0, "invalid_value")
@@ -145,9 +147,8 @@ def decide_students(
         .when(~F.col("_room_ok"), "unknown_room")
         .otherwise("id_taken")
     )
-    rejects = tagged.join(accepted.select("row_id"), "row_id", "left_anti").select(
-        "row_id", "run", reason.alias("reason")
-    )
+    left_over = students.join(accepted.select("row_id"), "row_id", "left_anti")
+    rejects = tagged(left_over).select("row_id", "run", reason.alias("reason"))
     return accepted, rejects
 
 
@@ -213,7 +214,6 @@ def plan_load(
     """Decide every row of the converted feeds against the stored tables.
 
     ``write(table, frame)`` stores a result table and returns it read back;
-    the accepted rooms and students are written once and reused from there.
     Returns the number of runs decided.
     """
     runs = stash(run_status(rooms, students))
@@ -242,7 +242,7 @@ def pending_feeds(
 ) -> tuple[DataFrame, DataFrame]:
     """Converted feed rows of the runs the store has not committed yet (lineage cut)."""
     done = store.load_log().select("batch_id")
-    rooms = coerce_room_records(room_feed, dialect=dialect).join(done, "batch_id", "left_anti")
+    rooms = coerce_room_records(room_feed, dialect=dialect, stored=True).join(done, "batch_id", "left_anti")
     # copies sharing a seq stay: every decision treats identical copies alike,
     # and only the rejects are deduplicated, which spares a shuffle of the feed
     students = coerce_student_records(student_feed, dialect=dialect, distinct=False).join(

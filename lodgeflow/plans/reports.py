@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.ages import DEFAULT_AS_OF, age_years, as_of_literal, round_half_up
 from lodgeflow.functions.text import format_count
 from lodgeflow.schema import BUNDLE_COLUMNS, REPORT_NAMES, REPORTS
+from lodgeflow.session import materialize
 
 AsOf = dt.date | str | Column | None
 
@@ -235,19 +236,14 @@ def to_long(report: str, frame: DataFrame) -> DataFrame:
 
 
 def report_frames(
-    rooms: DataFrame, students: DataFrame, as_of: AsOf = DEFAULT_AS_OF, names=REPORT_NAMES, written: bool = False
+    rooms: DataFrame, students: DataFrame, as_of: AsOf = DEFAULT_AS_OF, names=REPORT_NAMES
 ) -> dict[str, DataFrame]:
     """The named reports over one shared summary, in the order given.
 
-    With ``written``, the per-room summary is computed once and written to
-    the shared checkpoint folder, so writers that run several jobs over the
-    reports (documents) reuse it instead of aggregating the students again.
+    The per-room summary is written to the shared checkpoint folder first, so
+    the students are read once, however many reports and jobs follow.
     """
-    stats = room_age_stats(rooms, students, as_of)
-    if written:
-        from lodgeflow.session import materialize
-
-        stats = materialize(stats, "room-stats")
+    stats = materialize(room_age_stats(rooms, students, as_of), "room-stats")
     return {name: REPORT_BUILDERS[name](stats) for name in names}
 
 
@@ -309,35 +305,30 @@ def ranked(name: str, frame: DataFrame) -> DataFrame:
 def stats_by_day(rooms: DataFrame, students: DataFrame, days: list[dt.date]) -> DataFrame:
     """The per-room summary for each of ``days`` (column ``as_of``).
 
-    ``days`` are the distinct days requested by report runs, a short list;
-    each student and room row is repeated once per day and aggregated by
-    ``(as_of, room)`` with a map-side partial step.
+    ``days`` are the distinct days requested by report runs, a short list.
+    Students are read once and never repeated: a room needs one sum of ages
+    per day, and its youngest and oldest follow from the outermost birthdays.
+    Only the finished rows, one per room, are repeated for every day.
     """
-    day_list = F.array(*[F.lit(d) for d in days])
-    per_day = students.select("room", "birthday", "sex", F.explode(day_list).alias("as_of"))
-    summary = (
-        per_day.select(
-            "as_of",
-            F.col("room").cast("int").alias("room"),
-            age_years(F.col("birthday"), F.col("as_of")).alias("age"),
-            "sex",
-        )
-        .groupBy("as_of", "room")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("age").alias("age_sum"),
-            F.min("age").alias("min_age"),
-            F.max("age").alias("max_age"),
-            F.count_if(F.col("sex") == "F").alias("female"),
-            F.count_if(F.col("sex") == "M").alias("male"),
-        )
+    birthday = F.col("birthday")
+    per_room = students.groupBy(F.col("room").cast("int").alias("room")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("birthday").alias("first_birthday"),
+        F.max("birthday").alias("last_birthday"),
+        F.count_if(F.col("sex") == "F").alias("female"),
+        F.count_if(F.col("sex") == "M").alias("male"),
+        F.array(*[F.sum(age_years(birthday, F.lit(day))) for day in days]).alias("age_sums"),
     )
-    room_days = _rooms(rooms).select("room_id", "room_name", F.explode(day_list).alias("as_of"))
-    summary = summary.withColumnRenamed("as_of", "_day")
-    joined = room_days.join(
-        summary, (F.col("as_of") == F.col("_day")) & (F.col("room_id") == F.col("room")), "left"
+    joined = materialize(_rooms(rooms).join(per_room, F.col("room_id") == F.col("room"), "left"), "room-days")
+    by_day = joined.select("*", F.posexplode(F.array(*[F.lit(day) for day in days])).alias("_at", "as_of"))
+    by_day = by_day.withColumns(
+        {
+            "age_sum": F.get("age_sums", F.col("_at")),
+            "min_age": age_years(F.col("last_birthday"), F.col("as_of")),
+            "max_age": age_years(F.col("first_birthday"), F.col("as_of")),
+        }
     )
-    return finish_stats(joined, ("as_of",))
+    return finish_stats(by_day, ("as_of",))
 
 
 def reports_by_day(stats: DataFrame) -> DataFrame:

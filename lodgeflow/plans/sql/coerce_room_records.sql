@@ -6,9 +6,9 @@ c AS (
   FROM d
 )
 SELECT seq, batch_id, id_value AS id,
-       CASE WHEN name_text <> '' THEN name_text END AS name,
+       name_text AS name,
        list_filter([
          CASE WHEN id_text IS NOT NULL AND id_value IS NULL THEN 'id' END,
-         CASE WHEN name_text = '' OR length(name_text) > 10 THEN 'name' END
+         CASE WHEN length(name_text) > 10 THEN 'name' END
        ], lambda x: x IS NOT NULL) AS invalid
 FROM c

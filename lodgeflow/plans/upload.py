@@ -31,8 +31,8 @@ from lodgeflow.functions.parse import (
     invalid_list,
     parse_birthday,
     parse_int32,
-    parse_room_name,
     parse_sex,
+    parse_stored_room_name,
     parse_student_name,
 )
 from lodgeflow.plans.load import decide_rooms, decide_students
@@ -47,7 +47,7 @@ def _invalid(flags, is_object):
 
 
 def convert_rooms(els: DataFrame) -> DataFrame:
-    rid, name = parse_int32(F.col("id")), parse_room_name(F.col("name"))
+    rid, name = parse_int32(F.col("id")), parse_stored_room_name(F.col("name"))
     return els.where(F.col("kind") == "rooms").select(
         "file_id", "upload_run", "pos",
         rid.value.alias("id"), name.value.alias("name"),

@@ -94,11 +94,3 @@ def stash(frame: DataFrame) -> DataFrame:
     Cached blocks lost with an executor are recomputed from that lineage.
     """
     return frame.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def checkpoint_ordered(frame: DataFrame) -> DataFrame:
-    """Reliable checkpoint that keeps partition order (for sorted output), computed once."""
-    kept = frame.persist()
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out

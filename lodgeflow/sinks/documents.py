@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.plans.reports import ranked, to_long
-from lodgeflow.session import checkpoint_ordered
+from lodgeflow.session import materialize
 from lodgeflow.schema import BUNDLE_COLUMNS, OUTPUT_FORMATS, REPORT_NAMES, REPORTS
 
 _COLUMN_TYPES = dict(BUNDLE_COLUMNS)
@@ -85,9 +85,8 @@ def _lookup(mapping: dict[int, object], key: Column, default) -> Column:
 
 
 def _write_lines(records: DataFrame, path: str) -> None:
-    """Sort records by ``(report_idx, kind, rank)`` across the cluster, then stream them into one file."""
-    ordered = checkpoint_ordered(records.orderBy("report_idx", "kind", "rank").select("text"))
-    ordered.coalesce(1).write.mode("overwrite").text(path)
+    """Write records by ``(report_idx, kind, rank)``; the files, joined in name order, are the document."""
+    records.orderBy("report_idx", "kind", "rank").select("text").write.mode("overwrite").text(path)
 
 
 def write_json_document(frames: dict[str, DataFrame], path: str) -> None:
@@ -142,22 +141,26 @@ def write_xml_document(frames: dict[str, DataFrame], path: str) -> None:
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files at ``path`` with ``line``: their 0-based position in file order."""
-    lines = checkpoint_ordered(
+    """Lines of the text files at ``path`` with ``line``: their 0-based position, files taken in name order.
+
+    A task may read several files, and in any order, so lines are counted
+    within each block of a file and the blocks are put in order afterwards.
+    """
+    lines = materialize(
         spark.read.text(path).select(
             "value",
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
+            F.col("_metadata.file_name").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+        ),
+        "lines",
     )
-    counts = lines.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per input partition: the number of lines before it
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, ["_before"])
-    return lines.join(F.broadcast(offsets), "_pid").select(
-        "value", (F.col("_before") + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)).alias("line")
+    blocks = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    # one row per block: the number of lines before it; longer names have higher part numbers
+    earlier = Window.orderBy(F.length("_file"), "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return lines.join(F.broadcast(offsets), ["_file", "_block"]).select(
+        "value", (F.col("_before") + F.col("_id") - F.col("_first")).alias("line")
     )
 
 

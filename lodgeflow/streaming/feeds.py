@@ -102,7 +102,7 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "
     if rows.isEmpty():
         commit.finish(tag)
         return
-    rooms = coerce_room_records(rows.where(F.col("source") == "rooms"), keep=("received_at",))
+    rooms = coerce_room_records(rows.where(F.col("source") == "rooms"), keep=("received_at",), stored=True)
     students = coerce_student_records(rows.where(F.col("source") == "students"), keep=("received_at",))
 
     def flags(frame: DataFrame, name: str) -> DataFrame:
@@ -137,8 +137,6 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "
     )
     stored_rooms, stored_students = store.rooms(), store.students()
     accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
-    # rooms keep their arrival order here: students check it against their own
-    accepted_rooms = materialize(accepted_rooms, "stream-rooms")
     commit.write("rooms", accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), "name_key"), read_back=False)
     accepted_students, student_rejects = decide_students(
         student_rows, stored_rooms, accepted_rooms, stored_students, known_by="order"

@@ -185,3 +185,26 @@ def test_xml_datasets_write_none_for_null(spark, small_frames, tmp_path):
     assert [("room_id", "8"), ("room_name", "Room #8"), ("age_difference", "None")] in rows
     back = {(r.report, r.room_id, r.age_difference) for r in D.read_xml_datasets(spark, path).collect()}
     assert ("by_age_difference", "8", "None") in back and ("by_age_difference", "2", "0") in back
+
+
+@pytest.mark.parametrize("kind", ["json", "xml"])
+def test_document_in_several_files(spark, small_frames, tmp_path, kind):
+    one, several = str(tmp_path / "one"), str(tmp_path / "several")
+    D.write_document(small_frames, kind, one)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        D.write_document(small_frames, kind, several)
+    finally:
+        spark.conf.set(setting, "true")
+    assert len(glob.glob(f"{several}/part-*")) > 1
+    assert _document_text(several) == _document_text(one)
+    assert set(D.read_document(spark, kind, several).collect()) == set(D.read_document(spark, kind, one).collect())
+
+
+def test_bundle_reads_students_once(spark):
+    # what is left to run after the summary was written touches no student
+    rooms = spark.createDataFrame([(1, "a")], "id int, name string")
+    students = spark.createDataFrame([(1, "x", dt.datetime(2000, 1, 1), "F", 1)], "id int, name string, birthday timestamp_ntz, sex string, room int")
+    plan = R.report_bundle(rooms, students)._jdf.queryExecution().optimizedPlan().toString()
+    assert "birthday" not in plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -125,12 +127,14 @@ def test_occupancy_by_run_matches_model(loaded):
 
 def test_room_history_matches_model(loaded):
     _, store, (rooms, students, _, _) = loaded
-    runs, totals = {}, {}
-    for s in students.values():
-        room = int(s["room"])
-        totals[room] = totals.get(room, 0) + 1
-        if s["load_batch"] is not None:
-            runs.setdefault(room, set()).add(s["load_batch"])
-    want = {i: (b, sorted(runs.get(i, ())), totals.get(i, 0)) for i, (_, b) in rooms.items()}
-    got = {r.room_id: (r.stored_in_run, list(r.student_runs), r.students_total) for r in L.room_history(store).collect()}
-    assert got == want
+    added = Counter((int(s["room"]), s["load_batch"]) for s in students.values())
+    filled = {room for room, _ in added}
+    want = {(room, rooms[room][1], run, n) for (room, run), n in added.items()}
+    want |= {(room, stored, None, 0) for room, (_, stored) in rooms.items() if room not in filled}
+    got = L.room_history(store).collect()
+    assert {(r.room_id, r.stored_in_run, r.student_run, r.students_added) for r in got} == want and len(got) == len(want)
+
+
+def test_rooms_load_without_students(spark, loaded):
+    folder, _, (rooms, _, _, _) = loaded
+    assert {(r.id, r.name) for r in L.load_rooms(spark, folder).collect()} == {(i, name) for i, (name, _) in rooms.items()}

@@ -50,8 +50,9 @@ def test_strict_sex_and_names(spark):
     ]
     long_name = "x" * 11
     assert _convert(spark, P.parse_room_name, ["Room 1", long_name, "", None]) == [
-        ("Room 1", False), (long_name, True), (None, True), (None, False)
+        ("Room 1", False), (long_name, True), ("", False), (None, False)
     ]
+    assert _convert(spark, P.parse_stored_room_name, ["", None]) == [(None, True), (None, False)]
 
 
 def test_lenient_int(spark):
