@@ -125,8 +125,8 @@ class Landmarks:
 
     def kernel(self, words: list[bytes]) -> np.ndarray:
         out = np.zeros((len(words), self.vectors.shape[1]), np.float32)
-        for at in range(0, len(words), 1000):
-            row, codes, weights = self.entries(words[at : at + 1000])
+        for at in range(0, len(words), 200):
+            row, codes, weights = self.entries(words[at : at + 200])
             column = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
             column[self.codes[column] != codes] = len(self.codes)
             order = np.argsort(row, kind="stable")
