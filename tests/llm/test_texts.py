@@ -44,6 +44,34 @@ def test_repeated_passages_go(make_docs):
     assert line_runs.drop_repeats(make_docs({})).count() == 0
 
 
+def test_passages_within_lines_go(make_docs):
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    passages = [rng.choices(vocabulary, k=n) for n in (49, 50, 51, 59, 130)]
+    texts = {}
+    for i in range(60):
+        words = rng.choices(vocabulary, k=rng.randint(0, 90))
+        for passage in rng.sample(passages, rng.randint(0, 2)):
+            at, cut = rng.randint(0, len(words)), rng.choice([0, 0, 3])
+            words[at:at] = passage[cut:]
+        texts[i] = " ".join(words)
+    texts |= {60: "so " * 120, 61: "so " * 70 + "end"}
+    seen, expected = set(), {}
+    for i, text in texts.items():
+        words, gone = text.split(), set()
+        for at in range(len(words) - 49):
+            window = tuple(words[at : at + 50])
+            gone |= set(range(at, at + 50)) if window in seen else set()
+            seen.add(window)
+        expected[i] = [word for at, word in enumerate(words) if at not in gone]
+    found = {r.doc_id: r.text for r in line_runs.drop_repeats(make_docs(texts)).collect()}
+    assert {i: text.split() for i, text in found.items()} == expected
+    assert sum(map(len, expected.values())) < sum(len(text.split()) for text in texts.values()) - 1000
+    assert line_runs.without_runs("a b c\nd e", [1], [2], 1) == "a c\nd e"
+    assert line_runs.without_runs("a b c\nd e", [1], [4], 2) == "a\nd e"  # one word of the next line agrees by chance
+    assert line_runs.without_runs("a b c\nd e", [1], [4], 3) == "a e"
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame(
         [  # made up for the test
