@@ -106,7 +106,8 @@ def format_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     ``calls(conv_id, turn, call_id, tool, arguments, needs)`` and
     ``results(conv_id, turn, call_id, result)`` may hold nulls and repeated
     rows; a repeated call (same conversation and identifier) counts once, its
-    first turn. Calls without conversation or identifier are left out.
+    first turn. Calls without conversation or identifier, and results without a
+    call, are left out; ``format_chats`` has them too.
     Columns: ``conv_id``, ``turn``, ``call_id``, ``level`` (a call comes after all
     calls of lower level in its conversation; null in a cycle), ``valid``,
     ``errors`` and ``line``, a JSON object with ascending names and no spaces,
@@ -127,3 +128,50 @@ def format_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     ]
     line = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
     return placed.select("conv_id", "turn", "call_id", "level", (F.size("errors") == 0).alias("valid"), "errors", line.alias("line"))
+
+
+def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+    """Whole conversations: the lines of ``format_calls``, and one for everything else that was said.
+
+    ``messages(conv_id, turn, role, text)`` are turns that neither call a tool
+    nor answer a call. Calls and results that cannot be linked keep a line of
+    their own, with one of the errors ``no_id`` (a call without conversation or
+    identifier), ``no_call`` (a result without a call), ``repeated_call`` and
+    ``repeated_result`` (another one than the first for the same identifier).
+    Equal calls, and equal results, count once.
+    """
+    calls = calls.withColumn("needs", F.coalesce("needs", F.array().cast("array<string>")))
+    names = calls.where("conv_id is not null and call_id is not null").select("conv_id", "call_id", F.lit(True).alias("_called"))
+    raw = F.col("arguments").alias("raw")
+    spare_calls = not_first(calls, ["turn", "tool", "arguments", "needs"]).withColumn(
+        "errors", F.array(F.when(F.col("_first").isNull(), "no_id").otherwise("repeated_call"))
+    )
+    spare_results = not_first(results, ["turn", "result"], names.distinct()).withColumn(
+        "errors", F.array(F.when(F.col("_called").isNull(), "no_call").otherwise("repeated_result"))
+    )
+    said = messages.withColumn("call_id", F.lit(None).cast("string")).withColumn("errors", F.array().cast("array<string>"))
+
+    def lines(rows: DataFrame, *fields: Column | str) -> DataFrame:
+        line = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).alias("line")
+        level = F.lit(None).cast("int").alias("level")
+        return rows.select("conv_id", "turn", "call_id", level, (F.size("errors") == 0).alias("valid"), "errors", line)
+
+    name = F.col("call_id").alias("id")
+    return (
+        format_calls(calls, results, tools)
+        .unionByName(lines(spare_calls, "errors", name, raw, "tool"))
+        .unionByName(lines(spare_results, "errors", name, "result"))
+        .unionByName(lines(said, "role", "text"))
+    )
+
+
+def not_first(rows: DataFrame, fields: list[str], names: DataFrame | None = None) -> DataFrame:
+    """Different rows that are not the first of their identifier, or, with ``names``, not of a name in there."""
+    key = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    first = rows.where(key).groupBy("conv_id", "call_id").agg(F.min(F.struct(*fields)).alias("_first"))
+    joined = rows.select("conv_id", "call_id", *fields).distinct().join(first, ["conv_id", "call_id"], "left")
+    spare = ~F.struct(*fields).eqNullSafe(F.col("_first"))
+    if names is not None:
+        joined = joined.join(names, ["conv_id", "call_id"], "left")
+        spare = spare | F.col("_called").isNull()
+    return joined.where(spare)

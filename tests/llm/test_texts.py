@@ -107,6 +107,34 @@ def test_tool_calls(spark):
     assert tool_calls.format_calls(calls.limit(0), results, tools).count() == 0
 
 
+def test_chats_keep_every_turn(spark):
+    messages = spark.createDataFrame(  # made up for the test, like the calls and results
+        [(1, 0, "system", "Be brief."), (1, 1, "user", 'Say "hi"')], "conv_id long, turn long, role string, text string"
+    )
+    calls = spark.createDataFrame(
+        [(1, 2, "a", "find", "{}", []), (1, 4, "a", "find", "{}", []), (1, None, None, "find", "x", None)],
+        "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>",
+    )
+    results = spark.createDataFrame(
+        [(1, 3, "a", "found"), (1, 3, "a", "found"), (1, 5, "a", "late"), (1, 6, "b", "lost"), (None, 7, "a", "x")],
+        "conv_id long, turn long, call_id string, result string",
+    )
+    tools = spark.sql("SELECT 'find' tool, map('q', 'string') parameters, array() required")
+    rows = tool_calls.format_chats(messages, calls, results, tools).collect()
+    assert sorted((r.turn or -1, r.errors, r.valid) for r in rows) == [
+        (-1, [], True),
+        (-1, ["no_id"], False),
+        (1, [], True),
+        (2, [], True),
+        (4, ["repeated_call"], False),
+        (5, ["repeated_result"], False),
+        (6, ["no_call"], False),
+        (7, ["no_call"], False),
+    ]
+    assert all(r.line == json.dumps(json.loads(r.line), sort_keys=True, separators=(",", ":")) for r in rows)
+    assert '{"role":"user","text":"Say \\"hi\\""}' in {r.line for r in rows}
+
+
 def test_token_ids_match_the_public_encoder(spark, make_docs):
     ranks = jobs.token_ranks()
     public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
