@@ -24,8 +24,8 @@ from lodgeflow.llm.texts import map_texts, text_rows
 FIT_DOCS = 2500
 FIT_CHARS = 10_000
 LANDMARKS = 300
-#: Different words that a word taken for toxic from the start follows, as a share of the toxic texts, and at least.
-STRONG_SHARE, STRONG_LEAST = 0.015, 10
+#: Letters in a row that words have in common if they are counted together.
+STEM = 5
 DECAY = 0.5
 LETTERS = 64
 #: Score of a text without words.
@@ -101,6 +101,32 @@ def distinct_words(letters: np.ndarray, starts: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
+def tied_to_toxic(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
+    """Where ``bad`` of ``bad + good`` is too much for chance, given the ``share`` expected.
+
+    A bound on the binomial tail, strict enough for one mistake in twenty
+    searches whatever the number of rows, and at least five times the odds.
+    """
+    total = np.maximum(bad + good, 1)
+    gain = bad * np.log(np.maximum(bad, 1) / (total * share)) + good * np.log(np.maximum(good, 1) / (total * (1 - share)))
+    return (gain > np.log(20 * max(1, len(bad)))) & (bad * (1 - share) > 5 * share * good)
+
+
+def toxic_seeds(words: list[bytes], bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Which words are tied to toxic texts, by their own counts or by those of all words with the same stem."""
+    share = (bad.sum() + 1) / (bad.sum() + good.sum() + 2)
+    own = tied_to_toxic(bad, good, share)
+    letters = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+    word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    inside = np.flatnonzero(word[STEM - 1 :] == word[: max(0, len(word) - STEM + 1)])
+    codes = sum((letters[inside + i] << 6 * i for i in range(STEM)), np.zeros(len(inside), np.int64))
+    stems, number = np.unique(codes, return_inverse=True)
+    counts = (np.bincount(number, kind[word[inside]], len(stems)) for kind in (bad, good))
+    found = np.zeros(len(words), bool)
+    found[word[inside[tied_to_toxic(*counts, share)[number]]]] = True
+    return own | found & (bad * (1 - share) > 5 * share * good)
+
+
 class Landmarks:
     """Kernel values of words against landmark words, and the way back from landmark weights to triples."""
 
@@ -194,23 +220,26 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> tuple
         np.bincount(np.unique(after[learn[text_of] & (toxic[text_of] == flag)]) // max(1, len(kinds)), minlength=len(kinds))
         for flag in (1, 0)
     )
-    ratio = (bad.sum() + 1) / (good.sum() + 1)
-    excess = np.where(bad > 5 * ratio * good, bad, 0)
-    plenty = max(STRONG_LEAST, STRONG_SHARE * toxic[learn].sum())
-
-    common = np.flatnonzero((good > 0) & (excess <= plenty))
+    for flag, counts in ((1, bad), (0, good)):
+        # Nor does a word that one text uses again and again.
+        pairs = np.unique((number.astype(np.int64) * len(texts) + text_of)[learn[text_of] & (toxic[text_of] == flag)])
+        np.minimum(counts, np.bincount(pairs // max(1, len(texts)), minlength=len(kinds)), out=counts)
+    seeds = toxic_seeds(kinds, bad, good)
+    strong, common = np.flatnonzero(seeds), np.flatnonzero((good > 0) & ~seeds)
+    excess = np.where(seeds, bad, 0)
     marks = np.concatenate([np.argsort(-excess)[: LANDMARKS // 2], rng.permutation(common)[: LANDMARKS // 2]])
-
-    strong = np.flatnonzero(excess > plenty)
     worst = np.full(len(texts), -1)
     plain = rng.choice(common, min(len(common), 6000), replace=False) if len(common) else common
     hard = np.zeros(0, np.int64)
     for _ in range(5):
-        positive = np.union1d(strong, worst[learn & (toxic == 1) & (worst >= 0)])
+        named = worst[learn & (toxic == 1) & (worst >= 0)]
+        positive = np.union1d(strong, named[good[named] == 0])  # what clean texts say too is not toxic
         hard = np.union1d(hard, np.setdiff1d(worst[learn & (toxic == 0) & (worst >= 0)], strong))
         chosen = np.concatenate([positive, hard, plain])
         signs = np.repeat([1.0, -1.0], [len(positive), len(hard) + len(plain)])
-        weights = np.where(signs > 0, 1 / max(1, len(positive)), 1 / max(1, len(hard) + len(plain)))
+        # A toxic word counts by the texts it is in, so that many rare ones do not outweigh a few common ones.
+        seen = np.maximum(excess[positive], 1)
+        weights = np.append(seen / max(1, seen.sum()), np.full(len(hard) + len(plain), 1 / max(1, len(hard) + len(plain))))
         landmarks = Landmarks([kinds[i] for i in np.unique(marks)])
         machine = train_machine(landmarks.features([kinds[i] for i in chosen]), signs, weights * len(chosen))
         table = landmarks.table(machine[:-1])

@@ -107,6 +107,16 @@ def test_toxicity_on_held_out_texts(spark, make_docs):
     assert not scores[1003].predicted and not scores[1004].predicted
 
 
+def test_rare_toxic_words_are_learnt():
+    rng = random.Random(12)
+    texts, toxic = [word_text(rng, 60) for _ in range(500)], np.arange(500) % 10 == 0
+    for i in np.flatnonzero(toxic):  # made-up insults, each in a few texts only
+        texts[i] += " grumblef" + rng.choice(["oot", "ist", "ace", "ump", "ang", "elt"])
+    table, slope, offset = toxicity.fit(texts[:300], toxic[:300].astype(float))
+    values, _ = toxicity.worst_words(texts[300:], table)
+    assert ((slope * values + offset > 0) == toxic[300:]).mean() > 0.97
+
+
 def test_classifiers_without_labels(spark, make_docs):
     docs, labels = make_docs({1: "a b", 2: None}), labelled_rows(spark, [], [])
     assert {r.score for r in quality_rules.score_quality(docs, labels, F.lit(True)).collect()} == {0.5}
