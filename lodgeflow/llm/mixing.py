@@ -106,14 +106,14 @@ def fit_rates(members: DataFrame, targets: list[float], least: float, most: floa
 
 
 def mix_rates(
-    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0, most: float = 8.0
+    docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least: float = 0.0, most: float = float("inf")
 ) -> DataFrame:
     """``(doc_id, tokens, shares, rate)``: how often to read each document so that domains reach ``targets``.
 
     ``targets`` gives each domain's share of all tokens. With ``least`` 0 the
     mix has as many tokens as the documents; with a higher one it is as large
     as needed for no domain to shrink below that rate. Rates lie between ``least`` and
-    ``most``; targets out of reach are met as closely as these bounds allow. A
+    ``most``, unbounded by default; targets out of reach are met as closely as these bounds allow. A
     null text counts as empty and has rate 1 or nearly so; repeated rows each
     count; rows without an id are left out.
     """

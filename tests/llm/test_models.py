@@ -136,6 +136,14 @@ def test_mix_reaches_its_targets(spark, make_docs):
     assert mixing.mix_rates(make_docs({}), labelled, {"en": 1, "de": 1}).count() == 0
 
 
+def test_a_rare_domain_reaches_its_target(spark, make_docs):
+    texts = {i: "der und ein hund " * 10 if i % 25 == 0 else "the of and cat " * 10 for i in range(200)}
+    labelled = make_docs(texts).select("text", F.when(F.col("doc_id") % 25 > 0, "en").otherwise("de").alias("domain"))
+    rows = mixing.mix_rates(make_docs(texts), labelled, {"en": 1, "de": 1}, least=1.0).collect()
+    read = {d: sum(r.tokens * r.shares[d] * r.rate for r in rows) for d in ("en", "de")}
+    assert abs(read["de"] / sum(read.values()) - 0.5) < 0.01
+
+
 def test_documents_repeat_by_rate(spark, make_docs):
     rates = spark.createDataFrame([(1, 2.0), (2, 0.0)], "doc_id long, rate double")
     docs = make_docs({1: "a", 2: "b", 3: "c"})
