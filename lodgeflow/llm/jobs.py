@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, byte_model, edit_prints, exact_dedup, line_runs, mixing, quality_rules, simhash, toxicity
+from lodgeflow.llm import (
+    byte_bpe,
+    byte_model,
+    divergence,
+    edit_prints,
+    exact_dedup,
+    leaks,
+    line_runs,
+    mixing,
+    quality_rules,
+    simhash,
+    toxicity,
+)
 from lodgeflow.llm.texts import documents, in_fold
 from lodgeflow.sources.tables import read_table
 
@@ -77,3 +89,23 @@ def language_rates(docs: DataFrame) -> DataFrame:
     """Rates of at least 1; the languages of documents that state theirs are learnt from."""
     labelled = docs.select("text", F.col("lang").alias("domain"))
     return mixing.mix_rates(docs, labelled, LANGUAGE_SHARES, least=1.0)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats the benchmark, and which items it does."""
+    found = leaks.find_leaks(documents(spark, folder), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the words that set each of them apart."""
+    return divergence.compare_sources(documents(spark, folder))
