@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -11,11 +10,6 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables (TEST_DATA_DIR holds sf0.001, sf0.01 and sf0.1)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from lodgeflow.session import build_session

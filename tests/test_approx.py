@@ -9,7 +9,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from lodgeflow.jobs import feeds as J
 from sequential_model import coerce_student, distinct_by_seq
 

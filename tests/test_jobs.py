@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from lodgeflow.jobs import exports as X
 from lodgeflow.jobs import uploads as U
 from lodgeflow.sinks.documents import UnsupportedFormat

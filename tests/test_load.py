@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from lodgeflow.jobs import feeds as feed_jobs
 from lodgeflow.jobs import loads as L
 from lodgeflow.plans.load import load_feeds

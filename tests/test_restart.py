@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from data_folders import data_dir
 from lodgeflow.jobs.loads import open_store
 from lodgeflow.jobs.uploads import uploaded_store
 from lodgeflow.plans.load import load_feeds

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from lodgeflow.jobs import streams as ST
 from lodgeflow.plans import reports as R
 from lodgeflow.streaming.feeds import apply_micro_batch, room_occupancy

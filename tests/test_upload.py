@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from data_folders import data_dir
 from lodgeflow.jobs import uploads as U
 from lodgeflow.plans.upload import load_uploads
 from lodgeflow.sources import tables as S
