@@ -6,13 +6,14 @@ then gets a rate, the number of times it is to be read. The rates are the
 nonnegative least-squares fit of the expected tokens per domain to the targets,
 found by projected gradient steps.
 
-One step needs only the distance of each domain from its target. A document's
-rate follows from its domain likelihoods and the distances so far, so no rates
-are stored between steps, and each step is a single aggregate.
+A step is one number per domain, found from a few sums over all documents. A
+document's rate follows from its domain likelihoods and the steps so far, so no
+rates are stored in between.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
@@ -23,10 +24,9 @@ from pyspark.sql import functions as F
 from lodgeflow.llm.texts import text_rows
 from lodgeflow.session import materialize
 
-#: Labelled rows to learn from, about; of more, a part chosen by hash is used.
-FIT_ROWS = 5000
+#: Labelled rows to learn from per domain, about; of more, a part chosen by hash is used.
+FIT_ROWS = 1250
 FEATURES = 1 << 13
-STEPS = 60
 #: Largest distance from a target that ends the search, as a share of all tokens.
 CLOSE = 1e-4
 
@@ -49,9 +49,11 @@ def domain_likelihoods(docs: DataFrame, labelled: DataFrame, domains: list[str])
     if len(counts) < 2:
         even = [float(d in counts) if counts else 1 / len(domains) for d in domains]
         return rows.select("doc_id", "tokens", F.array(*map(F.lit, even)).alias("shares"))
-    part = int(1_000_000 * min(1.0, FIT_ROWS / sum(counts.values())))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part)
-    sample = sample.select(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "").alias("words"), "domain")
+    parts = {domain: min(1.0, FIT_ROWS / count) for domain, count in counts.items()}
+    part = F.create_map(*(F.lit(item) for pair in parts.items() for item in pair))[F.col("domain")]
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * part)
+    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
+    sample = sample.select(words.alias("words"), "domain", (1 / part).alias("weight"))
     features = Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="counts", numFeatures=FEATURES),
@@ -59,8 +61,8 @@ def domain_likelihoods(docs: DataFrame, labelled: DataFrame, domains: list[str])
         ]
     ).fit(sample)
     indexer = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(sample)
-    ready = indexer.transform(features.transform(sample)).select("features", "label").coalesce(8).cache()
-    model = LogisticRegression(maxIter=30, regParam=1e-4, family="multinomial").fit(ready)
+    ready = indexer.transform(features.transform(sample)).select("features", "label", "weight").coalesce(8).cache()
+    model = LogisticRegression(maxIter=30, regParam=1e-4, family="multinomial", weightCol="weight").fit(ready)
     ready.unpersist()
     scored = model.transform(features.transform(rows)).withColumn("likely", vector_to_array("probability"))
     place = {domain: i for i, domain in enumerate(indexer.labels)}
@@ -68,40 +70,58 @@ def domain_likelihoods(docs: DataFrame, labelled: DataFrame, domains: list[str])
     return scored.select("doc_id", "tokens", F.array(*shares).alias("shares"))
 
 
-def fit_rates(members: DataFrame, targets: list[float], least: float, most: float) -> Column:
+def fit_rates(members: DataFrame, wanted: list[float], least: float, most: float) -> Column:
     """The rate of a row of ``members(tokens, shares)`` as an expression over ``shares``.
 
-    ``targets`` are tokens per domain. Starts from one reading of everything.
+    ``wanted`` are the domains' parts of all tokens. Starts from one reading of
+    everything. A step follows the gradient, scaled by how much the rows that
+    are free to move can do for each domain, and is halved while it does not
+    help. Ends when every domain is close to its part, or no step helps.
     """
-    size = len(targets)
-    total, *have = members.agg(
-        F.sum("tokens"), *(F.sum(F.col("tokens") * F.col("shares")[k]) for k in range(size))
-    ).first()
+    size = len(wanted)
+    shares = [F.col("shares")[k] for k in range(size)]
+    have = members.agg(*(F.sum(F.col("tokens") * share) for share in shares)).first()
+    total = sum(h or 0.0 for h in have)
     if not total:
         return F.lit(1.0)
-    # Domains are weighed by their present size, so small ones close in as fast as large ones.
-    weights = [1 / h if h else 0.0 for h in have]
-    steps: list[list[float]] = []
+    # Where no document may be left out, the fullest domain sets the size of the mix.
+    ratios = [least * h / w if w else 0.0 for h, w in zip(have, wanted)]
+    fullest = int(np.argmax(ratios)) if max(ratios) > total else None
+    steps: list[np.ndarray] = []
 
     def rate() -> Column:
-        start = F.lit(min(most, max(least, 1.0)))
+        start = F.lit(float(min(most, max(least, 1.0))))
         if not steps:
             return start
 
         def moved(rate: Column, step: Column) -> Column:
             back = sum((F.col("shares")[k] * step[k] for k in range(size)), F.lit(0.0))
-            return F.least(F.greatest(rate - back, F.lit(least)), F.lit(most))
+            return F.least(F.greatest(rate - back, F.lit(float(least))), F.lit(float(most)))
 
-        return F.aggregate(F.array(*(F.array(*map(F.lit, step)) for step in steps)), start, moved)
+        return F.aggregate(F.array(*(F.array(*map(F.lit, step.tolist())) for step in steps)), start, moved)
 
-    for _ in range(STEPS):
+    def off_target() -> np.ndarray:
         read = members.withColumn("rate", rate())
-        now = read.agg(*(F.sum(F.col("tokens") * F.col("shares")[k] * F.col("rate")) for k in range(size))).first()
-        off = [n - t for n, t in zip(now, targets)]
-        step = [o * w for o, w in zip(off, weights)]
-        if max(map(abs, off)) <= CLOSE * total or steps and max(abs(a - b) for a, b in zip(step, steps[-1])) < 1e-6:
-            break
-        steps.append(step)
+        now = np.array(read.agg(*(F.sum(F.col("tokens") * share * F.col("rate")) for share in shares)).first())
+        whole = total if fullest is None else now[fullest] / wanted[fullest]
+        return (now - np.array(wanted) * whole) / whole
+
+    off = off_target()
+    while abs(off).max() > CLOSE:
+        pull = sum((share * float(o) for share, o in zip(shares, off)), F.lit(0.0))
+        free = ((F.col("rate") > least) | (pull < 0)) & ((F.col("rate") < most) | (pull > 0))
+        moving = members.withColumn("rate", rate()).where(free)
+        cells = [F.sum(F.col("tokens") * a * b) for a in shares for b in shares]
+        reach = np.array([cell or 0.0 for cell in moving.agg(*cells).first()]).reshape(size, size) / total
+        steps.append(np.linalg.lstsq(reach, off, rcond=1e-6)[0])
+        while True:
+            after = off_target()
+            if (after**2).sum() < 0.9 * (off**2).sum():
+                break
+            steps[-1] = steps[-1] / 2
+            if abs(steps[-1]).max() < CLOSE:
+                return rate()
+        off = after
     return rate()
 
 
@@ -115,17 +135,12 @@ def mix_rates(
     as needed for no domain to shrink below that rate. Rates lie between ``least`` and
     ``most``, unbounded by default; targets out of reach are met as closely as these bounds allow. A
     null text counts as empty and has rate 1 or nearly so; repeated rows each
-    count; rows without an id are left out.
+    count; rows without an id are left out; an empty table gives an empty result.
     """
     domains = list(targets)
     members = materialize(domain_likelihoods(docs, labelled, domains), "domain-shares")
-    total, *have = members.agg(
-        F.sum("tokens"), *(F.sum(F.col("tokens") * F.col("shares")[k]) for k in range(len(domains)))
-    ).first()
     goal = sum(targets.values())
-    wanted = [targets[d] / goal for d in domains]
-    size = max([float(total or 0), *(least * h / w for h, w in zip(have, wanted) if h and w)])
-    rate = fit_rates(members, [w * size for w in wanted], least, most)
+    rate = fit_rates(members, [targets[d] / goal for d in domains], least, most)
     shares = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("shares"))
     rated = members.withColumn("rate", rate)  # before `shares` becomes a map
     return rated.select("doc_id", "tokens", shares.alias("shares"), "rate")
