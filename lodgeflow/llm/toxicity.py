@@ -14,6 +14,8 @@ document is as toxic as its worst word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from lodgeflow.llm.texts import map_texts, text_rows
 FIT_DOCS = 2500
 FIT_CHARS = 10_000
 LANDMARKS = 300
+#: Characters of training texts that are looked at together.
+PIECE_CHARS = 1_000_000
 #: Letters in a row that words have in common if they are counted together.
 STEM = 5
 DECAY = 0.5
@@ -101,6 +105,33 @@ def distinct_words(letters: np.ndarray, starts: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
+def in_pieces(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Neighbouring texts of about ``PIECE_CHARS`` characters in all, with the number of the first."""
+    first, size = 0, 0
+    for number, text in enumerate(texts):
+        size += len(text)
+        if size >= PIECE_CHARS:
+            yield first, texts[first : number + 1]
+            first, size = number + 1, 0
+    if first < len(texts):
+        yield first, texts[first:]
+
+
+def number_words(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words in order; for each occurrence its word's number and its text's."""
+    names: dict[bytes, int] = {}
+    numbers, owners = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for first, piece in in_pieces(texts):
+        letters, starts, text_of = letters_and_words(piece)
+        found = (names.setdefault(word, len(names)) for word in distinct_words(letters, starts))
+        numbers.append(np.fromiter(found, np.int32, len(starts)))
+        owners.append((text_of + first).astype(np.int32))
+    kinds = sorted(names)
+    place = np.empty(len(kinds), np.int32)
+    place[[names[word] for word in kinds]] = np.arange(len(kinds))
+    return kinds, place[np.concatenate(numbers)], np.concatenate(owners)
+
+
 def tied_to_toxic(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
     """Where ``bad`` of ``bad + good`` is too much for chance, given the ``share`` expected.
 
@@ -206,14 +237,12 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> tuple
     machine then names the worst word of each text, toxic or clean, and is
     trained again on those too. A third of the texts is kept for the calibration.
     """
-    letters, starts, text_of = letters_and_words(texts)
-    words = distinct_words(letters, starts)
+    kinds, number, text_of = number_words(texts)
     rng = np.random.default_rng(5)
     learn = np.ones(len(texts), bool)
     for flag in (0, 1):
         same = np.flatnonzero(toxic == flag)
         learn[rng.permutation(same)[: len(same) // 3]] = False
-    kinds, number = np.unique(np.array(words, object), return_inverse=True)
     # Counted once after each different word, so that copies of a text add nothing.
     after = number.astype(np.int64) * len(kinds) + np.roll(number, 1)
     bad, good = (
@@ -243,10 +272,14 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> tuple
         landmarks = Landmarks([kinds[i] for i in np.unique(marks)])
         machine = train_machine(landmarks.features([kinds[i] for i in chosen]), signs, weights * len(chosen))
         table = landmarks.table(machine[:-1])
-        values, which = worst_words(texts, table)
-        worst = np.where(which >= 0, number[which], -1)
+        values, worst = np.full(len(texts), NO_WORDS), np.full(len(texts), -1)
+        for first, piece in in_pieces(texts):
+            scores, which = worst_words(piece, table)
+            values[first : first + len(piece)] = scores
+            found = np.flatnonzero(which >= 0)
+            worst[first + found] = number[np.searchsorted(text_of, first) + which[found]]
         # Clean words that still look toxic become landmarks too, so that the next machine can tell them apart.
-        clean = np.flatnonzero(learn & (toxic == 0) & (which >= 0))
+        clean = np.flatnonzero(learn & (toxic == 0) & (worst >= 0))
         marks = np.union1d(marks, worst[clean[np.argsort(-values[clean])]][: LANDMARKS // 2])
     weights = np.where(toxic == 1, 1.0, clean_weight)
     return table, *calibrate(values[~learn], toxic[~learn], weights[~learn])
