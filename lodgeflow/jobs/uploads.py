@@ -44,7 +44,7 @@ def upload_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload run: status and rows added."""
-    return uploaded_store(spark, folder).table("upload_log")
+    return uploaded_store(spark, folder).upload_log()
 
 
 def load_and_export(spark: SparkSession, folder: str, output_format: str, path: str | None = None) -> DataFrame:

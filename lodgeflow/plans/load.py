@@ -34,10 +34,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.session import materialize, stash
+from lodgeflow.session import materialize, scratch_space, stash
 
 from lodgeflow.functions.text import name_key
 from lodgeflow.operators.coerce import coerce_room_records, coerce_student_records, is_complete
@@ -108,24 +108,21 @@ def decide_students(
     stored_rooms: DataFrame,
     accepted_rooms: DataFrame,
     stored_students: DataFrame,
-    known_by: str = "run",
 ) -> tuple[DataFrame, DataFrame]:
     """Accepted students and student rejects.
 
     ``students`` holds ``row_id, run, order, id, name, birthday, sex, room,
     invalid, blocked, unit_bad``. A room is known to a student when it is a
-    stored room or an accepted room whose ``known_by`` value (``run`` for
-    batch loads, ``order`` for arrival order) is not above the student's.
+    stored room or one that the same or an earlier run has just added.
     """
-    since = accepted_rooms.schema[known_by].dataType
     available = (
-        stored_rooms.select(F.col("id").alias("room"), F.lit(None).cast(since).alias("_from"))
-        .unionByName(accepted_rooms.select(F.col("id").alias("room"), F.col(known_by).alias("_from")))
+        stored_rooms.select(F.col("id").alias("room"), F.lit(None).cast("long").alias("_from"))
+        .unionByName(accepted_rooms.select(F.col("id").alias("room"), F.col("run").alias("_from")))
         .withColumn("_known", F.lit(True))
     )
 
     def tagged(rows: DataFrame) -> DataFrame:
-        known = F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col(known_by)))
+        known = F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col("run")))
         return rows.join(available, "room", "left").withColumn("_room_ok", known)
 
     eligible = tagged(students).where(
@@ -207,60 +204,97 @@ def run_log(runs: DataFrame, accepted_rooms: DataFrame, accepted_students: DataF
 def plan_load(
     rooms: DataFrame,
     students: DataFrame,
-    stored_rooms: DataFrame,
-    stored_students: DataFrame,
+    store: Store,
     write: Callable[[str, DataFrame], DataFrame],
-) -> int:
+) -> None:
     """Decide every row of the converted feeds against the stored tables.
 
-    ``write(table, frame)`` stores a result table and returns it read back;
-    Returns the number of runs decided.
+    ``write(table, frame)`` stores a result table and returns it read back.
     """
-    runs = stash(run_status(rooms, students))
+    # a run stays rejected for its late rows
+    before = store.load_log().select(
+        "batch_id",
+        (F.col("rooms_status") == "rejected").alias("_rooms_bad"),
+        (F.col("students_status") == "rejected").alias("_students_bad"),
+    )
+    runs = run_status(rooms, students).join(before, "batch_id", "left")
+    runs = stash(
+        runs.select(
+            "batch_id",
+            *((F.col(c) | F.coalesce(F.col(f"_{c}"), F.lit(False))).alias(c) for c in ("rooms_bad", "students_bad")),
+        )
+    )
     room_rows, student_rows = feed_rows(rooms, students, runs)
+    stored_rooms = store.rooms()
+
+    def stored(table: str, accepted: DataFrame) -> DataFrame:
+        rows = accepted.withColumnsRenamed({"run": "load_batch", "row_id": "seq"})
+        return write(table, rows).withColumnRenamed("load_batch", "run")
+
     accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
-    stored_new_rooms = write(
-        "rooms", accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), "name_key")
-    ).withColumnRenamed("load_batch", "run")
-    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, stored_new_rooms, stored_students)
-    stored_new_students = write(
-        "students",
-        accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
-    ).withColumnRenamed("load_batch", "run")
+    new_rooms = stored("rooms", accepted_rooms)
+    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, new_rooms, store.students())
+    new_students = stored("students", accepted_students)
     rejects = room_rejects.select(F.lit("rooms").alias("source"), "row_id", "run", "reason").unionByName(
         student_rejects.dropDuplicates(["row_id"]).select(F.lit("students").alias("source"), "row_id", "run", "reason")
     )
     write("rejects", rejects.select("source", F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "reason"))
-    write("load_log", run_log(runs, stored_new_rooms, stored_new_students))
-    n_runs = runs.count()
+    write("load_log", run_log(runs, new_rooms, new_students))
     runs.unpersist()
-    return n_runs
-
 
-def pending_feeds(
-    store: Store, room_feed: DataFrame, student_feed: DataFrame, dialect: str = "strict"
-) -> tuple[DataFrame, DataFrame]:
-    """Converted feed rows of the runs the store has not committed yet (lineage cut)."""
-    done = store.load_log().select("batch_id")
-    rooms = coerce_room_records(room_feed, dialect=dialect, stored=True).join(done, "batch_id", "left_anti")
-    # copies sharing a seq stay: every decision treats identical copies alike,
-    # and only the rejects are deduplicated, which spares a shuffle of the feed
-    students = coerce_student_records(student_feed, dialect=dialect, distinct=False).join(
-        done, "batch_id", "left_anti"
-    )
-    return materialize(rooms, "room-feed"), materialize(students, "student-feed")
 
+def undecided(store: Store, source: str, feed: DataFrame) -> DataFrame:
+    """The feed's records that no load has stored or rejected yet.
 
-def load_feeds(store: Store, room_feed: DataFrame, student_feed: DataFrame, dialect: str = "strict") -> int | None:
-    """Load every run of the feeds that the store has not committed yet.
+    Only records of runs that were loaded before are looked up one by one.
+    """
+    logged = store.table("load_log").select("batch_id")
+    if logged.isEmpty():
+        return feed
+    decided = store.table(source).select("seq").unionByName(
+        store.table("rejects").where(F.col("source") == source).select("seq")
+    )
+    late = feed.join(logged, "batch_id", "left_semi").join(decided, "seq", "left_anti")
+    return feed.join(logged, "batch_id", "left_anti").unionByName(late)
+
+
+def ranges(rows: DataFrame, run: str, size: Column, most: int) -> list[Column]:
+    """Conditions that cut ``rows`` into ranges of whole runs with a total ``size`` of about ``most`` each."""
+    total = rows.agg(F.sum(size)).first()[0]
+    if total is None:
+        return []
+    parts = -(-int(total) // most) or 1
+    cuts = rows.approxQuantile(run, [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    edges = [None, *sorted({int(cut) for cut in cuts}), None]
+    key = F.col(run)
+    return [
+        (key > low if low is not None else F.lit(True)) & (key <= high if high is not None else F.lit(True))
+        for low, high in zip(edges, edges[1:])
+    ]
+
+
+def load_feeds(
+    store: Store, room_feed: DataFrame, student_feed: DataFrame, dialect: str = "strict", commit_rows: int = 100_000_000
+) -> int:
+    """Load every record of the feeds that the store has neither stored nor rejected.
 
-    Returns the commit number, or None when there was nothing to load (so a
-    second load of the same feeds changes nothing). ``dialect`` chooses the
+    Runs are committed in ascending ranges of about ``commit_rows`` records. A
+    load that stops keeps the ranges it has committed, and the next one goes on
+    from there. Records that arrive after their run was loaded are decided then:
+    they are stored or rejected, and what is stored already stays. Returns the
+    number of commits, 0 when there was nothing to load. ``dialect`` chooses the
     value conversions (see ``coerce_room_records``).
     """
-    rooms, students = pending_feeds(store, room_feed, student_feed, dialect)
-    if rooms.select("batch_id").union(students.select("batch_id")).isEmpty():
-        return None
-    commit = store.begin()
-    n_runs = plan_load(rooms, students, store.rooms(), store.students(), commit.write)
-    return commit.finish("load", n_runs)
+    with scratch_space(store.spark):
+        rooms = coerce_room_records(undecided(store, "rooms", room_feed), dialect=dialect, stored=True)
+        # copies sharing a seq stay: every decision treats identical copies alike,
+        # and only the rejects are deduplicated, which spares a shuffle of the feed
+        students = coerce_student_records(undecided(store, "students", student_feed), dialect=dialect, distinct=False)
+        rooms, students = materialize(rooms, "room-feed"), materialize(students, "student-feed")
+        runs = rooms.select("batch_id").unionByName(students.select("batch_id"))
+        parts = ranges(runs, "batch_id", F.lit(1), commit_rows)
+        for part in parts:
+            load = store.begin()
+            plan_load(rooms.where(part), students.where(part), store, load.write)
+            load.finish("load")
+    return len(parts)

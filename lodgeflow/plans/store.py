@@ -1,27 +1,24 @@
-"""The stored tables of a load, kept as Parquet folders with a commit marker.
-
-Layout under the store folder::
-
-    rooms/commit=N/        stored rooms added by commit N (id, name, load_batch)
-    students/commit=N/     stored students added by commit N
-    load_log/commit=N/     one row per feed run that commit N applied
-    rejects/commit=N/      feed rows commit N did not store, with the reason
-    upload_log/, upload_rejects/   the same for loads of uploaded files
-    commits/commit=N/      written last: commit N is visible only once this exists
-
-Readers only see rows of listed commits, so a load stopped half-way leaves
-nothing visible and a restart writes the same commit again from the same
-state. Commit 0 holds the rows the store was created with. A compaction
-commit holds all visible rows of its tables; reads of a table then start at
-its latest compaction.
+"""The stored tables of a load as plain Parquet tables with a log of loads.
+
+Every table is one Parquet dataset, partitioned by the load that wrote the
+rows. A load writes its rows first and its line in the log ``loads`` last.
+Readers join a table with that log, so what a stopped load left behind is never
+seen, and a restart writes under a new name.
+
+A load may also take back what earlier ones decided from some moment on
+(``since``): rows decided at or after it (``at``) by earlier loads then no
+longer count. Only loads that apply records in order of arrival need this; the
+rows of all others have no such time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 ROOM_ROWS = T.StructType(
     [
@@ -30,6 +27,9 @@ ROOM_ROWS = T.StructType(
         T.StructField("load_batch", T.LongType()),
         # the case- and accent-folded name, kept so later loads need not fold stored names again
         T.StructField("name_key", T.StringType()),
+        # the feed record that brought the row, and when it was applied in order of arrival
+        T.StructField("seq", T.LongType()),
+        T.StructField("at", T.TimestampType()),
     ]
 )
 STUDENT_ROWS = T.StructType(
@@ -40,6 +40,8 @@ STUDENT_ROWS = T.StructType(
         T.StructField("sex", T.StringType()),
         T.StructField("room", T.IntegerType()),
         T.StructField("load_batch", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("at", T.TimestampType()),
     ]
 )
 REJECT_ROWS = T.StructType(
@@ -48,6 +50,7 @@ REJECT_ROWS = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("at", T.TimestampType()),
     ]
 )
 LOG_ROWS = T.StructType(
@@ -75,12 +78,16 @@ UPLOAD_LOG_ROWS = T.StructType(
         T.StructField("students_added", T.LongType()),
     ]
 )
-COMMIT_ROWS = T.StructType(
+UPLOAD_FILE_ROWS = T.StructType([T.StructField("file_id", T.LongType())])
+LOAD_ROWS = T.StructType(
     [
+        T.StructField("load", T.StringType()),
+        T.StructField("number", T.LongType()),
         T.StructField("kind", T.StringType()),
-        T.StructField("runs", T.LongType()),
-        # the tables this commit wrote; folders of other tables under its number are leftovers
-        T.StructField("tables", T.ArrayType(T.StringType())),
+        # earlier loads' decisions from this moment on are taken back
+        T.StructField("since", T.TimestampType()),
+        # latest moment the load decided about
+        T.StructField("until", T.TimestampType()),
     ]
 )
 
@@ -91,6 +98,7 @@ TABLES = {
     "load_log": LOG_ROWS,
     "upload_rejects": UPLOAD_REJECT_ROWS,
     "upload_log": UPLOAD_LOG_ROWS,
+    "upload_files": UPLOAD_FILE_ROWS,
 }
 
 
@@ -101,148 +109,131 @@ def _only_missing(error: AnalysisException) -> None:
 
 
 class Store:
-    """Stored room and student tables at ``path`` with their load log."""
+    """Stored room and student tables at ``path`` with their rejects and logs."""
 
     def __init__(self, spark: SparkSession, path: str, tables: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.tables = dict(TABLES if tables is None else tables)
-        self._marks: list[tuple[int, str, tuple[str, ...]]] | None = None
 
-    # -- commits ------------------------------------------------------------------------
-    def refresh(self) -> None:
-        """Re-read the commit markers (one small row per commit)."""
-        schema = T.StructType([*COMMIT_ROWS.fields, T.StructField("commit", T.IntegerType())])
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
         try:
-            marks = self.spark.read.schema(schema).parquet(f"{self.path}/commits")
-            self._marks = sorted(
-                (r["commit"], r["kind"], tuple(r["tables"] or ()))
-                for r in marks.select("commit", "kind", "tables").collect()
-            )
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         except AnalysisException as error:
             _only_missing(error)
-            self._marks = []
-
-    def _commit_marks(self) -> list[tuple[int, str, tuple[str, ...]]]:
-        if self._marks is None:
-            self.refresh()
-        return self._marks
-
-    def committed(self) -> list[int]:
-        """Numbers of the visible commits."""
-        return [n for n, _, _ in self._commit_marks()]
+            return self.spark.createDataFrame([], schema)
 
-    def committed_kinds(self) -> set[str]:
-        """Kinds of the visible commits (stream commits carry their epoch)."""
-        return {k for _, k, _ in self._commit_marks()}
+    def loads(self) -> DataFrame:
+        """The finished loads, one row each."""
+        return self._read("loads", LOAD_ROWS)
 
     def exists(self) -> bool:
-        return bool(self.committed())
-
-    def table(self, name: str) -> DataFrame:
-        """Rows of ``name`` from visible commits."""
-        schema = T.StructType([*self.tables[name].fields, T.StructField("commit", T.IntegerType())])
-        done = [n for n, _, tables in self._commit_marks() if name in tables]
-        compacted = [n for n, kind, tables in self._commit_marks() if kind == "compact" and name in tables]
-        if compacted:
-            done = [n for n in done if n >= max(compacted)]
-        try:
-            frame = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-        except AnalysisException as error:
-            _only_missing(error)
-            frame = self.spark.createDataFrame([], schema)
-        return frame.where(F.col("commit").isin(done) if done else F.lit(False)).drop("commit")
-
-    def begin(self) -> "Commit":
-        """Start the next commit: its tables are written first, the marker last."""
-        self.refresh()
-        done = self.committed()
-        return Commit(self, (max(done) + 1) if done else 0)
-
-    def compact(self, names: list[str] | None = None) -> int:
-        """Rewrite the visible rows of each table into one commit; later reads skip older commits.
+        return not self.loads().isEmpty()
 
-        Reads then touch one folder per table instead of one per load. Older
-        folders are left in place for a retention job to remove.
-        """
-        names = [n for n in (names or list(self.tables)) if any(n in t for _, _, t in self._commit_marks())]
-        pending = self.begin()
-        for name in names:
-            pending.write(name, self.table(name), read_back=False)
-        return pending.finish("compact")
-
-    def commit(self, kind: str, frames: dict[str, DataFrame], runs: int = 0) -> int:
-        """Write ``frames`` (in the given order) as the next commit, then mark it visible.
+    def table(self, name: str, before: object = None) -> DataFrame:
+        """Rows of ``name`` that finished loads wrote and no later load took back.
 
-        A single writer per store is assumed; the marker is the commit point.
+        With ``before``, only those that were decided earlier than that moment.
         """
-        pending = self.begin()
-        for name, frame in frames.items():
-            pending.write(name, frame, read_back=False)
-        return pending.finish(kind, runs)
+        later = Window.orderBy("number").rowsBetween(1, Window.unboundedFollowing)  # over one row per load
+        loads = self.loads().select("load", F.min("since").over(later).alias("_taken_back"))
+        frame = self._read(name, T.StructType([*self.tables[name].fields, T.StructField("load", T.StringType())]))
+        frame = frame.join(F.broadcast(loads), "load")
+        if "at" in frame.columns:
+            frame = frame.where("at is null or _taken_back is null or at < _taken_back")
+            if before is not None:
+                frame = frame.where(F.col("at").isNull() | (F.col("at") < F.lit(before)))
+        return frame.drop("load", "_taken_back")
+
+    def begin(self) -> Load:
+        """Start a load: its rows are written first, its line in the log last."""
+        return Load(self)
 
-    # -- tables -------------------------------------------------------------------------
     def create(self, rooms: DataFrame, students: DataFrame) -> bool:
         """Create the store holding ``rooms`` and ``students`` unless it exists; keep existing rows."""
         from lodgeflow.functions.text import name_key
 
         if self.exists():
             return False
-        self.commit(
-            "create",
-            {
-                "rooms": rooms.select(
-                    "id", "name", F.lit(None).cast("long").alias("load_batch"), name_key(F.col("name")).alias("name_key")
-                ),
-                "students": students.select(
-                    "id", "name", "birthday", "sex", "room", F.lit(None).cast("long").alias("load_batch")
-                ),
-            },
-        )
+        load = self.begin()
+        load.write("rooms", rooms.withColumn("name_key", name_key(F.col("name"))))
+        load.write("students", students)
+        load.finish("create")
         return True
 
     def rooms(self) -> DataFrame:
-        return self.table("rooms")
+        return self._current("rooms")
 
     def students(self) -> DataFrame:
-        return self.table("students")
+        return self._current("students")
+
+    def _current(self, name: str, before: object = None) -> DataFrame:
+        """Stored rows without those removed since."""
+        rows = self.table(name, before)
+        if "removed" not in self.tables:
+            return rows
+        gone = self.table("removed", before).where(F.col("source") == name)
+        gone = gone.select(F.col("id").alias("_id"), F.col("seq").alias("_seq"))
+        return rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & F.col("seq").eqNullSafe(F.col("_seq")), "left_anti")
+
+    def rooms_at(self, moment: object) -> DataFrame:
+        """Rooms stored just before ``moment``; all current ones when it is None."""
+        return self._current("rooms", moment)
+
+    def students_at(self, moment: object) -> DataFrame:
+        return self._current("students", moment)
 
     def rejects(self) -> DataFrame:
-        return self.table("rejects")
+        return self.table("rejects").drop("at")
 
     def load_log(self) -> DataFrame:
-        return self.table("load_log")
+        """One row per run, however many loads it took: late rows are loaded on their own."""
+        log = self.table("load_log").groupBy("batch_id")
+        rejected = F.max(F.col("rooms_status") == "rejected")
+        return log.agg(
+            F.when(rejected, "rejected").otherwise("loaded").alias("rooms_status"),
+            F.when(rejected, "not_run")
+            .when(F.max(F.col("students_status") == "rejected"), "rejected")
+            .otherwise("loaded")
+            .alias("students_status"),
+            F.sum("rooms_added").alias("rooms_added"),
+            F.sum("students_added").alias("students_added"),
+        )
+
+    def upload_log(self) -> DataFrame:
+        """One row per upload run, with the worst outcome of its files."""
+        worst = ("unparsable", "rooms_rejected", "students_rejected")
+        status = F.lit("loaded")
+        for name in reversed(worst):
+            status = F.when(F.max(F.col("status") == name), name).otherwise(status)
+        sums = (F.sum(c).alias(c) for c in ("rooms_added", "students_added"))
+        return self.table("upload_log").groupBy("upload_run").agg(status.alias("status"), *sums)
 
 
-class Commit:
-    """One commit being written: tables first, then the marker that makes them visible.
+class Load:
+    """One load being written.
 
-    ``write`` also serves as the lineage cut of a plan: the rows it returns
-    are read back from the commit folder, so later steps reuse them without
-    recomputing and the store never holds a second copy.
+    ``write`` also serves as the lineage cut of a plan: the rows it returns are
+    read back from the table, so later steps reuse them without recomputing and
+    the store never holds a second copy.
     """
 
-    def __init__(self, store: Store, number: int):
+    def __init__(self, store: Store):
         self.store = store
-        self.number = number
-        self.written: list[str] = []
-
-    def path(self, name: str) -> str:
-        return f"{self.store.path}/{name}/commit={self.number}"
-
-    def write(self, name: str, frame: DataFrame, read_back: bool = True) -> DataFrame | None:
-        schema = self.store.tables[name]
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        frame.select(*cols).write.mode("overwrite").parquet(self.path(name))
-        self.written.append(name)
-        if read_back:
-            return self.store.spark.read.schema(schema).parquet(self.path(name))
-        return None
-
-    def finish(self, kind: str, runs: int = 0) -> int:
+        self.name = uuid.uuid4().hex
+
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
+        """Add ``frame`` to a table; columns it lacks are NULL."""
+        schema, path = self.store.tables[name], f"{self.store.path}/{name}/load={self.name}"
+        present = set(frame.columns)
+        cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+        frame.select(*cols).write.parquet(path)
+        return self.store.spark.read.schema(schema).parquet(path)
+
+    def finish(self, kind: str, since: object = None, until: object = None) -> int:
+        """Make the load visible; returns its number."""
         store = self.store
-        tables = tuple(dict.fromkeys(self.written))
-        marker = store.spark.createDataFrame([(kind, runs, list(tables))], COMMIT_ROWS)
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{store.path}/commits/commit={self.number}")
-        store._marks = [*store._commit_marks(), (self.number, kind, tables)]
-        return self.number
+        number = (store.loads().agg(F.max("number")).first()[0] or 0) + 1
+        line = store.spark.createDataFrame([(self.name, number, kind, since, until)], LOAD_ROWS)
+        line.coalesce(1).write.mode("append").parquet(f"{store.path}/loads")
+        return number

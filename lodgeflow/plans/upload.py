@@ -14,8 +14,7 @@ order. The rules are those of the feed load with a file in place of a batch:
 Elements are converted like feed records and decided by the same steps
 (two-key first wins for rooms, first valid row per id for students), with
 ``(file_id, pos)`` as the row id and ``(upload_run, file_id, pos)`` as the
-order. The unit of a commit is every pending run at once, recorded in the
-upload log so that a repeated load adds nothing.
+order. Loaded files are recorded, so a repeated load adds nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.session import materialize, stash
+from lodgeflow.session import materialize, scratch_space, stash
 
 from lodgeflow.functions.parse import (
     invalid_list,
@@ -35,7 +34,7 @@ from lodgeflow.functions.parse import (
     parse_stored_room_name,
     parse_student_name,
 )
-from lodgeflow.plans.load import decide_rooms, decide_students
+from lodgeflow.plans.load import decide_rooms, decide_students, ranges
 from lodgeflow.plans.store import Store
 from lodgeflow.sources.json_files import elements, parsed_files
 
@@ -69,15 +68,14 @@ def convert_students(els: DataFrame) -> DataFrame:
 
 def plan_upload(
     parsed: DataFrame,
-    stored_rooms: DataFrame,
-    stored_students: DataFrame,
+    store: Store,
     write: Callable[[str, DataFrame], DataFrame],
-) -> int:
+) -> None:
     """Decide every element of the parsed upload files against the stored tables.
 
     ``write(table, frame)`` stores a result table and returns it read back.
-    Returns the number of upload runs decided.
     """
+    before = store.upload_log().select("upload_run", F.col("status").alias("_before"))  # a run stays rejected
     broken = parsed.where(F.col("problem").isin(*UNPARSABLE))
     unparsable = broken.select("upload_run").distinct().withColumn("_unparsable", F.lit(True))
     els = elements(parsed)
@@ -89,10 +87,11 @@ def plan_upload(
         parsed.select("upload_run").distinct()
         .join(unparsable, "upload_run", "left")
         .join(rooms_bad, "upload_run", "left")
+        .join(before, "upload_run", "left")
         .select(
             "upload_run",
-            F.coalesce(F.col("_unparsable"), F.lit(False)).alias("unparsable"),
-            F.coalesce(F.col("_rooms_bad"), F.lit(False)).alias("rooms_bad"),
+            F.coalesce(F.col("_unparsable") | (F.col("_before") == "unparsable"), "_unparsable", F.lit(False)).alias("unparsable"),
+            F.coalesce(F.col("_rooms_bad") | (F.col("_before") == "rooms_rejected"), "_rooms_bad", F.lit(False)).alias("rooms_bad"),
         )
     )
 
@@ -112,11 +111,12 @@ def plan_upload(
         F.col("rooms_bad") | F.coalesce(F.col("_file_bad"), F.lit(False)),
         ["birthday", "sex", "room"],
     )
+    stored_rooms = store.rooms()
     accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
     accepted_rooms = write(
         "rooms", accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), "name_key")
     ).withColumnRenamed("load_batch", "run")
-    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, accepted_rooms, stored_students)
+    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, accepted_rooms, store.students())
     accepted_students = write(
         "students",
         accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
@@ -150,17 +150,23 @@ def plan_upload(
     )
     write("upload_rejects", rejects)
     write("upload_log", log)
-    n_runs = runs.count()
+    write("upload_files", parsed.select("file_id"))
     runs.unpersist()
-    return n_runs
-
-
-def load_uploads(store: Store, files: DataFrame) -> int | None:
-    """Load every upload run the store has not committed yet; None when there is none."""
-    done = store.table("upload_log").select("upload_run")
-    pending = materialize(parsed_files(files.join(done, "upload_run", "left_anti")), "uploads")
-    if pending.isEmpty():
-        return None
-    commit = store.begin()
-    n_runs = plan_upload(pending, store.rooms(), store.students(), commit.write)
-    return commit.finish("upload", n_runs)
+
+
+def load_uploads(store: Store, files: DataFrame, commit_chars: int = 20_000_000_000) -> int:
+    """Load every file that the store has not loaded yet; returns the number of commits.
+
+    Upload runs are committed in ascending ranges of about ``commit_chars``
+    characters, as in ``load_feeds``. A file that arrives after its run was
+    loaded is decided then.
+    """
+    with scratch_space(store.spark):
+        pending = materialize(parsed_files(files.join(store.table("upload_files"), "file_id", "left_anti")), "uploads")
+        sizes = files.select("file_id", F.length("body").alias("size"))
+        parts = ranges(pending.join(sizes, "file_id"), "upload_run", F.col("size") + 1, commit_chars)
+        for part in parts:
+            load = store.begin()
+            plan_upload(pending.where(part), store, load.write)
+            load.finish("upload")
+    return len(parts)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +77,22 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders written inside each open ``scratch_space``, the innermost last.
+_scratch: list[list[str]] = []
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Deletes the folders that ``materialize`` writes inside it, once the work is done."""
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for name in _scratch.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(frame: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -84,6 +102,8 @@ def materialize(frame: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = frame.sparkSession
     path = fresh_dir(spark, purpose)
+    if _scratch:
+        _scratch[-1].append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -1,159 +1,208 @@
 """Continuous loading of the room and student feeds with Structured Streaming.
 
-Both feeds are read as file streams and unioned. Each micro-batch is decided
-by the same steps as the batch load, in arrival order: ``received_at``, then
-rooms before students, then ``seq``; the first arrival wins. A room is known
-to a student when it was stored before the student arrived.
-
-Exactly-once: ``foreachBatch`` writes each micro-batch as one store commit
-tagged with its epoch; a replayed epoch that is already committed is
-skipped, and the stream's own checkpoint resumes the sources where the last
-committed epoch ended. Rows are applied once: a record whose ``(source, seq)``
-an earlier micro-batch decided is dropped by an anti-join against the
-decided keys kept in the store, restricted first to the batches present in
-the micro-batch (copies share their batch); it stays a join, with no
-unbounded in-memory state, however long the stream runs.
-
-Per run, the flags "holds an invalid room value" and "holds an invalid
-student value" are kept in the store as they are seen; rows of a flagged run
-are quarantined from then on. Every record not stored is quarantined with its
-reason in the store's rejects table. Room occupancy is kept up to date as a
-per-commit table of count changes.
+The feeds, and removals of rooms if wanted, are read as file streams. Records
+are applied in order of arrival, as ``decide`` describes. A run with an invalid
+value stores nothing, even if that value arrives last: what the run stored
+before is taken back, and records that it had turned away get their place.
+
+How the streams are cut into micro-batches does not matter. Usually a
+micro-batch holds only records later than all before, and is decided against
+the stored tables. When it brings an earlier record, or an invalid value to a
+run that looked sound, the load goes back to the first moment this concerns and
+decides all records from there on again. For that purpose every record is kept
+as it arrived. The work grows with the time gone back, not with the history.
+
+Exactly once: a micro-batch becomes one load of the store, named by its epoch,
+and a repeated epoch is left out. The stream's checkpoint resumes the sources
+after the last one. A record sent again is recognised among those of its run.
+Records that are not stored are kept with their reason, and the number of
+students per room is kept as a table of changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from lodgeflow.session import materialize, stash
 from pyspark.sql import types as T
 
 from lodgeflow.operators.coerce import coerce_room_records, coerce_student_records
-from lodgeflow.plans.load import decide_rooms, decide_students
-from lodgeflow.plans.store import Store
+from lodgeflow.plans.store import TABLES, Store
+from lodgeflow.session import materialize, scratch_space
+from lodgeflow.sources import tables as S
+from lodgeflow.streaming.decide import decide_events
 
 FEED_TEXT = ("id", "name", "birthday", "sex", "room")
 
-SEEN_ROWS = T.StructType(
+EVENT_ROWS = T.StructType(
     [
         T.StructField("source", T.StringType()),
         T.StructField("seq", T.LongType()),
         T.StructField("batch_id", T.LongType()),
+        # not named "at": what has arrived is never taken back
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("id", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("birthday", T.TimestampNTZType()),
+        T.StructField("sex", T.StringType()),
+        T.StructField("room", T.IntegerType()),
+        T.StructField("bad", T.BooleanType()),
     ]
 )
-RUN_FLAG_ROWS = T.StructType(
+REMOVED_ROWS = T.StructType(
     [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("rooms_bad", T.BooleanType()),
-        T.StructField("students_bad", T.BooleanType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("id", T.IntegerType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("room", T.IntegerType()),
+        T.StructField("at", T.TimestampType()),
     ]
 )
 OCCUPANCY_ROWS = T.StructType([T.StructField("room", T.IntegerType()), T.StructField("added", T.LongType())])
 
-STREAM_TABLES = {"stream_seen": SEEN_ROWS, "run_flags": RUN_FLAG_ROWS, "occupancy": OCCUPANCY_ROWS}
+STREAM_TABLES = {"events": EVENT_ROWS, "removed": REMOVED_ROWS, "occupancy": OCCUPANCY_ROWS}
 
 
 def stream_store(spark: SparkSession, path: str) -> Store:
-    from lodgeflow.plans.store import TABLES
-
     return Store(spark, path, {**TABLES, **STREAM_TABLES})
 
 
-def feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both feeds of ``folder`` as one stream of ``(source, seq, batch_id, received_at, <fields as text>)``.
+def feed_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    sources: tuple[str, ...] = ("rooms", "students"),
+) -> DataFrame:
+    """Feeds of ``folder`` as one stream of ``(source, seq, batch_id, received_at, <fields as text>)``.
 
-    Every Parquet file named ``room_records*`` or ``student_records*`` in the
-    folder is part of its feed; new files are picked up as they appear.
+    Every Parquet file named like its feed (``room_records*``,
+    ``student_records*``, ``room_removals*``) belongs to it; new files are
+    picked up as they appear.
     """
 
-    def one(name: str, source: str) -> DataFrame:
+    def read(name: str) -> DataFrame:
         schema = spark.read.parquet(f"{folder}/{name}*.parquet").schema
         reader = spark.readStream.schema(schema).option("basePath", folder)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frame = reader.parquet(f"{folder}/{name}*.parquet")
-        return frame.select(
-            F.lit(source).alias("source"),
-            "seq",
-            "batch_id",
-            "received_at",
-            *[(F.col(c) if c in schema.fieldNames() else F.lit(None).cast("string")).alias(c) for c in FEED_TEXT],
-        )
-
-    return one("room_records", "rooms").unionByName(one("student_records", "students"))
+        return reader.parquet(f"{folder}/{name}*.parquet")
+
+    readers = {
+        "rooms": lambda: as_events(read("room_records"), "rooms"),
+        "students": lambda: as_events(read("student_records"), "students"),
+        "removals": lambda: removal_events(read("room_removals")),
+    }
+    streams = [readers[source]() for source in sources]
+    whole = streams[0]
+    for stream in streams[1:]:
+        whole = whole.unionByName(stream)
+    return whole
+
+
+def as_events(feed: DataFrame, source: str) -> DataFrame:
+    """Feed records in the layout of the stream; fields the feed lacks are NULL."""
+    fields = [(F.col(c) if c in feed.columns else F.lit(None)).cast("string").alias(c) for c in FEED_TEXT]
+    return feed.select(F.lit(source).alias("source"), "seq", "batch_id", "received_at", *fields)
+
+
+def removal_events(removals: DataFrame) -> DataFrame:
+    """Requests to remove a room in the layout of the stream."""
+    rows = removals.select(
+        F.col("removal_id").alias("seq"),
+        F.lit(None).cast("long").alias("batch_id"),
+        F.col("requested_at").alias("received_at"),
+        F.col("room_id").alias("room"),
+    )
+    return as_events(rows, "removals")
 
 
-def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "") -> None:
-    """Decide one micro-batch in arrival order against the store and commit it as one unit.
+def converted_events(rows: DataFrame) -> DataFrame:
+    """Text records of the stream in the layout of the stored ``events``."""
 
-    ``query`` names the streaming query: epochs start anew with every new
-    checkpoint, so only the same epoch of the same query is a replay.
-    """
-    tag = f"stream:{query}:{epoch}"
-    if tag in store.committed_kinds():
-        return
-    fresh = batch.dropDuplicates(["source", "seq"])
-    # copies share their batch, so only keys seen for this micro-batch's batches can match
-    batches = fresh.select("batch_id").distinct()
-    seen = store.table("stream_seen").join(batches, "batch_id", "left_semi").select("source", "seq")
-    rows = materialize(fresh.join(seen, ["source", "seq"], "left_anti"), "stream-rows")
-    commit = store.begin()
-    if rows.isEmpty():
-        commit.finish(tag)
-        return
-    rooms = coerce_room_records(rows.where(F.col("source") == "rooms"), keep=("received_at",), stored=True)
-    students = coerce_student_records(rows.where(F.col("source") == "students"), keep=("received_at",))
+    def laid_out(frame: DataFrame, source: str) -> DataFrame:
+        have = set(frame.columns)
+        fields = [
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in EVENT_ROWS.fields
+            if f.name not in ("source", "bad")
+        ]
+        bad = F.size("invalid") > 0 if "invalid" in have else F.lit(False)
+        return frame.select(F.lit(source).alias("source"), *fields, bad.alias("bad"))
 
-    def flags(frame: DataFrame, name: str) -> DataFrame:
-        return frame.groupBy("batch_id").agg(F.max(F.size("invalid") > 0).alias(name))
+    def of(source: str) -> DataFrame:
+        return rows.where(F.col("source") == source)
 
-    earlier = store.table("run_flags").groupBy("batch_id").agg(
-        F.max("rooms_bad").alias("_r0"), F.max("students_bad").alias("_s0")
+    rooms = coerce_room_records(of("rooms"), keep=("received_at",), stored=True)
+    students = coerce_student_records(of("students"), keep=("received_at",))
+    return (
+        laid_out(rooms, "rooms")
+        .unionByName(laid_out(students, "students"))
+        .unionByName(laid_out(of("removals").dropDuplicates(["seq"]), "removals"))
     )
-    runs = stash(
-        rows.select("batch_id").distinct()
-        .join(flags(rooms, "_r1"), "batch_id", "left")
-        .join(flags(students, "_s1"), "batch_id", "left")
-        .join(earlier, "batch_id", "left")
-        .select(
-            "batch_id",
-            (F.coalesce(F.col("_r0"), F.lit(False)) | F.coalesce(F.col("_r1"), F.lit(False))).alias("rooms_bad"),
-            (F.coalesce(F.col("_s0"), F.lit(False)) | F.coalesce(F.col("_s1"), F.lit(False))).alias("students_bad"),
+
+
+def run_flags(events: DataFrame) -> DataFrame:
+    """``(batch_id, rooms_bad, students_bad)`` of the runs that hold an invalid value."""
+    bad = events.where("bad").groupBy("batch_id")
+    return bad.agg(*(F.max(F.col("source") == source).alias(f"{source}_bad") for source in ("rooms", "students")))
+
+
+def go_back_to(store: Store, earlier: DataFrame, fresh: DataFrame):
+    """The first moment whose decisions the ``fresh`` events change; None if they only add to the end."""
+    first = fresh.agg(F.min("received_at")).first()[0]
+    last = store.loads().agg(F.max("until")).first()[0]
+    found = [first] if last is not None and first <= last else []
+    flags = run_flags(fresh)
+    if last is not None and not flags.isEmpty():
+        known = run_flags(earlier).select("batch_id", *(F.col(f"{s}_bad").alias(f"_{s}") for s in ("rooms", "students")))
+        news = flags.join(known, "batch_id", "left").where(
+            F.col("rooms_bad") & ~F.coalesce("_rooms", F.lit(False))
+            | F.col("students_bad") & ~F.coalesce(F.col("_students") | F.col("_rooms"), F.lit(False))
         )
-    )
+        found.append(earlier.join(news.select("batch_id"), "batch_id", "left_semi").agg(F.min("received_at")).first()[0])
+    return min((moment for moment in found if moment is not None), default=None)
 
-    def arrival(kind: int):
-        return F.struct(F.col("received_at"), F.lit(kind).alias("kind"), F.col("seq"))
 
-    room_rows = rooms.join(runs, "batch_id").select(
-        F.col("seq").alias("row_id"), F.col("batch_id").alias("run"), arrival(0).alias("order"),
-        "id", "name", "invalid", F.lit(None).cast("string").alias("blocked"), F.col("rooms_bad").alias("unit_bad"),
-    )
-    student_rows = students.join(runs, "batch_id").select(
-        F.col("seq").alias("row_id"), F.col("batch_id").alias("run"), arrival(1).alias("order"),
-        "id", "name", "birthday", "sex", "room", "invalid", F.lit(None).cast("string").alias("blocked"),
-        (F.col("rooms_bad") | F.col("students_bad")).alias("unit_bad"),
-    )
-    stored_rooms, stored_students = store.rooms(), store.students()
-    accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
-    commit.write("rooms", accepted_rooms.select("id", "name", F.col("run").alias("load_batch"), "name_key"), read_back=False)
-    accepted_students, student_rejects = decide_students(
-        student_rows, stored_rooms, accepted_rooms, stored_students, known_by="order"
-    )
-    stored_new = commit.write(
-        "students",
-        accepted_students.select("id", "name", "birthday", "sex", "room", F.col("run").alias("load_batch")),
-    )
-    rejects = room_rejects.select(F.lit("rooms").alias("source"), "row_id", "run", "reason").unionByName(
-        student_rejects.select(F.lit("students").alias("source"), "row_id", "run", "reason")
-    ).select("source", F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "reason")
-    commit.write("rejects", rejects, read_back=False)
-    commit.write("occupancy", stored_new.groupBy("room").agg(F.count(F.lit(1)).alias("added")), read_back=False)
-    commit.write("run_flags", runs, read_back=False)
-    commit.write("stream_seen", rows.select("source", "seq", "batch_id"), read_back=False)
-    commit.finish(tag)
-    runs.unpersist()
+def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "") -> None:
+    """Decide one micro-batch in order of arrival and store the outcome as one load.
+
+    ``query`` names the streaming query: epochs start anew with every new
+    checkpoint, so only the same epoch of the same query is a repetition.
+    """
+    tag = f"stream:{query}:{epoch}"
+    if not store.loads().where(F.col("kind") == tag).isEmpty():
+        return
+    with scratch_space(store.spark):
+        earlier = store.table("events")
+        load = store.begin()
+        # copies share their run, so only the records of these runs can be sent again
+        runs = batch.select("batch_id").distinct().withColumnRenamed("batch_id", "_run")
+        seen = earlier.join(runs, F.col("batch_id").eqNullSafe(F.col("_run")), "left_semi").select("source", "seq")
+        fresh = load.write("events", converted_events(batch).join(seen, ["source", "seq"], "left_anti"))
+        if fresh.isEmpty():
+            load.finish(tag)
+            return
+        since = go_back_to(store, earlier, fresh)
+        open_events = fresh
+        if since is not None:
+            open_events = fresh.unionByName(earlier.where(F.col("received_at") >= F.lit(since)))
+        bad_runs = run_flags(earlier.unionByName(fresh).join(open_events.select("batch_id"), "batch_id", "left_semi"))
+        before = store.students_at(since)
+        decided = decide_events(open_events.withColumnRenamed("received_at", "at"), bad_runs, store.rooms_at(since), before)
+        for name in ("rooms", "students"):
+            load.write(name, getattr(decided, name).withColumnRenamed("batch_id", "load_batch"))
+        removed = load.write("removed", decided.removed)
+        load.write("rejects", decided.rejects)
+
+        changes = [decided.students.select("room", F.lit(1).alias("n")), removed.where("source = 'students'").select("room", F.lit(-1).alias("n"))]
+        if since is not None:  # what is taken back no longer counts
+            late = F.col("at") >= F.lit(since)
+            changes.append(store.table("students").where(late).select("room", F.lit(-1).alias("n")))
+            changes.append(store.table("removed").where(late & (F.col("source") == "students")).select("room", F.lit(1).alias("n")))
+        moved = changes[0]
+        for change in changes[1:]:
+            moved = moved.unionByName(change)
+        load.write("occupancy", moved.groupBy("room").agg(F.sum("n").alias("added")))
+        load.finish(tag, since, fresh.agg(F.max("received_at")).first()[0])
 
 
 def start_stream_load(store: Store, feeds: DataFrame, checkpoint_location: str, trigger: dict | None = None):
@@ -168,18 +217,17 @@ def start_stream_load(store: Store, feeds: DataFrame, checkpoint_location: str,
     return writer.start()
 
 
+def create_stream_store(spark: SparkSession, folder: str, path: str) -> Store:
+    """A store for streaming loads at ``path``, created from the folder's stored tables if absent."""
+    store = stream_store(spark, path)
+    store.create(S.kept_rooms(spark, folder), S.kept_students(spark, folder))
+    return store
+
+
 def room_occupancy(store: Store) -> DataFrame:
-    """Students per stored room from the count changes of every committed micro-batch."""
-    rooms = store.rooms().select(F.col("id").alias("room_id"), F.col("name").alias("room_name"))
-    counts = store.table("occupancy").groupBy("room").agg(F.sum("added").alias("n"))
-    seed = store.students().where(F.col("load_batch").isNull()).groupBy("room").agg(F.count(F.lit(1)).alias("k"))
-    return (
-        rooms.join(counts, F.col("room_id") == counts["room"], "left")
-        .drop("room")
-        .join(seed, F.col("room_id") == seed["room"], "left")
-        .select(
-            "room_id",
-            "room_name",
-            (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("k"), F.lit(0))).cast("long").alias("number_of_students"),
-        )
-    )
+    """Students per stored room: those the store began with and the changes of every micro-batch."""
+    rooms = store.rooms().select(F.col("id").alias("room"), F.col("name").alias("room_name"))
+    first = store.table("students").where("at is null").select("room", F.lit(1).cast("long").alias("added"))
+    counts = store.table("occupancy").unionByName(first).groupBy("room").agg(F.sum("added").alias("n"))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    return rooms.join(counts, "room", "left").select(F.col("room").alias("room_id"), "room_name", n.alias("number_of_students"))

@@ -256,98 +256,42 @@ def sequential_upload(kept_rooms, kept_students, files):
     return rooms, students, rejects, log
 
 
-def sequential_stream(kept_rooms, kept_students, room_rows, student_rows):
-    """Arrival-order load: (received_at, rooms before students, seq); run flags over the whole feed."""
+def sequential_stream(kept_rooms, kept_students, room_rows, student_rows, removals=()):
+    """Load in order of arrival (then rooms, students, removals, then seq); runs are judged as a whole.
+
+    Returns (rooms {id: name}, students {id: row}, rejects {(source, seq): reason}).
+    """
     rooms = {int(r["id"]): r["name"] for r in kept_rooms}
-    keys = {fold(r["name"]) for r in kept_rooms}
     students = {int(s["id"]): dict(s) for s in kept_students}
     rejects = {}
-    rc = [dict(coerce_room(r), received_at=r["received_at"], kind=0) for r in distinct_by_seq(room_rows)]
-    sc = [dict(coerce_student(r), received_at=r["received_at"], kind=1) for r in distinct_by_seq(student_rows)]
+    rc = [dict(coerce_room(r), at=r["received_at"], kind=0) for r in distinct_by_seq(room_rows)]
+    sc = [dict(coerce_student(r), at=r["received_at"], kind=1) for r in distinct_by_seq(student_rows)]
+    gone = [{"at": r["requested_at"], "kind": 2, "seq": r["removal_id"], "room": r["room_id"]} for r in removals]
     rooms_bad = {r["batch_id"] for r in rc if r["invalid"]}
     students_bad = {s["batch_id"] for s in sc if s["invalid"]}
-    for row in sorted(rc + sc, key=lambda r: (r["received_at"], r["kind"], r["seq"])):
-        b = row["batch_id"]
-        if row["kind"] == 0:
-            key = ("rooms", row["seq"])
-            if row["invalid"]:
-                rejects[key] = "invalid_value"
-            elif b in rooms_bad:
-                rejects[key] = "batch_rejected"
-            elif row["id"] is None or row["name"] is None:
-                rejects[key] = "null_field"
-            elif row["id"] in rooms:
-                rejects[key] = "id_taken"
-            elif fold(row["name"]) in keys:
-                rejects[key] = "name_taken"
-            else:
-                rooms[row["id"]] = row["name"]
-                keys.add(fold(row["name"]))
+    for row in sorted(rc + sc + gone, key=lambda r: (r["at"], r["kind"], r["seq"])):
+        if row["kind"] == 2:
+            if rooms.pop(row["room"], None) is not None:
+                students = {i: s for i, s in students.items() if int(s["room"]) != row["room"]}
+            continue
+        source, fields = (("rooms", ("id", "name")), ("students", ("id", "name", "birthday", "sex", "room")))[row["kind"]]
+        reason = None
+        if row["invalid"]:
+            reason = "invalid_value"
+        elif row["batch_id"] in rooms_bad or source == "students" and row["batch_id"] in students_bad:
+            reason = "batch_rejected"
+        elif any(row[k] is None for k in fields):
+            reason = "null_field"
+        elif source == "students" and row["room"] not in rooms:
+            reason = "unknown_room"
+        elif row["id"] in (rooms if source == "rooms" else students):
+            reason = "id_taken"
+        elif source == "rooms" and fold(row["name"]) in {fold(name) for name in rooms.values()}:
+            reason = "name_taken"
+        elif source == "rooms":
+            rooms[row["id"]] = row["name"]
         else:
-            key = ("students", row["seq"])
-            if row["invalid"]:
-                rejects[key] = "invalid_value"
-            elif b in rooms_bad or b in students_bad:
-                rejects[key] = "batch_rejected"
-            elif any(row[k] is None for k in ("id", "name", "birthday", "sex", "room")):
-                rejects[key] = "null_field"
-            elif row["room"] not in rooms:
-                rejects[key] = "unknown_room"
-            elif row["id"] in students:
-                rejects[key] = "id_taken"
-            else:
-                students[row["id"]] = row
-    return rooms, students, rejects
-
-
-def windowed_stream(kept_rooms, kept_students, windows):
-    """Arrival-order load over successive windows of (room rows, student rows).
-
-    A run's flags grow as its rows are seen: each window first adds the
-    invalid values it holds, then decides its rows in arrival order.
-    """
-    rooms = {int(r["id"]): r["name"] for r in kept_rooms}
-    keys = {fold(r["name"]) for r in kept_rooms}
-    students = {int(s["id"]): dict(s) for s in kept_students}
-    rejects, seen = {}, set()
-    rooms_bad, students_bad = set(), set()
-    for room_rows, student_rows in windows:
-        rc = [dict(coerce_room(r), received_at=r["received_at"], kind=0) for r in distinct_by_seq(room_rows)
-              if ("rooms", r["seq"]) not in seen]
-        sc = [dict(coerce_student(r), received_at=r["received_at"], kind=1) for r in distinct_by_seq(student_rows)
-              if ("students", r["seq"]) not in seen]
-        seen |= {("rooms", r["seq"]) for r in rc} | {("students", s["seq"]) for s in sc}
-        rooms_bad |= {r["batch_id"] for r in rc if r["invalid"]}
-        students_bad |= {s["batch_id"] for s in sc if s["invalid"]}
-        for row in sorted(rc + sc, key=lambda r: (r["received_at"], r["kind"], r["seq"])):
-            b = row["batch_id"]
-            if row["kind"] == 0:
-                key = ("rooms", row["seq"])
-                if row["invalid"]:
-                    rejects[key] = "invalid_value"
-                elif b in rooms_bad:
-                    rejects[key] = "batch_rejected"
-                elif row["id"] is None or row["name"] is None:
-                    rejects[key] = "null_field"
-                elif row["id"] in rooms:
-                    rejects[key] = "id_taken"
-                elif fold(row["name"]) in keys:
-                    rejects[key] = "name_taken"
-                else:
-                    rooms[row["id"]] = row["name"]
-                    keys.add(fold(row["name"]))
-            else:
-                key = ("students", row["seq"])
-                if row["invalid"]:
-                    rejects[key] = "invalid_value"
-                elif b in rooms_bad or b in students_bad:
-                    rejects[key] = "batch_rejected"
-                elif any(row[k] is None for k in ("id", "name", "birthday", "sex", "room")):
-                    rejects[key] = "null_field"
-                elif row["room"] not in rooms:
-                    rejects[key] = "unknown_room"
-                elif row["id"] in students:
-                    rejects[key] = "id_taken"
-                else:
-                    students[row["id"]] = row
+            students[row["id"]] = row
+        if reason:
+            rejects[source, row["seq"]] = reason
     return rooms, students, rejects

@@ -68,9 +68,9 @@ def test_run_log_matches_model(loaded):
 
 def test_reload_adds_nothing(spark, loaded):
     folder, store, _ = loaded
-    before = (store.rooms().count(), store.students().count(), store.committed())
-    assert load_feeds(store, S.room_records(spark, folder), S.student_records(spark, folder)) is None
-    assert (store.rooms().count(), store.students().count(), store.committed()) == before
+    before = (store.rooms().count(), store.students().count(), store.loads().count())
+    assert load_feeds(store, S.room_records(spark, folder), S.student_records(spark, folder)) == 0
+    assert (store.rooms().count(), store.students().count(), store.loads().count()) == before
 
 
 def test_unique_keys_first_wins_matches_model(spark):

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pandas as pd
 import pytest
 
 from data_folders import data_dir
 from lodgeflow.jobs import streams as ST
 from lodgeflow.plans import reports as R
-from lodgeflow.streaming.feeds import apply_micro_batch, room_occupancy
-from sequential_model import sequential_stream, windowed_stream
+from lodgeflow.streaming.feeds import apply_micro_batch, as_events, removal_events, room_occupancy, stream_store
+from sequential_model import sequential_stream
 
 
 def _records(folder, name):
@@ -17,10 +20,6 @@ def _records(folder, name):
     return [{k: (None if v is None or (isinstance(v, float) and pd.isna(v)) else v) for k, v in r.items()} for r in frame.to_dict("records")]
 
 
-def _records_of(frame):
-    return [{k: (None if v is None or (isinstance(v, float) and pd.isna(v)) else v) for k, v in r.items()} for r in frame.to_dict("records")]
-
-
 def _ts(v):
     return None if v is None else pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
 
@@ -62,19 +61,17 @@ def test_occupancy_matches_report(streamed):
 
 def test_replayed_epoch_is_skipped(spark, streamed):
     folder, store, _ = streamed
-    before = (store.rooms().count(), store.students().count(), store.committed())
-    replayed = next(kind for kind in store.committed_kinds() if kind.startswith("stream:")).split(":")[1]
+    before = (store.rooms().count(), store.students().count(), store.loads().count())
+    replayed = store.loads().where("kind like 'stream:%'").first().kind.split(":")[1]
     feed = spark.read.parquet(f"{folder}/room_records.parquet")
     apply_micro_batch(store, feed.selectExpr("'rooms' AS source", "seq", "batch_id", "received_at", "id", "name",
                                              "CAST(NULL AS STRING) AS birthday", "CAST(NULL AS STRING) AS sex",
                                              "CAST(NULL AS STRING) AS room"), 0, replayed)
-    assert (store.rooms().count(), store.students().count(), store.committed()) == before
+    assert (store.rooms().count(), store.students().count(), store.loads().count()) == before
 
 
 def test_epochs_of_a_new_query_are_not_replays(spark, tmp_path):
     """A new checkpoint starts at epoch 0 again; its records must still be stored or rejected."""
-    from lodgeflow.streaming.feeds import stream_store
-
     store = stream_store(spark, str(tmp_path / "store"))
     store.create(
         spark.createDataFrame([(1, "Hall")], "id int, name string"),
@@ -85,7 +82,7 @@ def test_epochs_of_a_new_query_are_not_replays(spark, tmp_path):
         "birthday string, sex string, room string"
     )
     for query, number in (("first", 2), ("second", 3)):
-        row = ("rooms", number, number, None, str(number), f"Room {number}", None, None, None)
+        row = ("rooms", number, number, dt.datetime(2021, 9, number), str(number), f"Room {number}", None, None, None)
         apply_micro_batch(store, spark.createDataFrame([row], schema), 0, query)
     assert sorted(r.id for r in store.rooms().collect()) == [1, 2, 3]
 
@@ -95,8 +92,8 @@ def test_an_unreadable_store_is_not_an_empty_one(spark, tmp_path):
 
     from lodgeflow.plans.store import Store
 
-    (tmp_path / "commits").mkdir()
-    (tmp_path / "commits" / "part-0.parquet").write_text("no Parquet: made up for the test")
+    (tmp_path / "loads").mkdir()
+    (tmp_path / "loads" / "part-0.parquet").write_text("no Parquet: made up for the test")
     with pytest.raises(Exception) as error:
         Store(spark, str(tmp_path)).exists()
     assert not isinstance(error.value, AnalysisException) or error.value.getCondition() != "PATH_NOT_FOUND"
@@ -116,41 +113,73 @@ def test_redelivered_records_are_applied_once(spark, streamed):
     assert (store.rooms().count(), store.students().count(), store.rejects().count()) == before
 
 
-def test_stream_over_several_micro_batches(spark, tmp_path):
-    """Feeds split into three arrival windows (files built here), one file per trigger."""
-    import time
+def made_up_feeds(seed):
+    """Few ids and names, so that records meet; late invalid values; rooms removed and delivered again."""
+    rng = random.Random(seed)
+    start = dt.datetime(2021, 9, 1)
+
+    def when():
+        return start + dt.timedelta(minutes=rng.randrange(400))
+
+    names = ["Hall", "hall", "Den", "dén", "Attic", "Loft", "Nook", None]
+    rooms = [
+        {"seq": i, "batch_id": rng.randrange(8), "received_at": when(), "id": rng.choice(["1", "2", "3", "04", None]), "name": rng.choice(names)}
+        for i in range(60)
+    ]
+    students = [
+        {
+            "seq": i, "batch_id": rng.randrange(12), "received_at": when(), "id": str(rng.randrange(25)), "name": "Ann",
+            "birthday": "2001-02-03", "sex": rng.choice("MF"), "room": rng.choice("12349"),
+        }
+        for i in range(200)
+    ]
+    rooms[7]["id"], students[9]["sex"], students[90]["room"] = "x", "?", "1.5"
+    removals = [{"removal_id": i, "room_id": rng.randrange(1, 5), "requested_at": when()} for i in range(25)]
+    return rooms, students, removals
+
+
+ROOM_FEED = "seq long, batch_id long, received_at timestamp, id string, name string"
+STUDENT_FEED = ROOM_FEED + ", birthday string, sex string, room string"
+
+
+@pytest.mark.parametrize("parts, in_order, with_removals", [(4, True, False), (4, True, True), (3, False, True)])
+def test_how_the_stream_is_cut_does_not_matter(spark, tmp_path, parts, in_order, with_removals):
+    rooms, students, removals = made_up_feeds(parts)
+    removals = removals if with_removals else []
+    kept_rooms = [{"id": 1, "name": "Main"}, {"id": 9, "name": "Nook"}]
+    kept_students = [{"id": i, "name": "Eve", "birthday": dt.datetime(2000, 1, 1), "sex": "F", "room": 1 + 8 * (i % 2)} for i in range(5)]
+    store = stream_store(spark, str(tmp_path / "store"))
+    store.create(
+        spark.createDataFrame([tuple(r.values()) for r in kept_rooms], "id int, name string"),
+        spark.createDataFrame([tuple(s.values()) for s in kept_students], "id int, name string, birthday timestamp_ntz, sex string, room int"),
+    )
 
-    folder = data_dir("sf0.01")
-    rooms = pd.read_parquet(f"{folder}/room_records.parquet")
-    students = pd.read_parquet(f"{folder}/student_records.parquet")
-    cuts = students["received_at"].quantile([1 / 3, 2 / 3]).tolist()
-
-    def window(frame, i):
-        lo = cuts[i - 1] if i > 0 else None
-        hi = cuts[i] if i < 2 else None
-        keep = pd.Series(True, index=frame.index)
-        if lo is not None:
-            keep &= frame["received_at"] > lo
-        if hi is not None:
-            keep &= frame["received_at"] <= hi
-        return frame[keep]
-
-    feeds = tmp_path / "feeds"
-    feeds.mkdir()
-    for name in ("kept_rooms", "kept_students"):
-        pd.read_parquet(f"{folder}/{name}.parquet").to_parquet(feeds / f"{name}.parquet")
-    windows = []
-    for i in range(3):
-        r, s = window(rooms, i), window(students, i)
-        r.to_parquet(feeds / f"room_records-{i}.parquet")
-        s.to_parquet(feeds / f"student_records-{i}.parquet")
-        windows.append((_records_of(r), _records_of(s)))
-        time.sleep(1.1)  # distinct modification times keep the files in window order
-    store = ST.streamed_store(spark, str(feeds), str(tmp_path / "store"), max_files_per_trigger=1)
-    assert len([k for k in store.committed_kinds() if k.startswith("stream:")]) == 3
-    want_rooms, want_students, want_rejects = windowed_stream(
-        _records(folder, "kept_rooms"), _records(folder, "kept_students"), windows
+    def rows(records, schema):
+        return spark.createDataFrame([tuple(r.values()) for r in records], schema)
+
+    events = (
+        as_events(rows(rooms, ROOM_FEED), "rooms")
+        .unionByName(as_events(rows(students, STUDENT_FEED), "students"))
+        .unionByName(removal_events(rows(removals, "removal_id long, room_id int, requested_at timestamp")))
+        .collect()
     )
-    assert {(r.id, r.name) for r in store.rooms().collect()} == set(want_rooms.items())
-    assert {r.id for r in store.students().collect()} == set(want_students)
+    if in_order:
+        events.sort(key=lambda event: event.received_at)
+    else:
+        random.Random(1).shuffle(events)
+    schema = "source string, " + STUDENT_FEED
+    for epoch in range(parts):
+        part = events[epoch * len(events) // parts : (epoch + 1) * len(events) // parts]
+        apply_micro_batch(store, spark.createDataFrame(part, schema), epoch)
+    want_rooms, want_students, want_rejects = sequential_stream(kept_rooms, kept_students, rooms, students, removals)
+    assert {r.id: r.name for r in store.rooms().collect()} == want_rooms
+    assert {r.id: r.room for r in store.students().collect()} == {i: int(s["room"]) for i, s in want_students.items()}
     assert {(r.source, r.seq): r.reason for r in store.rejects().collect()} == want_rejects
+    assert {tuple(r) for r in room_occupancy(store).collect()} == {tuple(r) for r in R.by_students(store.rooms(), store.students()).collect()}
+
+
+def test_replayed_feeds_match_the_model(spark):
+    folder = data_dir("sf0.01")
+    rooms, students, _ = sequential_stream(*(_records(folder, t) for t in ("kept_rooms", "kept_students", "room_records", "student_records", "room_removals")))
+    got = {tuple(r) for r in ST.replay_loads_and_removals(spark, folder).collect()}
+    assert got == {("rooms", i, name, i) for i, name in rooms.items()} | {("students", i, s["name"], int(s["room"])) for i, s in students.items()}

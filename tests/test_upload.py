@@ -49,15 +49,15 @@ def test_rejects(uploaded):
 
 def test_run_log(uploaded):
     _, store, (_, _, _, log) = uploaded
-    got = {r.upload_run: (r.status, r.rooms_added, r.students_added) for r in store.table("upload_log").collect()}
+    got = {r.upload_run: (r.status, r.rooms_added, r.students_added) for r in store.upload_log().collect()}
     assert got == log
 
 
 def test_second_upload_load_adds_nothing(spark, uploaded):
     folder, store, _ = uploaded
-    before = (store.students().count(), store.committed())
-    assert load_uploads(store, S.upload_files(spark, folder)) is None
-    assert (store.students().count(), store.committed()) == before
+    before = (store.students().count(), store.loads().count())
+    assert load_uploads(store, S.upload_files(spark, folder)) == 0
+    assert (store.students().count(), store.loads().count()) == before
 
 
 # Made-up bodies covering each way a file can be malformed.
