@@ -1,4 +1,4 @@
-"""Connected components, and groups of near-equal values found through shared keys."""
+"""Groups of near-equal values found through shared keys."""
 
 from __future__ import annotations
 
@@ -7,39 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.operators.components import connected_components
 from lodgeflow.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of ``edges(a, b)``; a component is named by its smallest node.
-
-    Alternates the large-star and small-star steps until the edges stop
-    changing. Each step is an aggregate (combined before the shuffle) and a
-    join that adaptive execution can split, so a node with very many
-    neighbours needs no single task. An edge table without rows gives none.
-    """
-    links = materialize(edges.where("a != b").select("a", "b").distinct(), "links")
-    before = None
-    while True:
-        state = links.select(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == before or state[0] == 0:
-            return (
-                links.groupBy(F.col("a").alias("node"))
-                .agg(F.min("b").alias("component"))
-                .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-            )
-        before = state
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        # every edge now points from a larger to a smaller node
-        large = materialize(large.where("a != b").distinct(), "links")
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        small = small.unionByName(lowest.select("a", F.col("low").alias("b")))
-        links = materialize(small.where("a != b").distinct(), "links")
-
-
 def near_groups(keys: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
     """``(node, component)``: nodes joined by chains of near nodes that share a key.
 
