@@ -3,13 +3,16 @@
 Each input partition sorts the 64-bit fingerprints of its texts and sends every
 range of them, Golomb-coded, to the range's owner. Owners answer with one bit
 per fingerprint: seen elsewhere or not. Only texts that may have a copy travel
-whole, and are then compared byte by byte.
+whole, and are then compared byte by byte. Tasks pick them out by a filter of
+fixed size over the fingerprints in question; the few others it lets through are
+texts of their own and change nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,9 @@ from lodgeflow.session import materialize
 
 #: Fingerprints an owner compares at once, about.
 OWNED = 2_000_000
+#: Most bits of the filter that picks out texts, a power of two, and odd numbers that spread fingerprints over it.
+FILTER_BITS = 1 << 25
+SPREAD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -111,6 +117,35 @@ def mark_suspects(prints: DataFrame) -> DataFrame:
     return prints.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(mark, schema)
 
 
+def filter_places(prints: np.ndarray, bits: int) -> np.ndarray:
+    """The bits that stand for each fingerprint, a row for each."""
+    shift = np.uint64(64 - (bits.bit_length() - 1))
+    return np.stack([(prints.view(np.uint64) * np.uint64(odd) >> shift).astype(np.int64) for odd in SPREAD], axis=1)
+
+
+def pick_suspects(rows: DataFrame, prints: DataFrame) -> DataFrame:
+    """The rows of ``rows(doc_id, text)`` whose text may have one of ``prints(print)``."""
+    bits = min(FILTER_BITS, 1 << max(10, (16 * prints.count()).bit_length()))
+
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            places = np.unique(filter_places(frame["print"].to_numpy(np.int64), bits))
+            yield pd.DataFrame({"word": places >> 6, "bit": np.int64(1) << (places & 63)})
+
+    marks = prints.mapInPandas(mark, "word long, bit long").groupBy("word").agg(F.expr("bit_or(bit)").alias("bits"))
+    found = marks.toPandas()  # at most one row per 64 bits of the filter
+    words = np.zeros(bits // 64, np.int64)
+    words[found["word"]] = found["bits"]
+
+    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            own = np.array([xxh64_intdigest(text.encode().lower()) for text in frame["text"]], np.uint64)
+            places = filter_places(own, bits)
+            yield frame[(words[places >> 6] >> (places & 63) & 1).all(axis=1)]
+
+    return rows.mapInPandas(pick, "doc_id long, text string")
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every document.
 
@@ -128,7 +163,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     # Equal texts are combined before they travel, so a text with very many
     # copies is sent once per task and not once per copy.
     plain = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    whole = rows.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", plain.alias("plain"))
+    whole = pick_suspects(rows, marked.where("suspect").select("print")).select("doc_id", plain.alias("plain"))
     classes = whole.groupBy("plain").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     classes = classes.select(F.sha2("plain", 256).alias("text_sha256"), "keep_id", "group_size")
 
