@@ -104,30 +104,41 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(prints: DataFrame, likeness_least: float = 0.9, bands: int = 16) -> DataFrame:
+def near_duplicates(prints: DataFrame, likeness_least: float = 0.97) -> DataFrame:
     """``(doc_id, group_id)``: documents joined by chains of fingerprints at least ``likeness_least`` alike.
 
     The fingerprint's bits are random samples, so each band of neighbouring
-    bits is one too. Documents that agree in a whole band are compared on all
-    bits. A document without near ones is its own group.
+    bits is one too. There are more bands than bits that may differ, so two
+    near fingerprints agree in a whole band; those that do are compared on all
+    bits. A document without near ones is its own group, an empty table gives
+    an empty result.
     """
-    width = BITS // 4 // bands
-    numbers = [F.conv(F.substring("fingerprint", 1 + 8 * i, 8), 16, 10).cast("long") for i in range(BITS // 32)]
-    nodes = prints.select("fingerprint", F.struct(*(n.alias(f"w{i}") for i, n in enumerate(numbers))).alias("node")).distinct()
-    keys = F.array(*(F.concat(F.lit(f"{i}:"), F.substring("fingerprint", 1 + i * width, width)) for i in range(bands)))
     most = int(BITS * (1 - likeness_least) + 1e-9)
+    bands = next((n for n in (4, 8, 16, 32, 64) if n > most), None)
+    if bands is None:
+        raise ValueError("fingerprints must agree in three quarters of their bits")
+    digits = BITS // 4 // bands
+    words = [F.conv(F.substring("fingerprint", 1 + 8 * i, 8), 16, 10).cast("long") for i in range(BITS // 32)]
+    pairs = [words[i].bitwiseOR(F.shiftleft(words[i + 1], 32)).alias(f"w{i // 2}") for i in range(0, len(words), 2)]
+    nodes = materialize(prints.select("fingerprint").distinct().select("fingerprint", F.struct(*pairs).alias("node")), "edit-nodes")
+    bits = (F.conv(F.substring("fingerprint", 1 + i * digits, digits), 16, 10).cast("decimal(20, 0)") for i in range(bands))
+    keys = F.array(*(F.xxhash64(F.lit(i), band) for i, band in enumerate(bits)))
+    several = nodes.select(F.explode(keys).alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = nodes.select(F.explode(keys).alias("key"), "node").join(several.select("key"), "key")
 
     def near(a, b):
-        return sum((F.bit_count(a[f"w{i}"].bitwiseXOR(b[f"w{i}"])) for i in range(BITS // 32)), F.lit(0)) <= most
+        return sum((F.bit_count(a[f"w{i}"].bitwiseXOR(b[f"w{i}"])) for i in range(len(pairs))), F.lit(0)) <= most
 
-    groups = near_groups(nodes.select(F.explode(keys).alias("key"), "node"), near)
-    named = prints.join(nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component")), "fingerprint")
-    named = materialize(named.select("doc_id", "component"), "edit-groups")
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("group_id"))
-    return named.join(smallest, "component").select("doc_id", "group_id")
+    groups = near_groups(materialize(shared, "edit-keys"), near)
+    named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
+    named = materialize(named, "edit-groups")
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(named, "fingerprint")
+    smallest = least.groupBy("component").agg(F.min("least").alias("group_id"))
+    group_of = named.join(smallest, "component").select("fingerprint", "group_id")
+    return prints.join(group_of, "fingerprint").select("doc_id", "group_id")
 
 
-def with_following(rows: DataFrame, per_range: int = 20_000) -> DataFrame:
+def with_following(rows: DataFrame, per_range: int = 10_000) -> DataFrame:
     """``(piece, spare, doc_id, text)`` placed so that each text's follower in descending ``doc_id`` comes next.
 
     The ids are cut into ranges. The first row of every range is also sent, as
@@ -149,7 +160,7 @@ def with_following(rows: DataFrame, per_range: int = 20_000) -> DataFrame:
     spare = rows.sparkSession.createDataFrame(before, "doc_id long, piece int")
     again = rows.join(F.broadcast(spare), "doc_id").select("piece", F.lit(True).alias("spare"), "doc_id", "text")
     both = placed.select("piece", F.lit(False).alias("spare"), "doc_id", "text").unionByName(again)
-    return both.repartition(pieces, "piece").sortWithinPartitions("piece", "spare", F.desc("doc_id"))
+    return both.repartitionByRange(pieces, "piece").sortWithinPartitions("piece", "spare", F.desc("doc_id"))
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from lodgeflow.llm import (
     toxicity,
 )
 from lodgeflow.llm.texts import documents, in_fold
+from lodgeflow.session import materialize
 from lodgeflow.sources.tables import read_table
 
 #: Share of all tokens that each language is to have in the mix.
@@ -34,8 +35,10 @@ def token_ranks(folder: str | None = None) -> dict[bytes, int]:
 
 
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, compared with an edited copy and with the next document."""
-    return edit_prints.compare_edited(documents(spark, folder))
+    """Fingerprints of all documents, compared with an edited copy and the next document, and their groups."""
+    compared = materialize(edit_prints.compare_edited(documents(spark, folder)), "edit-prints")
+    groups = edit_prints.near_duplicates(compared.select("doc_id", "fingerprint"))
+    return compared.join(groups.distinct(), "doc_id")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -120,5 +121,25 @@ def test_likeness_falls_with_edits():
 def test_edit_groups(make_docs):
     text = word_text(random.Random(1), 400)
     docs = make_docs({5: text, 2: text[:-9] + text[-8:], 9: word_text(random.Random(2), 400), 7: None})
-    groups = edit_prints.near_duplicates(edit_prints.fingerprints(docs), 0.85, bands=32)
+    groups = edit_prints.near_duplicates(edit_prints.fingerprints(docs), 0.85)
     assert {tuple(r) for r in groups.collect()} == {(5, 2), (2, 2), (9, 9), (7, 7)}
+
+
+def test_edit_groups_equal_all_pairs(spark):
+    rng = random.Random(8)
+    prints = [rng.getrandbits(256) for _ in range(40)]
+    for _ in range(160):  # near copies, spread over all bits, at and beyond the limit of seven
+        copy = rng.choice(prints)
+        for bit in rng.sample(range(256), rng.choice([0, 1, 4, 7, 8, 9])):
+            copy ^= 1 << bit
+        prints.append(copy)
+    group, changed = list(range(len(prints))), True
+    while changed:
+        changed = False
+        for a, b in itertools.combinations(range(len(prints)), 2):
+            if (prints[a] ^ prints[b]).bit_count() <= 7 and group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    rows = spark.createDataFrame([(i, f"{p:064x}") for i, p in enumerate(prints)], "doc_id long, fingerprint string")
+    assert {tuple(r) for r in edit_prints.near_duplicates(rows).collect()} == set(enumerate(group))
+    assert edit_prints.near_duplicates(rows.where("false")).count() == 0
