@@ -176,7 +176,8 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     The first copy of a passage stays. ``n_chars``, if there, is counted anew
     where words went. A text that only repeats others becomes empty; null and
     empty texts, and rows without an id, stay as they are. Rows with the same
-    id are taken for copies of one document and lose the same words.
+    id are taken for copies of one document and lose the same words. Columns may
+    have any names; an empty table stays empty.
     """
 
     @F.pandas_udf("string")
@@ -184,12 +185,12 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         rows = zip(text, starts, ends)
         return pd.Series([None if t is None else without_runs(t, s, e, min_words) for t, s, e in rows], dtype=object)
 
-    runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
-    joined = docs.join(runs, "doc_id", "left")
-    found = F.col("_runs").isNotNull()
-    joined = joined.withColumn("_kept", cut(F.when(found, F.col("text")), "_runs.start", "_runs.end"))
-    changed = {"text": F.when(found, F.col("_kept")).otherwise(F.col("text"))}
+    runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    found, row = F.col("runs").isNotNull(), F.col("row")
+    joined = docs.select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id", "left")
+    joined = joined.withColumn("kept", cut(F.when(found, row["text"]), "runs.start", "runs.end"))
+    changed = {"text": F.when(found, F.col("kept")).otherwise(row["text"])}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        changed["n_chars"] = F.when(found, F.length("_kept").cast(kind)).otherwise(F.col("n_chars"))
-    return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+        changed["n_chars"] = F.when(found, F.length("kept").cast(kind)).otherwise(row["n_chars"])
+    return joined.select(*(changed.get(c, row[c]).alias(c) for c in docs.columns))

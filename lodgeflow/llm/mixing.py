@@ -151,10 +151,10 @@ def repeat_documents(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
     The part of a rate after the point is the chance of one more copy, drawn
     from the id, so a rerun gives the same rows. Documents without a rate
-    appear once.
+    appear once. Columns may have any names.
     """
-    rates = rates.groupBy("doc_id").agg(F.max("rate").alias("_rate"))
+    rates = rates.groupBy("doc_id").agg(F.max("rate").alias("rate"))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(rates, "doc_id", "left")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    copies = F.floor(F.coalesce("_rate", F.lit(1.0)) + chance).cast("int")
-    joined = docs.join(rates, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-    return joined.select(docs.columns)
+    copies = F.floor(F.coalesce("rate", F.lit(1.0)) + chance).cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

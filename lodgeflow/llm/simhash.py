@@ -68,7 +68,9 @@ def near_duplicates(docs: DataFrame, size: int = 3, max_bits: int = 3) -> DataFr
         raise ValueError("halves with one bit left out find up to three differing bits")
     prints = materialize(fingerprints(docs, size), "prints")
     classes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "print-classes")
-    groups = near_groups(half_variants(classes), lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits)
+    # A fingerprint has 66 variants, so even a small table of them is dealt to all tasks first.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = near_groups(half_variants(classes.repartition(tasks, "print")), lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits)
     groups = materialize(
         classes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
             "print", "first_id", F.coalesce("component", "print").alias("component")
