@@ -6,17 +6,17 @@ bundle order, rows as objects with the report's columns in order and NULL as
 ``<sort_type_value>`` holds the report name followed by one ``<data>`` per
 row with one child per column, NULL as ``None``, text escaped.
 
-A document is one file. Its records are built and sorted in a distributed
-stage and cut from their lineage; a single task then only streams the sorted
-records into the file. Each record is one text line. JSON ignores the line
-breaks; the XML lines break inside a ``<data`` start tag (``<data`` newline
-``>``), which XML allows, so no text node is added to the mixed content.
+A document is a folder of part files, written by all tasks from sorted records;
+joined in name order they are the document. Each record is one text line. JSON
+ignores the line breaks; the XML lines break inside a ``<data`` start tag
+(``<data`` newline ``>``), which XML allows, so no text node is added to the
+mixed content.
 
 Reading a document back gives every line its position in the file from the
 per-partition line counts, so positions within a report come out without
 collecting the document anywhere.
 
-Reports too large for one file go to the dataset writers, one folder per
+Reports too large for one document go to the dataset writers, one folder per
 report written by all tasks in parallel.
 """
 
