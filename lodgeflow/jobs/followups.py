@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.jobs.loads import loaded_store
 from lodgeflow.jobs.streams import streamed_store
+from lodgeflow.operators.coerce import coerce_room_records, coerce_student_records
 from lodgeflow.operators.rehouse import rehouse
-from lodgeflow.plans import identity, recover
+from lodgeflow.plans import causes, changes, corrections, identity, recover
 from lodgeflow.session import fresh_dir
 from lodgeflow.sinks.tables import write_table
 from lodgeflow.sources import tables as S
@@ -41,3 +43,41 @@ def rehouse_removed_students(spark: SparkSession, folder: str) -> DataFrame:
     write_table(result.rooms, f"{out}/rooms")
     write_table(result.students, f"{out}/students")
     return result.moves
+
+
+def reject_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The records and missing rooms to repair, each with the number of records the load lost to it."""
+    rooms = coerce_room_records(S.room_records(spark, folder), stored=True)
+    students = coerce_student_records(S.student_records(spark, folder))
+    return causes.reject_causes(loaded_store(spark, folder).rejects(), rooms, students)
+
+
+def report_changes_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What every load run changed in the four reports."""
+    store = loaded_store(spark, folder)
+    return changes.report_changes(store.rooms(), store.students())
+
+
+def corrected(spark: SparkSession, folder: str) -> corrections.Corrected:
+    """The folder's stored tables after its feeds have corrected them."""
+    stored = S.kept_rooms(spark, folder), S.kept_students(spark, folder)
+    return corrections.correct(*stored, S.room_records(spark, folder), S.student_records(spark, folder))
+
+
+def correcting_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Let later feed records correct stored rooms and students; write both tables and return them as one."""
+    load = corrected(spark, folder)
+    out = fresh_dir(spark, "corrected")
+    rooms = write_table(load.rooms, f"{out}/rooms", read_back=True)
+    students = write_table(load.students(), f"{out}/students", read_back=True)
+    columns = ("source", "id", "name", "birthday", "sex", "room")
+    rooms = rooms.select(
+        F.lit("rooms").alias("source"), "id", "name", F.lit(None).cast("timestamp_ntz").alias("birthday"),
+        F.lit(None).cast("string").alias("sex"), F.col("id").alias("room"),
+    )
+    return rooms.unionByName(students.select(F.lit("students").alias("source"), *columns[1:]))
+
+
+def peak_room_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """The most students each room held at once while corrections moved students between rooms."""
+    return corrections.peak_occupancy(corrected(spark, folder))
