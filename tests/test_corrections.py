@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from data_folders import data_dir
 from lodgeflow.jobs import followups
@@ -191,3 +192,16 @@ def test_report_changes_end_at_the_last_reports(spark):
     from lodgeflow.jobs.loads import feed_report_bundle
 
     assert current == {(r.report, r.room_id): tuple(r[2:]) for r in feed_report_bundle(spark, folder).collect()}
+
+
+def test_empty_feeds_change_nothing(spark):
+    rooms = spark.createDataFrame([(1, "A"), (2, "B")], "id int, name string")
+    born = pd.Timestamp(2001, 2, 3).to_pydatetime()
+    students = spark.createDataFrame([(7, "Ann", born, "F", 1)], "id int, name string, birthday timestamp_ntz, sex string, room int")
+    feed = spark.createDataFrame([], FEEDS)
+    load = correct(rooms, students, feed, spark.createDataFrame([], f"{FEEDS}, birthday string, sex string, room string"))
+    assert sorted(load.rooms.collect()) == [(1, "A"), (2, "B")]
+    assert [r.id for r in load.students().collect()] == [7]
+    assert sorted(peak_occupancy(load).collect()) == [(1, 1, None, 1), (2, 0, None, 0)]
+    never = F.lit(None).cast("long")
+    assert report_changes(rooms.withColumn("load_batch", never), students.withColumn("load_batch", never)).count() == 0
