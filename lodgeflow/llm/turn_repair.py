@@ -18,6 +18,7 @@ come first is read off.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,23 +31,32 @@ REROLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
 _BLANK = r"[\x20\x09-\x0D]"
 _SOUND, _CUT, _USELESS = range(3)
 
-#: What may follow what was last written: nothing yet, or a turn by its initial.
+#: What was last written, nothing yet or a turn by its initial, and what may follow it.
 _AFTER = {"": {"s": "s", "u": "u"}, "s": {"u": "u"}, "u": {"a": "a"}, "a": {"u": "u"}}
+_WRITTEN = list(_AFTER)
+_PLACE = {last: place for place, last in enumerate(_WRITTEN)}
 _ENDS = ("", "a")
 _LEGAL = {"su", "ua", "au"}
 
 
-def arcs(initials: str, faults: bytes, at: int, last: str) -> list[tuple[str, int, tuple[int, str]]]:
-    """The edits possible at turn ``at`` after ``last``: letter, cost and the node they lead to."""
+def node_at(at: int, last: str) -> int:
+    """The number of the node before turn ``at`` and after ``last`` was written."""
+    return at * len(_WRITTEN) + _PLACE[last]
+
+
+def arcs(initials: str, faults: bytes, node: int) -> list[tuple[str, int, int]]:
+    """The edits possible at ``node``: letter, cost and the node they lead to."""
+    at, place = divmod(node, len(_WRITTEN))
+    last = _WRITTEN[place]
     after = _AFTER[last]
-    found = [("I", INSERT, (at, role)) for role in "ua" if role in after]
+    found = [("I", INSERT, node_at(at, role)) for role in "ua" if role in after]
     if at < len(initials):
-        found.append(("D", DELETE, (at + 1, last)))
+        found.append(("D", DELETE, node_at(at + 1, last)))
         if faults[at] != _USELESS:
             stays = TRUNCATED if faults[at] == _CUT else 0
             if initials[at] in after:
-                found.append(("K", stays, (at + 1, initials[at])))
-            found.extend(("R", stays + REROLE, (at + 1, role)) for role in "ua" if role in after)
+                found.append(("K", stays, node_at(at + 1, initials[at])))
+            found.extend(("R", stays + REROLE, node_at(at + 1, role)) for role in "ua" if role in after)
     return found
 
 
@@ -54,21 +64,21 @@ def cheapest_edits(initials: str, faults: bytes) -> tuple[int, str]:
     """The least cost of a repair and its edits by initial, the first in ASCII order of all that cost as little.
 
     ``initials`` are those of the turns' roles. ``faults`` says which turns are
-    cut short and which must go.
+    cut short and which must go. Of each turn only four prices are kept.
     """
     size = len(initials)
-    price = {(size, last): 0 for last in _ENDS}
-    settled = set(price)
-    floor = 0
+    ends = {node_at(size, last) for last in _ENDS}
+    price = array("q", [0]) * node_at(size + 1, "")
+    settled, floor = set(ends), 0
     for at in range(size, -1, -1):
-        column = [(at, last) for last in _AFTER]
+        column = range(node_at(at, ""), node_at(at + 1, ""))
         for node in column:
-            price.setdefault(node, floor)
+            price[node] = floor
         for origin in column:
             path = [origin]
-            while path[-1] not in settled:
+            while path[-1] in column and path[-1] not in settled:
                 node = path[-1]
-                least, onward = min((cost + price[to], to) for _, cost, to in arcs(initials, faults, *node))
+                least, onward = min((cost + price[to], to) for _, cost, to in arcs(initials, faults, node))
                 if price[node] < least:
                     price[node] = least
                     if len(path) > 1:
@@ -77,19 +87,20 @@ def cheapest_edits(initials: str, faults: bytes) -> tuple[int, str]:
                     path.append(onward)
             settled.update(path)
         floor = min(price[node] for node in column)
+        settled.clear()
 
-    letters, nodes = [], {(0, "")}
-    while not any(at == size and last in _ENDS for at, last in nodes):
+    letters, nodes = [], {node_at(0, "")}
+    while not nodes & ends:
         tight = [
             (letter, to)
             for node in nodes
-            for letter, cost, to in arcs(initials, faults, *node)
+            for letter, cost, to in arcs(initials, faults, node)
             if price[node] == cost + price[to]
         ]
         first = min(letter for letter, _ in tight)
         letters.append(first)
         nodes = {to for letter, to in tight if letter == first}
-    return price[0, ""], "".join(letters)
+    return price[0], "".join(letters)
 
 
 def in_order(turns: DataFrame, *before: str) -> DataFrame:
@@ -115,8 +126,8 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     describe the repair, one letter per edit: Keep, Rerole, Delete, Insert.
 
     A null role or text counts as empty; null turn numbers come first and leave
-    no gap; rows without a conversation are left out. Only a few bytes per turn
-    are held at once, never the texts of a conversation.
+    no gap; rows without a conversation are left out. Of a conversation only a
+    digest, the role's initial and four prices per turn are held, never its texts.
     """
     text = F.col("text")
     faults = in_order(readable(turns)).select(
