@@ -36,6 +36,18 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str], payload: Sequ
     return best.select(key, *[F.col(f"_first.{c}").alias(c) for c in fields])
 
 
+def sharing_a_key(rows: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """The ``rows`` that have one of the values listed in ``keys``, given by column name.
+
+    Cuts a large stored table down to what a few new rows can meet. While the
+    values are few, each list is broadcast and the table is not shuffled.
+    """
+    marked = rows
+    for key, values in keys.items():
+        marked = marked.join(values.select(key).distinct().withColumn(f"_has_{key}", F.lit(True)), key, "left")
+    return marked.where(F.coalesce(*(F.col(f"_has_{key}") for key in keys))).select(rows.columns)
+
+
 def _checkpoint(frame: DataFrame) -> DataFrame:
     return materialize(frame, "first-wins")
 

@@ -41,7 +41,7 @@ from lodgeflow.session import materialize, scratch_space, stash
 
 from lodgeflow.functions.text import name_key
 from lodgeflow.operators.coerce import coerce_room_records, coerce_student_records, is_complete
-from lodgeflow.operators.first_wins import first_per_key, first_wins_two_keys
+from lodgeflow.operators.first_wins import first_per_key, first_wins_two_keys, sharing_a_key
 from lodgeflow.plans.store import Store
 from lodgeflow.schema import ROOM_FIELDS, STUDENT_FIELDS
 
@@ -233,7 +233,8 @@ def plan_load(
 
     accepted_rooms, room_rejects = decide_rooms(room_rows, stored_rooms)
     new_rooms = stored("rooms", accepted_rooms)
-    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, new_rooms, store.students())
+    met_students = sharing_a_key(store.students(), {"id": students})
+    accepted_students, student_rejects = decide_students(student_rows, stored_rooms, new_rooms, met_students)
     new_students = stored("students", accepted_students)
     rejects = room_rejects.select(F.lit("rooms").alias("source"), "row_id", "run", "reason").unionByName(
         student_rejects.dropDuplicates(["row_id"]).select(F.lit("students").alias("source"), "row_id", "run", "reason")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.text import name_key
 from lodgeflow.operators.coerce import is_complete
+from lodgeflow.operators.first_wins import sharing_a_key
 from lodgeflow.operators.lifetimes import first_end, first_wins_until, held_at, not_held
 from lodgeflow.schema import ROOM_FIELDS, STUDENT_FIELDS
 from lodgeflow.session import materialize
@@ -43,7 +44,8 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
     ``events`` hold ``source, seq, batch_id, at``, the record's converted fields
     and ``bad``, whether one of them is invalid. ``bad_runs(batch_id, rooms_bad,
     students_bad)`` lists the runs to refuse. Rows to store keep the columns of
-    the stored tables; ``removed`` holds ``source, id, seq, room, at``.
+    the stored tables; ``removed`` holds ``source, id, seq, room, at``. Of the
+    stored tables, only rows that the events can meet are looked at closely.
     """
     flagged = events.join(bad_runs, "batch_id", "left").na.fill(False, ["rooms_bad", "students_bad"])
     removals = events.where("source = 'removals'").select(F.col("room").alias("id"), moment("removals").alias("order"))
@@ -59,8 +61,10 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
 
     room_rows = rows_of("rooms", F.col("rooms_bad"))
     open_rooms = room_rows.where(~F.col("refused") & ~F.col("bad") & is_complete(ROOM_FIELDS))
-    open_rooms = open_rooms.withColumn("name_key", name_key(F.col("name")))
-    old_rooms = materialize(first_end(holders(rooms), removals), "stored-rooms")
+    open_rooms = materialize(open_rooms.withColumn("name_key", name_key(F.col("name"))), "room-records")
+    named = events.select(F.when(F.col("source") == "rooms", F.col("id")).otherwise(F.col("room")).alias("id"))
+    met_rooms = sharing_a_key(rooms, {"id": named, "name_key": open_rooms})
+    old_rooms = materialize(first_end(holders(met_rooms), removals), "stored-rooms")
     for key in ("id", "name_key"):
         open_rooms = not_held(open_rooms, old_rooms, key)
     new_rooms = materialize(first_wins_until(open_rooms, ["id", "name_key"], lambda won: first_end(won, removals)), "new-rooms")
@@ -73,8 +77,7 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
     housed = materialize(housed.withColumn("housed", F.col("_home").isNotNull()).drop("_home", "_since"), "housed-students")
     open_students = housed.where(~F.col("refused") & ~F.col("bad") & is_complete(STUDENT_FIELDS) & F.col("housed"))
     gone = old_rooms.where("until is not null").select(F.col("id").alias("room"), "until")
-    old_students = holders(students).join(gone, "room", "left")
-    known = old_students.join(open_students.select("id"), "id", "left_semi")
+    known = holders(sharing_a_key(students, {"id": open_students})).join(gone, "room", "left")
     new_students = first_wins_until(not_held(open_students, known, "id"), ["id"], lambda won: won)
     new_students = materialize(new_students, "new-students")
 

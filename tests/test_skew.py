@@ -8,6 +8,7 @@ import random
 import pytest
 
 from lodgeflow.jobs.loads import reject_reasons
+from lodgeflow.operators.first_wins import sharing_a_key
 from lodgeflow.plans import reports as R
 from lodgeflow.plans.load import load_feeds
 from lodgeflow.plans.store import Store
@@ -85,3 +86,14 @@ def test_skewed_feeds_match_model(spark, tmp_path, seed):
     counts = {r.room_id: r.number_of_students for r in R.by_students(store.rooms(), store.students()).collect()}
     assert sum(counts.values()) == len(want_students)
     assert sum(r.rows for r in reject_reasons(store).collect()) == len(want_rejects)
+
+
+def test_stored_rows_that_new_ones_can_meet(spark):
+    rows = [(i, f"n{i % 40}", None if i % 3 else i) for i in range(200)] + [(None, None, 1)]
+    stored = spark.createDataFrame(rows, "id int, name string, extra int")
+    ids = spark.createDataFrame([(5,)] * 500 + [(7,), (999,), (None,)], "id int")
+    names = spark.createDataFrame([("n1",), ("n5",), (None,)], "name string")
+    found = sharing_a_key(stored, {"id": ids, "name": names})
+    assert found.columns == stored.columns
+    assert sorted(tuple(r)[:2] for r in found.collect()) == sorted((i, n) for i, n, _ in rows if i in (5, 7) or n in ("n1", "n5"))
+    assert sharing_a_key(stored, {"id": ids.where("false")}).count() == 0
