@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps until the edges stop
     changing. Each step is an aggregate (combined before the shuffle) and a
     join that adaptive execution can split, so a node with very many
-    neighbours needs no single task. An edge table without rows gives none.
+    neighbours needs no single task. The nodes may be as many as the edges, so
+    they are never broadcast. An edge table without rows gives none.
     """
     links = materialize(edges.where("a != b").select("a", "b").distinct(), "links")
     before = None
@@ -29,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         # every edge now points from a larger to a smaller node
         large = materialize(large.where("a != b").distinct(), "links")
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = large.join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         small = small.unionByName(lowest.select("a", F.col("low").alias("b")))
         links = materialize(small.where("a != b").distinct(), "links")

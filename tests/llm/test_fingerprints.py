@@ -10,8 +10,10 @@ import numpy as np
 import xxhash
 
 from sample_text import word_text
-from lodgeflow.llm import edit_prints, exact_dedup, simhash
+from lodgeflow.llm import components, edit_prints, exact_dedup, simhash
 from lodgeflow.llm.texts import text_rows
+from lodgeflow.operators import components as operators_components
+from lodgeflow.session import materialize
 
 
 def odd_texts() -> list[tuple[int, str | None]]:
@@ -143,3 +145,23 @@ def test_edit_groups_equal_all_pairs(spark):
     rows = spark.createDataFrame([(i, f"{p:064x}") for i, p in enumerate(prints)], "doc_id long, fingerprint string")
     assert {tuple(r) for r in edit_prints.near_duplicates(rows).collect()} == set(enumerate(group))
     assert edit_prints.near_duplicates(rows.where("false")).count() == 0
+
+
+def broadcast_steps(docs, monkeypatch) -> dict[str, bool]:
+    """Per step of the search for near-duplicates, whether its plan broadcasts anything."""
+    plans = []
+
+    def recorded(frame, purpose="stage"):
+        plans.append((purpose, frame._jdf.queryExecution().executedPlan().toString()))
+        return materialize(frame, purpose)
+
+    for module in (components, operators_components, simhash):
+        monkeypatch.setattr(module, "materialize", recorded)
+    groups = simhash.near_duplicates(docs)
+    plans.append(("result", groups._jdf.queryExecution().executedPlan().toString()))
+    return {step: any("BroadcastExchange" in plan for purpose, plan in plans if purpose == step) for step, _ in plans}
+
+
+def test_keys_of_fingerprints_are_never_broadcast(make_docs, monkeypatch):
+    steps = broadcast_steps(make_docs(odd_texts()), monkeypatch)
+    assert [steps[step] for step in ("shared-keys", "links", "components", "mixed-keys")] == [False] * 4
