@@ -3,11 +3,12 @@
 A file body must be one strict JSON value (double-quoted strings only,
 nothing but white space around it) that is an array of flat objects. Spark's
 JSON readers are lenient about trailing content and re-render numbers, so the
-per-body check uses the standard library parser in an Arrow-batched helper;
-it returns, for each body, its problem (if any) and the requested keys of each
+per-body check uses the standard library parser in a Python helper; it
+returns, for each body, its problem (if any) and the requested keys of each
 element as text: strings as their content, numbers as their JSON text, null
-or a missing key as NULL. Exploding, converting and loading the elements
-happens in Spark.
+or a missing key as NULL. The helper gets the bodies by the hundred: an Arrow
+batch would hold thousands of parsed files at once. Exploding, converting and
+loading the elements happens in Spark.
 
 Problems: ``not_json`` (not one valid JSON value), ``not_array`` (valid JSON
 that is not an array), ``non_object_element`` (an array holding a
@@ -20,7 +21,6 @@ import json
 import re
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,22 +82,12 @@ def parse_array(body: str | None) -> tuple[str | None, list | None]:
     return problem, elements
 
 
-@F.pandas_udf(PARSED)
-def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    parsed = [parse_array(b) for b in bodies]
-    return pd.DataFrame(
-        {
-            "problem": [p for p, _ in parsed],
-            "elements": [
-                None if e is None else [dict(zip(("is_object", *ELEMENT_KEYS), row)) for row in e] for _, e in parsed
-            ],
-        }
-    )
+_parse_body = F.udf(parse_array, PARSED, useArrow=False)
 
 
 def parse_bodies(body: Column) -> Column:
     """Struct ``(problem, elements)`` for each file body."""
-    return _parse_bodies(body)
+    return _parse_body(body)
 
 
 def parsed_files(files: DataFrame) -> DataFrame:

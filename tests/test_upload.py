@@ -9,7 +9,7 @@ from data_folders import data_dir
 from lodgeflow.jobs import uploads as U
 from lodgeflow.plans.upload import load_uploads
 from lodgeflow.sources import tables as S
-from lodgeflow.sources.json_files import parse_array
+from lodgeflow.sources.json_files import parse_array, parsed_files
 from sequential_model import sequential_upload
 
 
@@ -96,3 +96,10 @@ def test_reject_reasons_by_run(spark, uploaded):
         want[key] = want.get(key, 0) + 1
     got = {(r.upload_run, r.kind, r.reason): r.rows for r in U.upload_reject_reasons(store, S.upload_files(spark, folder)).collect()}
     assert got == want
+
+
+def test_files_are_not_parsed_in_large_batches(spark):
+    # made up for the test
+    files = spark.createDataFrame([(1, "rooms", 1, '[{"id": 1}]')], "file_id long, kind string, upload_run long, body string")
+    plan = parsed_files(files)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
