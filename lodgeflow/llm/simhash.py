@@ -62,7 +62,8 @@ def near_duplicates(docs: DataFrame, size: int = 3, max_bits: int = 3) -> DataFr
     ``component_id`` is the smallest ``doc_id`` of the group, a lone document's
     own. Null and empty texts have fingerprint 0 and are linked like any other;
     repeated rows stay in the result; rows without an id are left out; an empty
-    table gives an empty result. ``max_bits`` may be 0 to 3.
+    table gives an empty result. ``max_bits`` may be 0 to 3. The fingerprints
+    grow with the documents, so no join broadcasts them.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("halves with one bit left out find up to three differing bits")
@@ -72,14 +73,14 @@ def near_duplicates(docs: DataFrame, size: int = 3, max_bits: int = 3) -> DataFr
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = near_groups(half_variants(classes.repartition(tasks, "print")), lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits)
     groups = materialize(
-        classes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
+        classes.join(groups.withColumnRenamed("node", "print").hint("merge"), "print", "left").select(
             "print", "first_id", F.coalesce("component", "print").alias("component")
         ),
         "print-groups",
     )
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "component").select("print", "component_id")
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    named = groups.join(smallest.hint("merge"), "component").select("print", "component_id")
+    return prints.join(named.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def keep_one(docs: DataFrame, size: int = 3, max_bits: int = 3) -> DataFrame:

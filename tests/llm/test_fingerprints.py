@@ -165,3 +165,8 @@ def broadcast_steps(docs, monkeypatch) -> dict[str, bool]:
 def test_keys_of_fingerprints_are_never_broadcast(make_docs, monkeypatch):
     steps = broadcast_steps(make_docs(odd_texts()), monkeypatch)
     assert [steps[step] for step in ("shared-keys", "links", "components", "mixed-keys")] == [False] * 4
+
+
+def test_groups_of_fingerprints_are_never_broadcast(make_docs, monkeypatch):
+    steps = broadcast_steps(make_docs(odd_texts()), monkeypatch)
+    assert (steps["print-groups"], steps["result"]) == (False, False)
