@@ -53,7 +53,9 @@ def first_wins_until(rows: DataFrame, keys: list[str], add_end: Callable[[DataFr
             winners = winners.join(lowest.select("_first.row_id"), "row_id", "left_semi")
         winners = materialize(add_end(winners), "accepted")
         accepted = accepted.unionByName(winners)
+        still_open = pending.select("row_id", "order", *keys)
         for key in keys:
-            pending = not_held(pending, winners, key)
-        pending = materialize(pending, "open-rows")
+            still_open = not_held(still_open, winners, key)
+        still_open = materialize(still_open.select("row_id"), "open-ids")  # usually few
+        pending = materialize(pending.join(still_open, "row_id", "left_semi"), "open-rows")
     return accepted

@@ -79,7 +79,6 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
     gone = old_rooms.where("until is not null").select(F.col("id").alias("room"), "until")
     known = holders(sharing_a_key(students, {"id": open_students})).join(gone, "room", "left")
     new_students = first_wins_until(not_held(open_students, known, "id"), ["id"], lambda won: won)
-    new_students = materialize(new_students, "new-students")
 
     def ended(source: str, *parts: DataFrame) -> DataFrame:
         room = F.col("room") if source == "students" else F.col("id").alias("room")
@@ -107,7 +106,10 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
         .otherwise("id_taken")
     )
     columns = ("source", "seq", "batch_id", "at")
+    # the reason is found before the join, which then moves no other fields
+    judged = housed.select("row_id", "batch_id", "at", student_reason.alias("reason"))
+    left_students = judged.join(new_students.select("row_id"), "row_id", "left_anti")
     rejects = left_rooms.join(free_id, "row_id", "left").select(*columns, room_reason.alias("reason")).unionByName(
-        housed.join(new_students.select("row_id"), "row_id", "left_anti").select(*columns, student_reason.alias("reason"))
+        left_students.select(F.lit("students").alias("source"), F.col("row_id").alias("seq"), "batch_id", "at", "reason")
     )
     return Decisions(new_rooms, new_students, removed, rejects)

@@ -177,7 +177,10 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "
         # copies share their run, so only the records of these runs can be sent again
         runs = batch.select("batch_id").distinct().withColumnRenamed("batch_id", "_run")
         seen = earlier.join(runs, F.col("batch_id").eqNullSafe(F.col("_run")), "left_semi").select("source", "seq")
-        fresh = load.write("events", converted_events(batch).join(seen, ["source", "seq"], "left_anti"))
+        fresh = converted_events(batch)
+        if not seen.isEmpty():  # the records of new runs need no look-up
+            fresh = fresh.join(seen, ["source", "seq"], "left_anti")
+        fresh = load.write("events", fresh)
         if fresh.isEmpty():
             load.finish(tag)
             return
@@ -186,6 +189,7 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "
         if since is not None:
             open_events = fresh.unionByName(earlier.where(F.col("received_at") >= F.lit(since)))
         bad_runs = run_flags(earlier.unionByName(fresh).join(open_events.select("batch_id"), "batch_id", "left_semi"))
+        bad_runs = materialize(bad_runs, "bad-runs")  # its size is known then, and the events need no shuffle to meet it
         before = store.students_at(since)
         decided = decide_events(open_events.withColumnRenamed("received_at", "at"), bad_runs, store.rooms_at(since), before)
         for name in ("rooms", "students"):

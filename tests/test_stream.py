@@ -11,6 +11,7 @@ import pytest
 from data_folders import data_dir
 from lodgeflow.jobs import streams as ST
 from lodgeflow.plans import reports as R
+from lodgeflow.plans.store import ROOM_ROWS, STUDENT_ROWS, Load
 from lodgeflow.streaming.feeds import apply_micro_batch, as_events, removal_events, room_occupancy, stream_store
 from sequential_model import sequential_stream
 
@@ -183,3 +184,23 @@ def test_replayed_feeds_match_the_model(spark):
     rooms, students, _ = sequential_stream(*(_records(folder, t) for t in ("kept_rooms", "kept_students", "room_records", "student_records", "room_removals")))
     got = {tuple(r) for r in ST.replay_loads_and_removals(spark, folder).collect()}
     assert got == {("rooms", i, name, i) for i, name in rooms.items()} | {("students", i, s["name"], int(s["room"])) for i, s in students.items()}
+
+
+def test_records_of_new_runs_are_stored_without_a_look_up(spark, tmp_path, monkeypatch):
+    plans = {}
+    write = Load.write
+
+    def recorded(load, name, frame):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return write(load, name, frame)
+
+    monkeypatch.setattr(Load, "write", recorded)
+    store = stream_store(spark, str(tmp_path / "store"))
+    store.create(*(spark.createDataFrame([], schema) for schema in (ROOM_ROWS, STUDENT_ROWS)))
+    feed = spark.createDataFrame(
+        [(1, 1, dt.datetime(2021, 9, 1), "5", "Five")], "seq long, batch_id long, received_at timestamp, id string, name string"
+    )
+    apply_micro_batch(store, as_events(feed, "rooms"), 0, "first")
+    assert "Join" not in plans["events"]
+    apply_micro_batch(store, as_events(feed, "rooms"), 1, "first")  # the same record again
+    assert "Join" in plans["events"] and store.table("events").count() == 1
