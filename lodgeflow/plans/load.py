@@ -111,42 +111,38 @@ def decide_students(
 ) -> tuple[DataFrame, DataFrame]:
     """Accepted students and student rejects.
 
-    ``students`` holds ``row_id, run, order, id, name, birthday, sex, room,
-    invalid, blocked, unit_bad``. A room is known to a student when it is a
-    stored room or one that the same or an earlier run has just added.
+    ``students`` holds ``row_id, run, id, name, birthday, sex, room, invalid,
+    blocked, unit_bad`` and is visited by ``run, row_id``. A room is known to a student when it is a
+    stored room or one that the same or an earlier run has just added. Rows are
+    decided by their keys alone; the other fields join the accepted ones at the
+    end, when the caller stores them.
     """
     available = (
         stored_rooms.select(F.col("id").alias("room"), F.lit(None).cast("long").alias("_from"))
         .unionByName(accepted_rooms.select(F.col("id").alias("room"), F.col("run").alias("_from")))
         .withColumn("_known", F.lit(True))
     )
-
-    def tagged(rows: DataFrame) -> DataFrame:
-        known = F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col("run")))
-        return rows.join(available, "room", "left").withColumn("_room_ok", known)
-
-    eligible = tagged(students).where(
-        F.col("blocked").isNull()
-        & ~F.col("unit_bad")
-        & (F.size("invalid") == 0)
-        & is_complete(STUDENT_FIELDS)
-        & F.col("_room_ok")
-    ).join(stored_students.select("id"), "id", "left_anti")
-    accepted = first_per_key(eligible, "id", ["order"], ["row_id", "run", "name", "birthday", "sex", "room"]).select(
-        "row_id", "run", "order", "id", "name", "birthday", "sex", "room"
-    )
-    accepted = materialize(accepted, "accepted-students")
-    reason = (
+    fault = (
         F.when(F.col("blocked").isNotNull(), F.col("blocked"))
         .when(F.size("invalid") > 0, "invalid_value")
         .when(F.col("unit_bad"), "batch_rejected")
         .when(~is_complete(STUDENT_FIELDS), "null_field")
-        .when(~F.col("_room_ok"), "unknown_room")
-        .otherwise("id_taken")
     )
-    left_over = students.join(accepted.select("row_id"), "row_id", "left_anti")
-    rejects = tagged(left_over).select("row_id", "run", reason.alias("reason"))
-    return accepted, rejects
+    judged = students.select("row_id", "run", "id", "room", fault.alias("reason"))
+
+    def housed(rows: DataFrame) -> DataFrame:
+        known = F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col("run")))
+        reason = F.coalesce("reason", F.when(~known, "unknown_room"))
+        return rows.join(available, "room", "left").select("row_id", "run", "id", reason.alias("reason"))
+
+    eligible = housed(judged.where("reason is null")).where("reason is null")
+    eligible = eligible.join(stored_students.select("id"), "id", "left_anti")
+    accepted = first_per_key(eligible, "id", ["run", "row_id"], []).select("row_id")
+    accepted = materialize(accepted, "accepted-students")
+    rejects = housed(judged.join(accepted, "row_id", "left_anti"))
+    rejects = rejects.select("row_id", "run", F.coalesce("reason", F.lit("id_taken")).alias("reason"))
+    rows = students.where(fault.isNull()).select("row_id", "run", *STUDENT_FIELDS)
+    return rows.join(accepted, "row_id", "left_semi").dropDuplicates(["row_id"]), rejects
 
 
 def feed_rows(rooms: DataFrame, students: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,7 +162,6 @@ def feed_rows(rooms: DataFrame, students: DataFrame, runs: DataFrame) -> tuple[D
     student_rows = students.join(status, "batch_id", "inner").select(
         F.col("seq").alias("row_id"),
         F.col("batch_id").alias("run"),
-        order.alias("order"),
         "id",
         "name",
         "birthday",
