@@ -23,7 +23,7 @@ def recover_rejects(store: Store, room_feed: DataFrame, student_feed: DataFrame)
     def retried(source: str, converted: DataFrame) -> DataFrame:
         stored = store.table(source).select("seq")
         left = rejects.where(F.col("source") == source).join(stored, "seq", "left_anti").select("seq", "was")
-        rows = converted.join(left, "seq").withColumnsRenamed({"seq": "row_id", "batch_id": "run"})
+        rows = converted.join(left, "seq").dropDuplicates(["seq"]).withColumnsRenamed({"seq": "row_id", "batch_id": "run"})
         return materialize(
             rows.withColumns(
                 {"order": F.struct("run", "row_id"), "blocked": F.lit(None).cast("string"), "unit_bad": F.lit(False)}
@@ -35,17 +35,17 @@ def recover_rejects(store: Store, room_feed: DataFrame, student_feed: DataFrame)
     rooms = retried("rooms", coerce_room_records(room_feed, stored=True))
     new_rooms, _ = decide_rooms(rooms, store.rooms())
     all_rooms = store.rooms().select("id").unionByName(new_rooms.select("id"))
-    students = retried("students", coerce_student_records(student_feed))
+    students = retried("students", coerce_student_records(student_feed, distinct=False))
     new_students, _ = decide_students(students, all_rooms, new_rooms.where("false"), store.students())
 
     out = []
     for source, rows, accepted in (("rooms", rooms, new_rooms), ("students", students, new_students)):
-        load.write(source, accepted.withColumnsRenamed({"run": "load_batch", "row_id": "seq"}))
+        new = load.write(source, accepted.withColumnsRenamed({"run": "load_batch", "row_id": "seq"}))
         room = F.col("id") if source == "rooms" else F.col("room")
-        found = accepted.join(rows.select("row_id", "was"), "row_id")
+        found = new.join(rows.select(F.col("row_id").alias("seq"), "was"), "seq")
         out.append(
             found.select(
-                F.lit(source).alias("source"), F.col("row_id").alias("seq"), F.col("run").alias("batch_id"), "id",
+                F.lit(source).alias("source"), "seq", F.col("load_batch").alias("batch_id"), "id",
                 room.alias("room"), F.col("was").alias("reason"),
             )
         )

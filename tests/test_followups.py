@@ -14,6 +14,7 @@ from lodgeflow.jobs import followups
 from lodgeflow.jobs.loads import loaded_store
 from lodgeflow.operators.numbering import number_within
 from lodgeflow.operators.rehouse import rehouse
+from lodgeflow.plans import identity, recover
 from lodgeflow.plans.identity import VALUES, room_identity_groups, student_versions
 from lodgeflow.plans.recover import compare_rows, recover_rejects
 from lodgeflow.sources import tables as S
@@ -168,3 +169,26 @@ def test_moves_fill_the_emptiest_rooms_evenly(spark, sizes, removed):
     if taken and left:
         assert max(after[room] for room in taken) <= min(after[room] for room in left) + 1
     assert {r.id for r in result.rooms.collect()} == left and after[77] == 3
+
+
+def test_histories_take_copies_without_sorting_them_out(spark, monkeypatch):
+    kept = {}
+    write = identity.materialize
+    monkeypatch.setattr(identity, "materialize", lambda frame, purpose: write(kept.setdefault(purpose, frame), purpose))
+    born = dt.datetime(2001, 2, 3)
+    stored = spark.createDataFrame([(1, "Ann", born, "F", 5)], STUDENTS)
+    feed = [(n, 1, "1", name, "2001-02-03", "F", "5") for n, name in ((1, "Ann"), (2, "Anna"), (2, "Anna"), (3, "Anna"), (4, "Ann"))]
+    feed = spark.createDataFrame(feed, "seq long, batch_id long, id string, name string, birthday string, sex string, room string")
+    found = student_versions(stored, feed).orderBy("version").collect()
+    assert [(r.version, r.from_seq, r.until_seq, r.name) for r in found] == [(1, None, 2, "Ann"), (2, 2, 4, "Anna"), (3, 4, None, "Ann")]
+    assert "Aggregate" not in kept["student-records"]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_refused_records_are_freed_of_copies(spark, monkeypatch):
+    kept = []
+    write = recover.materialize
+    monkeypatch.setattr(recover, "materialize", lambda frame, purpose: write(kept.append(frame) or frame, purpose))
+    folder = data_dir("sf0.001")
+    recover_rejects(loaded_store(spark, folder), S.room_records(spark, folder), S.student_records(spark, folder))
+    plan = kept[1]._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.find("Aggregate") < plan.find("Join Inner")
