@@ -83,12 +83,13 @@ def early_students(spark: SparkSession, folder: str) -> DataFrame:
     """Students refused for an unknown room that a later run stores."""
     store = loaded_store(spark, folder)
     refused = store.rejects().where((F.col("source") == "students") & (F.col("reason") == "unknown_room"))
-    students = coerce_student_records(S.student_records(spark, folder)).select("seq", "room")
+    students = coerce_student_records(S.student_records(spark, folder), distinct=False).select("seq", "room")
     later = store.rooms().where(F.col("load_batch").isNotNull()).select(
         F.col("id").alias("room"), F.col("load_batch").alias("room_batch")
     )
     return (
         refused.join(students, "seq", "inner")
+        .dropDuplicates(["seq"])
         .join(later, "room", "inner")
         .where(F.col("room_batch") > F.col("batch_id"))
         .select("seq", "batch_id", "room", "room_batch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from data_folders import data_dir
 from lodgeflow.jobs import feeds as feed_jobs
 from lodgeflow.jobs import loads as L
+from lodgeflow.plans import load
 from lodgeflow.plans.load import load_feeds
 from lodgeflow.sources import tables as S
 from sequential_model import sequential_load, unique_keys_first_wins
@@ -138,3 +140,23 @@ def test_room_history_matches_model(loaded):
 def test_rooms_load_without_students(spark, loaded):
     folder, _, (rooms, _, _, _) = loaded
     assert {(r.id, r.name) for r in L.load_rooms(spark, folder).collect()} == {(i, name) for i, (name, _) in rooms.items()}
+
+
+def test_students_are_decided_by_their_keys_alone(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(load, "materialize", lambda frame, purpose: kept.setdefault(purpose, frame))
+    columns = "row_id long, run long, id int, name string, birthday timestamp_ntz, sex string, room int, invalid array<string>, blocked string, unit_bad boolean"
+    born = dt.datetime(2001, 2, 3)
+    rows = [(n, 1, i, "Ann", born, "F", room, [], None, False) for n, i, room in ((1, 7, 1), (1, 7, 1), (2, 7, 1), (3, 8, 2), (4, 9, 1))]
+    rooms, students = spark.createDataFrame([(1,)], "id int"), spark.createDataFrame([(9,)], "id int")
+    none = spark.createDataFrame([], "id int, run long")
+    accepted, rejects = load.decide_students(spark.createDataFrame(rows, columns), rooms, none, students)
+    assert [(r.row_id, r.id, r.name) for r in accepted.collect()] == [(1, 7, "Ann")]  # one of two copies
+    assert {(r.row_id, r.reason) for r in rejects.collect()} == {(2, "id_taken"), (3, "unknown_room"), (4, "id_taken")}
+    assert kept["accepted-students"].columns == ["row_id"]
+
+
+def test_early_students_read_only_keys(spark):
+    plan = L.early_students(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    by_number = [line for line in plan.splitlines() if "Aggregate [seq" in line]
+    assert by_number and not any("sex#" in line for line in by_number)
