@@ -59,3 +59,23 @@ def first_wins_until(rows: DataFrame, keys: list[str], add_end: Callable[[DataFr
         still_open = materialize(still_open.select("row_id"), "open-ids")  # usually few
         pending = materialize(pending.join(still_open, "row_id", "left_semi"), "open-rows")
     return accepted
+
+
+def first_of_key_until(rows: DataFrame, key: str) -> DataFrame:
+    """As ``first_wins_until`` for a single ``key`` and rows that know their end (``until``).
+
+    The lowest pending row of a key always wins, and refuses every other one
+    before its end. Only rows after the end of a winner need another round.
+    """
+    pending = materialize(rows, "open-rows")
+    others = [c for c in rows.columns if c not in ("order", key)]
+    accepted = None
+    while True:
+        first = pending.groupBy(key).agg(F.min(F.struct("order", *others)).alias("_first"))
+        winners = materialize(first.select(key, "_first.*"), "accepted")
+        accepted = winners if accepted is None else accepted.unionByName(winners)
+        ends = winners.where("until is not null").select(F.col(key).alias("_key"), F.col("until").alias("_until"))
+        if ends.isEmpty():
+            return accepted
+        free = (F.col(key) == F.col("_key")) & (F.col("order") >= F.col("_until"))
+        pending = materialize(pending.join(ends, free).select(rows.columns), "open-rows")

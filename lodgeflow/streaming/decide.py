@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.text import name_key
 from lodgeflow.operators.coerce import is_complete
 from lodgeflow.operators.first_wins import sharing_a_key
-from lodgeflow.operators.lifetimes import first_end, first_wins_until, held_at, not_held
+from lodgeflow.operators.lifetimes import first_end, first_of_key_until, first_wins_until, held_at, not_held
 from lodgeflow.schema import ROOM_FIELDS, STUDENT_FIELDS
 from lodgeflow.session import materialize
 
@@ -71,14 +71,24 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
 
     held_rooms = old_rooms.select("id", "order", "until").unionByName(new_rooms.select("id", "order", "until"))
     homes = held_rooms.select(F.col("id").alias("_home"), F.col("order").alias("_since"), "until")
+    # students are decided by their keys alone; the other fields join the accepted ones at the end
     student_rows = rows_of("students", F.col("rooms_bad") | F.col("students_bad"))
-    at_home = (F.col("room") == F.col("_home")) & held_at(F.col("order"), F.col("_since"), F.col("until"))
-    housed = student_rows.join(homes, at_home, "left")  # a room is stored once at a time
-    housed = materialize(housed.withColumn("housed", F.col("_home").isNotNull()).drop("_home", "_since"), "housed-students")
-    open_students = housed.where(~F.col("refused") & ~F.col("bad") & is_complete(STUDENT_FIELDS) & F.col("housed"))
+    fault = (
+        F.when(F.col("bad"), "invalid_value")
+        .when(F.col("refused"), "batch_rejected")
+        .when(~is_complete(STUDENT_FIELDS), "null_field")
+    )
+    judged = student_rows.select("seq", "batch_id", "at", "id", "room", fault.alias("fault"))
+    at_home = (F.col("room") == F.col("_home")) & held_at(moment("students"), F.col("_since"), F.col("until"))
+    housed = judged.join(homes, at_home, "left")  # a room is stored once at a time
+    reason = F.coalesce("fault", F.when(F.col("_home").isNull(), "unknown_room"))
+    housed = materialize(housed.select("seq", "batch_id", "at", "id", "room", "until", reason.alias("reason")), "housed-students")
+    open_students = housed.where("reason is null").select("id", "room", moment("students").alias("order"), "until")
     gone = old_rooms.where("until is not null").select(F.col("id").alias("room"), "until")
     known = holders(sharing_a_key(students, {"id": open_students})).join(gone, "room", "left")
-    new_students = first_wins_until(not_held(open_students, known, "id"), ["id"], lambda won: won)
+    first_students = first_of_key_until(not_held(open_students, known, "id"), "id").withColumn("seq", F.col("order.seq"))
+    fields = student_rows.where(fault.isNull()).select(events.columns)
+    new_students = fields.join(first_students.select("seq"), "seq", "left_semi")
 
     def ended(source: str, *parts: DataFrame) -> DataFrame:
         room = F.col("room") if source == "students" else F.col("id").alias("room")
@@ -86,7 +96,7 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
         return rows[0].unionByName(rows[1])
 
     removed = ended("rooms", old_rooms, new_rooms).unionByName(
-        ended("students", holders(students).join(gone, "room"), new_students)
+        ended("students", holders(students).join(gone, "room"), first_students)
     )
 
     left_rooms = room_rows.join(new_rooms.select("row_id"), "row_id", "left_anti")
@@ -98,18 +108,9 @@ def decide_events(events: DataFrame, bad_runs: DataFrame, rooms: DataFrame, stud
         .when(F.col("free_id"), "name_taken")
         .otherwise("id_taken")
     )
-    student_reason = (
-        F.when(F.col("bad"), "invalid_value")
-        .when(F.col("refused"), "batch_rejected")
-        .when(~is_complete(STUDENT_FIELDS), "null_field")
-        .when(~F.col("housed"), "unknown_room")
-        .otherwise("id_taken")
-    )
     columns = ("source", "seq", "batch_id", "at")
-    # the reason is found before the join, which then moves no other fields
-    judged = housed.select("row_id", "batch_id", "at", student_reason.alias("reason"))
-    left_students = judged.join(new_students.select("row_id"), "row_id", "left_anti")
+    left_students = housed.select("seq", "batch_id", "at", "reason").join(first_students.select("seq"), "seq", "left_anti")
     rejects = left_rooms.join(free_id, "row_id", "left").select(*columns, room_reason.alias("reason")).unionByName(
-        left_students.select(F.lit("students").alias("source"), F.col("row_id").alias("seq"), "batch_id", "at", "reason")
+        left_students.select(F.lit("students").alias("source"), "seq", "batch_id", "at", F.coalesce("reason", F.lit("id_taken")).alias("reason"))
     )
     return Decisions(new_rooms, new_students, removed, rejects)

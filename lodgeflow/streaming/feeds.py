@@ -115,6 +115,14 @@ def removal_events(removals: DataFrame) -> DataFrame:
     return as_events(rows, "removals")
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """One row per ``seq``. Copies are few: they are found by ``seq`` alone, and all other records stay where they are."""
+    repeated = records.groupBy("seq").agg(F.count("*").alias("n")).where("n > 1").select("seq")
+    repeated = materialize(repeated, "repeated")  # its size is known then
+    copies = records.join(repeated, "seq", "left_semi").dropDuplicates()
+    return records.join(repeated, "seq", "left_anti").unionByName(copies)
+
+
 def converted_events(rows: DataFrame) -> DataFrame:
     """Text records of the stream in the layout of the stored ``events``."""
 
@@ -132,7 +140,7 @@ def converted_events(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("source") == source)
 
     rooms = coerce_room_records(of("rooms"), keep=("received_at",), stored=True)
-    students = coerce_student_records(of("students"), keep=("received_at",))
+    students = coerce_student_records(without_copies(of("students")), keep=("received_at",), distinct=False)
     return (
         laid_out(rooms, "rooms")
         .unionByName(laid_out(students, "students"))
@@ -192,12 +200,12 @@ def apply_micro_batch(store: Store, batch: DataFrame, epoch: int, query: str = "
         bad_runs = materialize(bad_runs, "bad-runs")  # its size is known then, and the events need no shuffle to meet it
         before = store.students_at(since)
         decided = decide_events(open_events.withColumnRenamed("received_at", "at"), bad_runs, store.rooms_at(since), before)
-        for name in ("rooms", "students"):
-            load.write(name, getattr(decided, name).withColumnRenamed("batch_id", "load_batch"))
+        load.write("rooms", decided.rooms.withColumnRenamed("batch_id", "load_batch"))
+        new_students = load.write("students", decided.students.withColumnRenamed("batch_id", "load_batch"))
         removed = load.write("removed", decided.removed)
         load.write("rejects", decided.rejects)
 
-        changes = [decided.students.select("room", F.lit(1).alias("n")), removed.where("source = 'students'").select("room", F.lit(-1).alias("n"))]
+        changes = [new_students.select("room", F.lit(1).alias("n")), removed.where("source = 'students'").select("room", F.lit(-1).alias("n"))]
         if since is not None:  # what is taken back no longer counts
             late = F.col("at") >= F.lit(since)
             changes.append(store.table("students").where(late).select("room", F.lit(-1).alias("n")))

@@ -10,9 +10,10 @@ import pytest
 
 from data_folders import data_dir
 from lodgeflow.jobs import streams as ST
+from lodgeflow.operators.lifetimes import first_of_key_until
 from lodgeflow.plans import reports as R
 from lodgeflow.plans.store import ROOM_ROWS, STUDENT_ROWS, Load
-from lodgeflow.streaming.feeds import apply_micro_batch, as_events, removal_events, room_occupancy, stream_store
+from lodgeflow.streaming.feeds import apply_micro_batch, as_events, removal_events, room_occupancy, stream_store, without_copies
 from sequential_model import sequential_stream
 
 
@@ -204,3 +205,20 @@ def test_records_of_new_runs_are_stored_without_a_look_up(spark, tmp_path, monke
     assert "Join" not in plans["events"]
     apply_micro_batch(store, as_events(feed, "rooms"), 1, "first")  # the same record again
     assert "Join" in plans["events"] and store.table("events").count() == 1
+
+
+def test_first_of_a_key_holds_it_until_its_end(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(5), n, n + rng.randrange(1, 9) if rng.random() < 0.7 else None) for n in range(60)]
+    want, held = set(), {}
+    for key, order, until in rows:
+        if key not in held or held[key] is not None and order >= held[key]:
+            held[key] = until
+            want.add((key, order))
+    found = first_of_key_until(spark.createDataFrame(rows, "id int, order int, until int"), "id")
+    assert {(r.id, r.order) for r in found.collect()} == want
+
+
+def test_copies_are_found_by_number(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "b")], "seq long, name string")
+    assert sorted(map(tuple, without_copies(rows).collect())) == [(1, "a"), (2, "b"), (3, "b")]
