@@ -65,9 +65,10 @@ def first_of_key_until(rows: DataFrame, key: str) -> DataFrame:
     """As ``first_wins_until`` for a single ``key`` and rows that know their end (``until``).
 
     The lowest pending row of a key always wins, and refuses every other one
-    before its end. Only rows after the end of a winner need another round.
+    before its end. Only rows after the end of a winner need another round, so
+    ``rows`` are not written first: few or none of them are looked at again.
     """
-    pending = materialize(rows, "open-rows")
+    pending = rows
     others = [c for c in rows.columns if c not in ("order", key)]
     accepted = None
     while True:

@@ -10,6 +10,7 @@ import pytest
 
 from data_folders import data_dir
 from lodgeflow.jobs import streams as ST
+from lodgeflow.operators import lifetimes
 from lodgeflow.operators.lifetimes import first_of_key_until
 from lodgeflow.plans import reports as R
 from lodgeflow.plans.store import ROOM_ROWS, STUDENT_ROWS, Load
@@ -219,6 +220,15 @@ def test_first_of_a_key_holds_it_until_its_end(spark):
     assert {(r.id, r.order) for r in found.collect()} == want
 
 
+def test_first_of_a_key_writes_only_what_it_accepts(spark, monkeypatch):
+    written = []
+    write = lifetimes.materialize
+    monkeypatch.setattr(lifetimes, "materialize", lambda frame, purpose: write(written.append(frame.count()) or frame, purpose))
+    rows = spark.createDataFrame([(n % 3, n, None) for n in range(30)], "id int, order int, until int")
+    assert first_of_key_until(rows, "id").count() == 3
+    assert written == [3]
+
+
 def test_copies_are_found_by_number(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "b")], "seq long, name string")
     assert sorted(map(tuple, without_copies(rows).collect())) == [(1, "a"), (2, "b"), (3, "b")]
