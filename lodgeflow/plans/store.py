@@ -227,7 +227,7 @@ class Load:
         schema, path = self.store.tables[name], f"{self.store.path}/{name}/load={self.name}"
         present = set(frame.columns)
         cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
-        frame.select(*cols).write.parquet(path)
+        frame.select(*cols).write.parquet(path, compression="zstd")
         return self.store.spark.read.schema(schema).parquet(path)
 
     def finish(self, kind: str, since: object = None, until: object = None) -> int:

@@ -104,7 +104,7 @@ def materialize(frame: DataFrame, purpose: str = "stage") -> DataFrame:
     path = fresh_dir(spark, purpose)
     if _scratch:
         _scratch[-1].append(path)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
