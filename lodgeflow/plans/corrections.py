@@ -86,6 +86,7 @@ def correct(rooms: DataFrame, students: DataFrame, room_feed: DataFrame, student
 
     known = last.select(F.col("id").alias("room"), F.when(F.col("kept").isNull(), F.col("since")).alias("since"))
     housed = counting(student_rows).join(known, "room").where("since is null or since <= run")
+    housed = housed.withColumn("order", F.struct(F.col("run").alias("batch_id"), F.col("row_id").alias("seq")))
     stored = students.withColumn("order", F.expr(START)).select("order", *STUDENT_FIELDS)
     counted = stored.unionByName(housed.select("order", *STUDENT_FIELDS))
     return Corrected(last.select("id", "name"), materialize(counted, "student-rows"))
