@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from data_folders import data_dir
 from lodgeflow.jobs import followups
 from lodgeflow.operators.earlier import nearest
-from lodgeflow.plans.changes import report_changes
+from lodgeflow.plans.changes import report_changes, room_steps
 from lodgeflow.plans.corrections import correct, peak_occupancy
 from lodgeflow.plans.reports import report_bundle
 from lodgeflow.sources import tables as S
@@ -179,6 +179,18 @@ def test_report_changes_lead_from_report_to_report(spark):
         before = after
 
 
+def test_steps_that_keep_a_figure_are_ranked_once(spark):
+    born = pd.Timestamp(2001, 2, 3).to_pydatetime()
+    rooms = spark.createDataFrame([(1, "A", 1)], "id int, name string, load_batch long")
+    students = [(i, "Eve", born, "F", 1, i) for i in range(1, 5)]  # one more of the same age in each run
+    students = spark.createDataFrame(students, "id int, name string, birthday timestamp_ntz, sex string, room int, load_batch long")
+    runs = spark.range(1, 5).select(F.col("id").alias("load_batch"), F.col("id").alias("run"))
+    steps = room_steps(rooms, students, runs, 5, "2021-12-18").orderBy("since").collect()
+    assert [(r.since, r.number_of_students, r.average_until, r.difference_until) for r in steps] == [
+        (1, 1, 5, 5), (2, 2, None, None), (3, 3, None, None), (4, 4, None, None)
+    ]
+
+
 def test_report_changes_end_at_the_last_reports(spark):
     folder = data_dir("sf0.01")
     current = {(r.report, r.room_id): tuple(r[2:]) for r in report_bundle(S.kept_rooms(spark, folder), S.kept_students(spark, folder)).collect()}
