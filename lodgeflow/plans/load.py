@@ -133,7 +133,8 @@ def decide_students(
     def housed(rows: DataFrame) -> DataFrame:
         known = F.coalesce(F.col("_known"), F.lit(False)) & (F.col("_from").isNull() | (F.col("_from") <= F.col("run")))
         reason = F.coalesce("reason", F.when(~known, "unknown_room"))
-        return rows.join(available, "room", "left").select("row_id", "run", "id", reason.alias("reason"))
+        # rooms are hashed, not sorted: a sort would hold all students of a very common room in one task
+        return rows.join(available.hint("shuffle_hash"), "room", "left").select("row_id", "run", "id", reason.alias("reason"))
 
     eligible = housed(judged.where("reason is null")).where("reason is null")
     eligible = eligible.join(stored_students.select("id"), "id", "left_anti")

@@ -10,7 +10,7 @@ import pytest
 from lodgeflow.jobs.loads import reject_reasons
 from lodgeflow.operators.first_wins import sharing_a_key
 from lodgeflow.plans import reports as R
-from lodgeflow.plans.load import load_feeds
+from lodgeflow.plans.load import decide_students, load_feeds
 from lodgeflow.plans.store import Store
 from sequential_model import sequential_load
 
@@ -97,3 +97,15 @@ def test_stored_rows_that_new_ones_can_meet(spark):
     assert found.columns == stored.columns
     assert sorted(tuple(r)[:2] for r in found.collect()) == sorted((i, n) for i, n, _ in rows if i in (5, 7) or n in ("n1", "n5"))
     assert sharing_a_key(stored, {"id": ids.where("false")}).count() == 0
+
+
+def test_a_common_room_is_looked_up_without_a_sort(spark, capsys):
+    columns = "row_id long, run long, id int, name string, birthday timestamp_ntz, sex string, room int, invalid array<string>, blocked string, unit_bad boolean"
+    rows = [(i, 1, i, "Ann", T0, "F", 9 if i == 7 else 1, [], None, False) for i in range(50)]
+    students, rooms = spark.createDataFrame(rows, columns), spark.createDataFrame([(1, "Hall")], "id int, name string")
+    added = spark.createDataFrame([], "id int, run long")
+    accepted, rejects = decide_students(students, rooms, added, students.where("id < 3"))
+    rejects.explain()
+    assert "ShuffledHashJoin [room" in capsys.readouterr().out
+    assert {(r.row_id, r.reason) for r in rejects.collect()} == {(0, "id_taken"), (1, "id_taken"), (2, "id_taken"), (7, "unknown_room")}
+    assert accepted.count() == 46
